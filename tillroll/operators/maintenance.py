@@ -232,3 +232,10 @@ SELECT p.product_id, p.unit_price AS old_price, l.new_price, (SELECT MAX(changed
 FROM products p JOIN latest l ON l.product_id = p.product_id
 WHERE p.unit_price IS DISTINCT FROM l.new_price
 """
+
+RESTOCK_PRODUCT_SQL = """
+SELECT product_id, product_name, category, dept_id, unit_price,
+       CASE WHEN product_id = (SELECT product_id FROM order_items GROUP BY product_id ORDER BY COUNT(*) DESC, product_id LIMIT 1)
+            THEN stock_qty + 100 ELSE stock_qty END AS stock_qty
+FROM products
+"""

@@ -326,7 +326,7 @@ def price_change_audit(spark: SparkSession, root: str) -> DataFrame:
     audit = maintenance.price_change_audit(t.products, maintenance.apply_price_updates(t.products, t.price_updates), stamp)
     audit_dir = store.job_dir(spark, "price_change_audit") + "/price_audit"
     store.append_batch(audit, audit_dir, "feed")
-    return spark.read.parquet(store.batch_folder(audit_dir, "feed"))
+    return store.read_batches(spark, audit_dir, audit.schema)
 
 
 def read_table_at(spark: SparkSession, folder: str, name: str) -> DataFrame:

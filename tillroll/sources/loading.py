@@ -165,8 +165,41 @@ def append_order_batch(orders: DataFrame, lines: DataFrame, target: str, batch_i
 
 def read_appended(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The stored orders and lines after the appended batches."""
-    orders = [spark.read.schema(ORDERS).option("basePath", f).parquet(f).select(*ORDERS.fieldNames()) for f in store.committed_batches(spark, f"{target}/retail_orders")]
-    out_orders = orders[0] if orders else spark.createDataFrame([], ORDERS)
-    for o in orders[1:]:
-        out_orders = out_orders.unionByName(o)
-    return {"retail_orders": out_orders, "order_items": store.read_batches(spark, f"{target}/order_items", ORDER_ITEMS).select(*ORDER_ITEMS.fieldNames())}
+    order_folders = store.committed_batches(spark, f"{target}/retail_orders")
+    orders = spark.createDataFrame([], ORDERS)
+    if order_folders:
+        parts = [read_orders_snapshot(spark, f) for f in order_folders]
+        orders = parts[0]
+        for part in parts[1:]:
+            orders = orders.unionByName(part)
+    return {"retail_orders": orders, "order_items": store.read_batches(spark, f"{target}/order_items", ORDER_ITEMS)}
+
+
+def _unique_keys_sql(table: str, key: str) -> str:
+    return f"SELECT * FROM {table} WHERE {key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) = 1)"
+
+
+LOAD_RETAIL_TABLES_SQL = f"""
+WITH d AS ({_unique_keys_sql("departments", "dept_id")}),
+p0 AS ({_unique_keys_sql("products", "product_id")}),
+p AS (SELECT * FROM p0 WHERE dept_id IS NULL OR dept_id IN (SELECT dept_id FROM d)),
+c AS ({_unique_keys_sql("customers", "customer_id")}),
+o0 AS ({_unique_keys_sql("retail_orders", "order_id")}),
+o AS (SELECT * FROM o0 WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM c)),
+i AS (SELECT * FROM order_items
+      WHERE (order_id IS NULL OR order_id IN (SELECT order_id FROM o))
+        AND (product_id IS NULL OR product_id IN (SELECT product_id FROM p))),
+n AS (
+  SELECT 'departments' AS table_name, (SELECT COUNT(*) FROM departments) AS rows_read, (SELECT COUNT(*) FROM d) AS rows_loaded
+  UNION ALL SELECT 'products', (SELECT COUNT(*) FROM products), (SELECT COUNT(*) FROM p)
+  UNION ALL SELECT 'customers', (SELECT COUNT(*) FROM customers), (SELECT COUNT(*) FROM c)
+  UNION ALL SELECT 'retail_orders', (SELECT COUNT(*) FROM retail_orders), (SELECT COUNT(*) FROM o)
+  UNION ALL SELECT 'order_items', (SELECT COUNT(*) FROM order_items), (SELECT COUNT(*) FROM i)
+)
+SELECT table_name, rows_read::BIGINT AS rows_read, rows_loaded::BIGINT AS rows_loaded, (rows_read - rows_loaded)::BIGINT AS rows_rejected FROM n
+"""
+
+LOAD_PRICE_FEED_SQL = """
+SELECT DISTINCT update_id, product_id, new_price, changed_at FROM price_updates
+WHERE product_id IN (SELECT product_id FROM products)
+"""

@@ -6,11 +6,11 @@ Stored tables are never updated in place and never overwritten:
   ``<table>/run=<run id>``; the newest committed run is the current one, so a rerun
   replaces what readers see without deleting the earlier folder.
 * A *batch* (one month of orders, one streaming micro-batch) goes to
-  ``<table>/batch=<id>``; a batch whose folder is already committed is skipped, so a
-  job that restarts after a stop never appends it twice.
+  ``<table>/batch=<id>/attempt=<id>``; a batch with a committed attempt is skipped,
+  so a job that restarts after a stop never appends it twice, and readers take only
+  the first committed attempt of each batch.
 
-A folder is committed once Spark's ``_SUCCESS`` marker is in it; files of a failed
-attempt stay in hidden ``_temporary`` folders that readers ignore.
+A folder is committed once Spark's ``_SUCCESS`` marker is in it.
 
 Jobs keep their output under the shared folder named by ``spark.checkpoint.dir``.
 """
@@ -111,35 +111,51 @@ def batch_folder(table_dir: str, batch_id: int | str) -> str:
     return f"{table_dir.rstrip('/')}/batch={label}"
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt folder of one batch, or None."""
+    for name in list_children(spark, folder):
+        attempt = f"{folder}/{name}"
+        if name.startswith("attempt=") and is_committed(spark, attempt):
+            return attempt
+    return None
+
+
 def append_batch(df: DataFrame, table_dir: str, batch_id: int | str, partition_by: list[str] | None = None) -> bool:
     """Append ``df`` as batch ``batch_id`` unless that batch is already committed.
 
-    Returns True when it wrote. Safe to call again after a stop at any point."""
+    Each attempt writes to its own folder inside the batch folder and only the first
+    committed attempt is ever read, so an attempt that died half-way (even during
+    the final commit) is never read alongside its retry. Returns True when it wrote."""
     spark = df.sparkSession
     folder = batch_folder(table_dir, batch_id)
-    if is_committed(spark, folder):
+    if committed_attempt(spark, folder) is not None:
         return False
-    writer = df.write.mode("append")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    writer.parquet(f"{folder}/attempt={new_run_id()}")
     return True
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed attempt folders of all batches of a table, in batch order."""
     out = []
     for name in list_children(spark, table_dir):
-        if name.startswith("batch=") and is_committed(spark, f"{table_dir.rstrip('/')}/{name}"):
-            out.append(f"{table_dir.rstrip('/')}/{name}")
+        if name.startswith("batch="):
+            attempt = committed_attempt(spark, f"{table_dir.rstrip('/')}/{name}")
+            if attempt is not None:
+                out.append(attempt)
     return out
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batches of a table as one DataFrame (empty if there are none)."""
+    """All committed batches of a table as one DataFrame (empty if there are none),
+    with the declared columns only."""
     folders = committed_batches(spark, table_dir)
+    names = [f.name for f in schema.fields]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table_dir).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders).select(*names)
 
 
 def local_path(path: str) -> str:
