@@ -30,7 +30,10 @@ PRICE_AS_OF_INSTANT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def tables(spark: SparkSession, root: str) -> RetailTables:
-    return load_tables(spark, root)
+    """The tables read with their declared schemas. Reports skip the up-front footer
+    check that loading jobs do; a stored column of an incompatible type still fails
+    the scan."""
+    return load_tables(spark, root, check=False)
 
 
 def _day_after_last_order(t: RetailTables):

@@ -21,42 +21,42 @@ def _run(query) -> None:
 
 
 def product_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "product_revenue_stream")
     _run(maintained.start_product_revenue(table_stream(spark, root, "order_items"), target))
     return maintained.product_revenue_result(spark, target, t.products, t.departments)
 
 
 def monthly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "monthly_revenue_stream")
     _run(maintained.start_monthly_revenue(table_stream(spark, root, "order_items"), t.orders, target))
     return maintained.monthly_revenue_result(spark, target)
 
 
 def price_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "price_upsert_stream")
     _run(maintained.start_price_upsert(table_stream(spark, root, "price_updates"), t.products, target))
     return maintained.price_upsert_result(spark, target, t.products)
 
 
 def restock_stream(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "restock_stream")
     _run(maintained.start_restock(table_stream(spark, root, "restock_requests"), t.products, target))
     return maintained.restock_result(spark, target, t.products)
 
 
 def price_change_audit_stream(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "price_change_audit_stream")
     _run(price_audit.start_price_audit(table_stream(spark, root, "price_updates"), t.products, target))
     return price_audit.audit_result(spark, target)
 
 
 def price_audit_by_department_month(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "price_audit_by_department_month")
     _run(price_audit.start_price_audit(table_stream(spark, root, "price_updates"), t.products, target))
     return price_audit.audit_by_department_month(price_audit.audit_result(spark, target), t.products, t.departments)
