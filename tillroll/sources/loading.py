@@ -115,12 +115,17 @@ def load_price_feed(feed: DataFrame, products: DataFrame, target: str, batch_id:
     return {"stored": good_obs.get["n"] if wrote_good else 0, "quarantined": bad_obs.get["n"] if wrote_bad else 0}
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, line_sep: str | None = "\r\n") -> DataFrame:
     """Read one table from UTF-8 CSV files with a header, with the declared schema
     (never inferred). Quoted fields may hold commas, doubled quotes and line breaks;
-    blanks around values are kept; a malformed line fails the read."""
+    blanks around values are kept; a malformed line fails the read. ``line_sep`` is
+    the files' record separator (CRLF by default); naming it keeps a line break
+    inside a quoted field exactly as written."""
+    reader = spark.read.schema(SCHEMAS[name])
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     return (
-        spark.read.schema(SCHEMAS[name])
+        reader
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
