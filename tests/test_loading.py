@@ -77,3 +77,16 @@ def test_status_spellings_survive_partitioned_storage(spark, scratch):
     folder = store.write_snapshot(orders, f"{scratch}/orders", partition_by=["status"])
     back = loading.read_orders_snapshot(spark, folder)
     assert sorted(rows_of_spark(back), key=str) == sorted(rows_of_spark(orders), key=str)
+
+
+def test_report_suite_stores_each_report_with_its_rows(spark, edge, scratch):
+    from tillroll.plans.suite import REPORTS, run_report_suite
+
+    counts = {r[0]: r[1] for r in run_report_suite(spark, edge, scratch).collect()}
+    assert set(counts) == set(REPORTS)
+    for name, report in REPORTS.items():
+        assert counts[name] == report(edge).count()
+        assert spark.read.parquet(store.current_snapshot(spark, f"{scratch}/{name}")).count() == counts[name]
+    again = {r[0]: r[1] for r in run_report_suite(spark, edge, scratch).collect()}
+    assert again == counts
+    assert spark.read.parquet(store.current_snapshot(spark, f"{scratch}/product_revenue")).count() == counts["product_revenue"]

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_amount, month_label, month_start, total
-from tillroll.operators.rollups import completed_department_lines, completed_monthly_revenue, completed_orders, order_line_totals, order_totals
+from tillroll.operators.rollups import (
+    completed_department_lines,
+    completed_monthly_revenue,
+    completed_orders,
+    line_counts_by_product,
+    order_line_totals,
+    order_totals,
+)
+from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
 from tillroll.schema import CANCELLED
 from tillroll.sources.tables import RetailTables
 
@@ -112,8 +120,9 @@ def cancelled_order_impact(t: RetailTables) -> DataFrame:
     lines = t.order_items.select("order_id", "product_id", line_amount().alias("amount"))
     dims = t.products.select("product_id", "dept_id").join(t.departments, "dept_id", "inner")
     per_order_product = cancelled.join(lines, "order_id", "inner").groupBy("order_id", "month", "product_id").agg(F.sum("amount").alias("amount"))
+    hot = hot_keys(line_counts_by_product(t.order_items), "product_id")
     per_order_dept = (
-        per_order_product.join(dims, "product_id", "inner")
+        join_splitting_hot_keys(per_order_product, dims, "product_id", hot)
         .groupBy("dept_name", "month", "order_id")
         .agg(F.sum("amount").alias("amount"))
     )

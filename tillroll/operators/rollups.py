@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, month_start, total
+from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
 from tillroll.schema import COMPLETED
 
 
@@ -109,9 +110,17 @@ def product_departments(products: DataFrame, departments: DataFrame) -> DataFram
     return products.join(departments, "dept_id", "inner")
 
 
+def line_counts_by_product(order_items: DataFrame) -> DataFrame:
+    """Number of order lines per product_id (``n``), for finding hot products."""
+    return order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def completed_department_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
-    """Lines of completed orders with their month and department (inner joins)."""
+    """Lines of completed orders with their month and department (inner joins). The
+    join to products stays per line, so products on a large share of lines are
+    joined by broadcasting their few catalogue rows (see ``skew``)."""
     done = completed_orders(orders).select("order_id", month_start("order_date").alias("month"))
     lines = lines_with_amount(order_items).select("order_id", "product_id", "amount")
     dims = product_departments(products, departments).select("product_id", "dept_id", "dept_name")
-    return done.join(lines, "order_id", "inner").join(dims, "product_id", "inner")
+    hot = hot_keys(line_counts_by_product(order_items), "product_id")
+    return join_splitting_hot_keys(done.join(lines, "order_id", "inner"), dims, "product_id", hot)

@@ -5,11 +5,16 @@ All reports read the same DataFrames, so they see the same input. Each report is
 written to ``<target>/<report>/run=<id>``; a rerun writes a new run folder, which
 becomes the report's current content, so a rerun replaces rather than appends. Row
 counts are observed while writing, with no second pass over the output.
+
+Reports are independent, so a few are submitted at once from separate threads;
+Spark runs their stages side by side, which keeps executors busy while one report
+waits on a small final stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +44,16 @@ REPORTS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
-def run_report_suite(spark: SparkSession, t: RetailTables, target: str) -> DataFrame:
+def run_report_suite(spark: SparkSession, t: RetailTables, target: str, parallel: int = 4) -> DataFrame:
     """Run and store every report; returns (report_name, row_count)."""
     run_id = store.new_run_id()
-    counts = []
-    for name, report in REPORTS.items():
+
+    def run_one(name: str) -> tuple[str, int]:
         obs = Observation(f"rows_{name}")
-        df = report(t).observe(obs, F.count(F.lit(1)).alias("n"))
+        df = REPORTS[name](t).observe(obs, F.count(F.lit(1)).alias("n"))
         store.write_snapshot(df, f"{target}/{name}", run_id=run_id)
-        counts.append((name, obs.get["n"]))
+        return name, obs.get["n"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(run_one, REPORTS))
     return spark.createDataFrame(counts, "report_name string, row_count long")

@@ -9,11 +9,13 @@ all order lines is counted inside each task and never gathered in one place.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BASE_TABLES, KEYS, ORDER_ITEMS, ORDERS, PRICE_UPDATES, REFERENCES, SCHEMAS
+from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
 from tillroll.sources import store
 from tillroll.sources.tables import check_schema, read_table
 
@@ -28,23 +30,28 @@ def _reject(df: DataFrame, table: str, reason: str) -> DataFrame:
 
 def split_bad_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): rows whose key is null or shared with another row are
-    rejected, all of them. The repeated keys are found by an aggregate, and rows are
-    matched against that (usually tiny) set."""
-    repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key)
+    rejected, all of them. Keys are counted with partial aggregation, and rows are
+    matched against the (usually tiny) set of repeated keys; a key repeated on a large
+    share of the rows is matched by broadcast instead of being shuffled to one task."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = counts.filter(F.col("n") > 1).select(key)
+    hot = hot_keys(counts, key)
     keyed = df.filter(F.col(key).isNotNull())
-    accepted = keyed.join(repeated, key, "left_anti")
-    rejected = df.filter(F.col(key).isNull()).unionByName(keyed.join(repeated, key, "left_semi"))
+    accepted = join_splitting_hot_keys(keyed, repeated, key, hot, "left_anti")
+    rejected = df.filter(F.col(key).isNull()).unionByName(join_splitting_hot_keys(keyed, repeated, key, hot, "left_semi"))
     return accepted, rejected
 
 
 def split_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): rows whose non-null ``column`` has no parent key are
-    rejected; null references are accepted. The missing values are found per distinct
-    value first, so child rows are only matched against the set of missing keys."""
-    present = child.filter(F.col(column).isNotNull()).select(column).distinct()
-    missing = present.join(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), column, "left_anti")
-    accepted = child.join(missing, column, "left_anti")
-    rejected = child.join(missing, column, "left_semi")
+    rejected; null references are accepted. Child values are counted first, so only
+    one row per value meets the parent table, and child rows are then matched against
+    the set of missing values, hot values by broadcast."""
+    counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    missing = counts.join(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), column, "left_anti").select(column)
+    hot = hot_keys(counts, column)
+    accepted = join_splitting_hot_keys(child, missing, column, hot, "left_anti")
+    rejected = join_splitting_hot_keys(child, missing, column, hot, "left_semi")
     return accepted, rejected
 
 
@@ -54,30 +61,30 @@ def load_retail_tables(spark: SparkSession, root: str, target: str) -> DataFrame
     reference has no accepted parent, in dependency order so rejections cascade.
     Stores the accepted tables (orders partitioned by status) and the rejected rows
     with table name and reason under ``target``. Returns rows read, loaded and rejected
-    per table."""
-    frames = {name: read_table(spark, root, name, check=True) for name in BASE_TABLES}
-    accepted: dict[str, DataFrame] = {}
-    rejected: dict[str, list[DataFrame]] = {name: [] for name in BASE_TABLES}
-    for name in BASE_TABLES:
-        df = frames[name]
-        if name in KEYS:
-            df, bad = split_bad_keys(df, KEYS[name])
-            rejected[name].append(_reject(bad, name, "bad_key"))
-        accepted[name] = df
-    for child, column, parent, parent_column in REFERENCES:
-        ok, bad = split_orphans(accepted[child], column, accepted[parent].select(parent_column))
-        accepted[child] = ok
-        rejected[child].append(_reject(bad, child, f"unknown_{column}"))
+    per table.
 
+    Parents are stored before their children are checked, and children are checked
+    against the stored parents, so each table's checks start from written data
+    rather than recomputing the parents' checks."""
+    frames = {name: read_table(spark, root, name, check=True) for name in BASE_TABLES}
+    stored: dict[str, DataFrame] = {}
     counts = []
     for name in BASE_TABLES:
+        accepted = frames[name]
+        rejected = []
+        if name in KEYS:
+            accepted, bad = split_bad_keys(accepted, KEYS[name])
+            rejected.append(_reject(bad, name, "bad_key"))
+        for child, column, parent, parent_column in REFERENCES:
+            if child == name:
+                accepted, bad = split_orphans(accepted, column, stored[parent].select(parent_column))
+                rejected.append(_reject(bad, name, f"unknown_{column}"))
         loaded_obs, rejected_obs = Observation(f"{name}_loaded"), Observation(f"{name}_rejected")
-        good = accepted[name].observe(loaded_obs, F.count(F.lit(1)).alias("n"))
-        store.write_snapshot(good, f"{target}/{name}", partition_by=["status"] if name == "retail_orders" else None)
-        bad = rejected[name][0]
-        for extra in rejected[name][1:]:
-            bad = bad.unionByName(extra)
-        store.write_snapshot(bad.observe(rejected_obs, F.count(F.lit(1)).alias("n")), f"{target}/rejected/{name}")
+        partition_by = ["status"] if name == "retail_orders" else None
+        folder = store.write_snapshot(accepted.observe(loaded_obs, F.count(F.lit(1)).alias("n")), f"{target}/{name}", partition_by=partition_by)
+        stored[name] = read_orders_snapshot(spark, folder) if partition_by else spark.read.schema(SCHEMAS[name]).parquet(folder)
+        bad_rows = reduce(DataFrame.unionByName, rejected) if rejected else spark.createDataFrame([], REJECT_COLUMNS)
+        store.write_snapshot(bad_rows.observe(rejected_obs, F.count(F.lit(1)).alias("n")), f"{target}/rejected/{name}")
         n_loaded, n_rejected = loaded_obs.get["n"], rejected_obs.get["n"]
         counts.append((name, n_loaded + n_rejected, n_loaded, n_rejected))
         log.info("loaded %s: %s rows, %s rejected", name, n_loaded, n_rejected)
