@@ -95,3 +95,28 @@ def test_strict_comparison_with_the_mean_is_exact(spark):
     total, n = df.agg(F.sum("v"), F.count("v")).first()
     above = df.filter(above_mean("v", F.lit(total), F.lit(n))).count()
     assert above == 29_999
+
+
+def test_money_sums_match_with_ansi_off(spark, edge):
+    from tillroll.operators import calendar, sales
+
+    on = sorted(tuple(r) for r in sales.product_revenue(edge).collect())
+    months_on = sorted(tuple(r) for r in calendar.department_monthly_revenue(edge).collect())
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = sorted(tuple(r) for r in sales.product_revenue(edge).collect())
+        months_off = sorted(tuple(r) for r in calendar.department_monthly_revenue(edge).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert on == off and months_on == months_off
+
+
+def test_cents_overflow_fails_instead_of_wrapping(spark):
+    from pyspark.errors import ArithmeticException
+
+    from tillroll.operators.rollups import product_line_totals
+
+    # A made-up line far beyond any real order: 2 billion units at the highest price.
+    lines = spark.createDataFrame([(1, 1, 2_000_000_000, Decimal("9999999999.99"))], "order_id long, product_id long, quantity int, unit_price decimal(12,2)")
+    with pytest.raises(ArithmeticException):
+        product_line_totals(lines).collect()

@@ -30,6 +30,28 @@ def line_amount(quantity: Column | str = "quantity", unit_price: Column | str =
     return col(quantity).cast(T.DecimalType(10, 0)) * col(unit_price)
 
 
+def _ansi() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and str(spark.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
+
+
+def line_cents(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
+    """The line amount in cents, exact. With ANSI mode on it is a long, which sums
+    several times faster than a wide decimal and raises instead of overflowing; with
+    ANSI off it stays a decimal so nothing can wrap around."""
+    price_cents = col(unit_price) * F.lit(100)
+    if _ansi():
+        return col(quantity).cast(T.LongType()) * price_cents.cast(T.LongType())
+    return col(quantity).cast(T.DecimalType(10, 0)) * price_cents.cast(T.DecimalType(12, 0))
+
+
+def money_from_cents(cents: Column | str) -> Column:
+    """A sum of cents back to money, decimal(38,2)."""
+    return (col(cents).cast(T.DecimalType(36, 0)) * F.lit(Decimal("0.01")).cast(T.DecimalType(2, 2))).cast(TOTAL)
+
+
 def total(c: Column | str) -> Column:
     """Widen a money sum to decimal(38,2)."""
     return col(c).cast(TOTAL)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_amount, month_label, month_start, total
+from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_cents, money_from_cents, month_label, month_start, total
 from tillroll.operators.rollups import (
     completed_department_lines,
     completed_monthly_revenue,
@@ -117,18 +117,18 @@ def cancelled_order_impact(t: RetailTables) -> DataFrame:
     """Cancelled orders and their lost revenue by department name and month; an order
     with lines in two departments counts once in each. By month, then largest loss."""
     cancelled = t.orders.filter(F.col("status") == F.lit(CANCELLED)).select("order_id", month_start("order_date").alias("month"))
-    lines = t.order_items.select("order_id", "product_id", line_amount().alias("amount"))
+    lines = t.order_items.select("order_id", "product_id", line_cents().alias("cents"))
     dims = t.products.select("product_id", "dept_id").join(t.departments, "dept_id", "inner")
-    per_order_product = cancelled.join(lines, "order_id", "inner").groupBy("order_id", "month", "product_id").agg(F.sum("amount").alias("amount"))
+    per_order_product = cancelled.join(lines, "order_id", "inner").groupBy("order_id", "month", "product_id").agg(F.sum("cents").alias("cents"))
     hot = hot_keys(line_counts_by_product(t.order_items), "product_id")
     per_order_dept = (
         join_splitting_hot_keys(per_order_product, dims, "product_id", hot)
         .groupBy("dept_name", "month", "order_id")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("cents").alias("cents"))
     )
     return (
         per_order_dept.groupBy("dept_name", "month")
-        .agg(F.count(F.lit(1)).alias("cancelled_orders"), total(F.sum("amount")).alias("lost_revenue"))
+        .agg(F.count(F.lit(1)).alias("cancelled_orders"), money_from_cents(F.sum("cents")).alias("lost_revenue"))
         .orderBy(F.col("month").asc(), F.col("lost_revenue").desc_nulls_last())
     )
 
@@ -151,9 +151,9 @@ def department_monthly_revenue(t: RetailTables) -> DataFrame:
     lines in two departments counts in both. Lines are first reduced to one row per
     (order, department) so the distinct count is a plain count."""
     lines = completed_department_lines(t.orders, t.order_items, t.products, t.departments)
-    per_order = lines.groupBy("dept_id", "dept_name", "month", "order_id").agg(F.sum("amount").alias("amount"))
+    per_order = lines.groupBy("dept_id", "dept_name", "month", "order_id").agg(F.sum("cents").alias("cents"))
     return per_order.groupBy("dept_id", "dept_name", "month").agg(
-        F.count(F.lit(1)).alias("n_orders"), total(F.sum("amount")).alias("revenue")
+        F.count(F.lit(1)).alias("n_orders"), money_from_cents(F.sum("cents")).alias("revenue")
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import above_mean, exact_round_mean, exact_round_ratio, exact_round_sql, line_amount, month_start, total
+from tillroll.functions.money import above_mean, exact_round_mean, exact_round_ratio, exact_round_sql, line_cents, money_from_cents, month_start, total
 from tillroll.operators.ranking import asc, desc, global_ranks, percent_rank, top_n_per_group
 from tillroll.operators.rollups import completed_orders, customer_completed_spend, customers_with_spend, order_line_totals
 from tillroll.sources.tables import RetailTables
@@ -318,12 +318,12 @@ def top_n_products_per_city(t: RetailTables, n: int = 3) -> DataFrame:
     are summed per (customer, product) before the customers join and per (city,
     product) before the catalogue join; the top n are kept inside each task."""
     done = completed_orders(t.orders).filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    lines = t.order_items.select("order_id", "product_id", line_amount().alias("amount"))
-    per_customer = done.join(lines, "order_id", "inner").groupBy("customer_id", "product_id").agg(F.sum("amount").alias("revenue"))
+    lines = t.order_items.select("order_id", "product_id", line_cents().alias("cents"))
+    per_customer = done.join(lines, "order_id", "inner").groupBy("customer_id", "product_id").agg(F.sum("cents").alias("cents"))
     per_city = (
         per_customer.join(t.customers.select("customer_id", "city"), "customer_id", "inner")
         .groupBy("city", "product_id")
-        .agg(total(F.sum("revenue")).alias("revenue"))
+        .agg(money_from_cents(F.sum("cents")).alias("revenue"))
         .join(t.products.select("product_id", "product_name"), "product_id", "inner")
     )
     ranked = top_n_per_group(per_city, ["city"], [desc("revenue", nulls_first=True), asc("product_id")], n)

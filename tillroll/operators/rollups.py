@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, month_start, total
+from tillroll.functions.money import line_amount, line_cents, money_from_cents, month_start, total
 from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
 from tillroll.schema import COMPLETED
 
@@ -21,16 +21,21 @@ def lines_with_amount(order_items: DataFrame) -> DataFrame:
     return order_items.withColumn("amount", line_amount())
 
 
+def lines_with_cents(order_items: DataFrame) -> DataFrame:
+    """Order lines with ``cents``, the exact line amount in cents (see money)."""
+    return order_items.withColumn("cents", line_cents())
+
+
 def product_line_totals(order_items: DataFrame) -> DataFrame:
     """One row per product_id found on order lines, whatever the order's status:
     n_lines, units (sum of quantity) and revenue (sum of amounts, null if all null)."""
     return (
-        lines_with_amount(order_items)
+        lines_with_cents(order_items)
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum("quantity").alias("units"),
-            total(F.sum("amount")).alias("revenue"),
+            money_from_cents(F.sum("cents")).alias("revenue"),
         )
     )
 
@@ -39,13 +44,13 @@ def order_line_totals(order_items: DataFrame) -> DataFrame:
     """One row per order_id found on order lines: line_count, units, order_total
     (null if every amount is null) and n_amounts (lines with a non-null amount)."""
     return (
-        lines_with_amount(order_items)
+        lines_with_cents(order_items)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             F.sum("quantity").alias("units"),
-            total(F.sum("amount")).alias("order_total"),
-            F.count("amount").alias("n_amounts"),
+            money_from_cents(F.sum("cents")).alias("order_total"),
+            F.count("cents").alias("n_amounts"),
         )
     )
 
@@ -73,7 +78,7 @@ def completed_orders(orders: DataFrame) -> DataFrame:
 
 def customer_completed_spend(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per customer_id with at least one completed order: n_completed (orders, with or
-    without lines), spend (sum of its lines' amounts, null if none), line_amount_sum and
+    without lines), spend (sum of its lines' amounts, null if none) and
     n_amounts (non-null line amounts) for per-line means."""
     done = completed_orders(orders).filter(F.col("customer_id").isNotNull())
     per_order = done.select("order_id", "customer_id").join(order_line_totals(order_items), "order_id", "left")
@@ -116,11 +121,12 @@ def line_counts_by_product(order_items: DataFrame) -> DataFrame:
 
 
 def completed_department_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
-    """Lines of completed orders with their month and department (inner joins). The
+    """Lines of completed orders with their month, department and amount in ``cents``
+    (inner joins). The
     join to products stays per line, so products on a large share of lines are
     joined by broadcasting their few catalogue rows (see ``skew``)."""
     done = completed_orders(orders).select("order_id", month_start("order_date").alias("month"))
-    lines = lines_with_amount(order_items).select("order_id", "product_id", "amount")
+    lines = lines_with_cents(order_items).select("order_id", "product_id", "cents")
     dims = product_departments(products, departments).select("product_id", "dept_id", "dept_name")
     hot = hot_keys(line_counts_by_product(order_items), "product_id")
     return join_splitting_hot_keys(done.join(lines, "order_id", "inner"), dims, "product_id", hot)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import line_amount, month_start, total
+from tillroll.functions.money import line_cents, money_from_cents, month_start
 from tillroll.operators import maintenance
 from tillroll.operators.rollups import completed_orders
 from tillroll.schema import PRODUCTS
@@ -50,7 +50,7 @@ RESTOCK_REJECTED = T.StructType(
 
 def start_product_revenue(lines: DataFrame, target: str, available_now: bool = True) -> StreamingQuery:
     """Running revenue per product_id over streamed order lines of any status."""
-    running = lines.groupBy("product_id").agg(total(F.sum(line_amount())).alias("revenue"))
+    running = lines.groupBy("product_id").agg(money_from_cents(F.sum(line_cents())).alias("revenue"))
     return start_batches(running, append_changes(f"{target}/product_revenue"), f"{target}/_checkpoint", "update", available_now)
 
 
@@ -68,7 +68,7 @@ def start_monthly_revenue(lines: DataFrame, orders: DataFrame, target: str, avai
     """Running completed revenue per month: streamed lines joined to the completed
     order headers (a stream-static join) and summed by month of order_date."""
     done = completed_orders(orders).select("order_id", month_start("order_date").alias("month"))
-    running = lines.join(done, "order_id", "inner").groupBy("month").agg(total(F.sum(line_amount())).alias("revenue"))
+    running = lines.join(done, "order_id", "inner").groupBy("month").agg(money_from_cents(F.sum(line_cents())).alias("revenue"))
     return start_batches(running, append_changes(f"{target}/monthly_revenue"), f"{target}/_checkpoint", "update", available_now)
 
 
