@@ -7,8 +7,8 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tillroll.functions import sql_functions
-from tillroll.operators import calendar, customers, integrity, maintenance, sales
-from tillroll.plans import jobs, streams
+from tillroll.operators import basics, calendar, customers, integrity, maintenance, sales
+from tillroll.plans import jobs, streams, suite
 from tillroll.sources import loading
 from tillroll.streaming import maintained, price_audit
 
@@ -71,6 +71,54 @@ CASES = {
     "restock_stream": (streams.restock_stream, maintenance.RESTOCK_BATCH_SQL),
     "price_change_audit_stream": (streams.price_change_audit_stream, price_audit.PRICE_CHANGE_AUDIT_STREAM_SQL),
     "price_audit_by_department_month": (streams.price_audit_by_department_month, price_audit.PRICE_AUDIT_BY_DEPARTMENT_MONTH_SQL),
+    "project_alias": (jobs.line_amounts, basics.LINE_AMOUNTS_SQL),
+    "project_star": (jobs.products_with_stock_value, basics.PRODUCTS_WITH_STOCK_VALUE_SQL),
+    "filter_equality": (jobs.completed_order_headers, basics.COMPLETED_ORDER_HEADERS_SQL),
+    "filter_comparison": (jobs.wholesale_lines, basics.WHOLESALE_LINES_SQL),
+    "filter_conjunction": (jobs.old_pending_orders, basics.OLD_PENDING_ORDERS_SQL),
+    "filter_having": (jobs.busy_cities, basics.BUSY_CITIES_SQL),
+    "join_inner": (jobs.order_line_details, basics.ORDER_LINE_DETAILS_SQL),
+    "join_left": (jobs.customer_order_counts, basics.CUSTOMER_ORDER_COUNTS_SQL),
+    "join_left_on_filter": (jobs.customer_cancellations, basics.CUSTOMER_CANCELLATIONS_SQL),
+    "join_inner_on_filter": (jobs.customers_with_pending_orders, basics.CUSTOMERS_WITH_PENDING_ORDERS_SQL),
+    "join_back_to_max": (jobs.dearest_products_per_department, basics.DEAREST_PRODUCTS_PER_DEPARTMENT_SQL),
+    "cte_reuse": (jobs.busiest_months, basics.BUSIEST_MONTHS_SQL),
+    "cte_chained": (jobs.department_best_months, basics.DEPARTMENT_BEST_MONTHS_SQL),
+    "subquery_scalar": (jobs.orders_above_mean_total, basics.ORDERS_ABOVE_MEAN_TOTAL_SQL),
+    "subquery_correlated": (jobs.products_below_category_average, basics.PRODUCTS_BELOW_CATEGORY_AVERAGE_SQL),
+    "group_by_columns": (jobs.revenue_by_department_category, basics.REVENUE_BY_DEPARTMENT_CATEGORY_SQL),
+    "group_by_expression": (jobs.orders_per_year, basics.ORDERS_PER_YEAR_SQL),
+    "agg_global": (jobs.sales_totals, basics.SALES_TOTALS_SQL),
+    "agg_sum": (jobs.revenue_by_status, basics.REVENUE_BY_STATUS_SQL),
+    "agg_avg": (jobs.mean_line_price_by_product, basics.MEAN_LINE_PRICE_BY_PRODUCT_SQL),
+    "agg_max": (jobs.last_order_per_customer, basics.LAST_ORDER_PER_CUSTOMER_SQL),
+    "agg_count_distinct": (jobs.products_sold_per_month, basics.PRODUCTS_SOLD_PER_MONTH_SQL),
+    "agg_multi_distinct": (jobs.city_order_profile, basics.CITY_ORDER_PROFILE_SQL),
+    "window_grand_total": (jobs.category_revenue_share, basics.CATEGORY_REVENUE_SHARE_SQL),
+    "window_lag": (jobs.monthly_order_change, basics.MONTHLY_ORDER_CHANGE_SQL),
+    "window_row_number": (jobs.customer_order_sequence, basics.CUSTOMER_ORDER_SEQUENCE_SQL),
+    "window_running_sum": (jobs.cumulative_orders, basics.CUMULATIVE_ORDERS_SQL),
+    "window_rank": (jobs.product_units_rank, basics.PRODUCT_UNITS_RANK_SQL),
+    "window_dense_rank": (jobs.product_units_dense_rank, basics.PRODUCT_UNITS_DENSE_RANK_SQL),
+    "window_percent_rank": (jobs.product_units_percent_rank, basics.PRODUCT_UNITS_PERCENT_RANK_SQL),
+    "window_ntile": (jobs.customer_spend_deciles, basics.CUSTOMER_SPEND_DECILES_SQL),
+    "sort_single_key": (jobs.products_by_price, basics.PRODUCTS_BY_PRICE_SQL),
+    "sort_multi_key": (jobs.orders_by_date, basics.ORDERS_BY_DATE_SQL),
+    "top_k_per_group": (jobs.largest_lines_per_month, basics.LARGEST_LINES_PER_MONTH_SQL),
+    "math_arithmetic": (jobs.line_price_differences, basics.LINE_PRICE_DIFFERENCES_SQL),
+    "math_round": (jobs.department_mean_prices, basics.DEPARTMENT_MEAN_PRICES_SQL),
+    "null_coalesce": (jobs.stock_on_hand, basics.STOCK_ON_HAND_SQL),
+    "null_nullif": (jobs.units_per_line, basics.UNITS_PER_LINE_SQL),
+    "case_when": (jobs.order_size_bands, basics.ORDER_SIZE_BANDS_SQL),
+    "date_trunc_month": (jobs.orders_per_month, basics.ORDERS_PER_MONTH_SQL),
+    "date_cast": (jobs.price_updates_per_day, basics.PRICE_UPDATES_PER_DAY_SQL),
+    "date_format_month": (jobs.month_labels, basics.MONTH_LABELS_SQL),
+    "date_current": (jobs.orders_dated_before_today, basics.ORDERS_DATED_BEFORE_TODAY_SQL),
+    "date_minus_interval": (jobs.last_week_orders, basics.LAST_WEEK_ORDERS_SQL),
+    "table_scan": (jobs.table_scan, basics.TABLE_SCAN_SQL),
+    "create_tables": (jobs.create_tables, basics.CREATE_TABLES_SQL),
+    "insert_rows": (jobs.insert_rows, basics.INSERT_ROWS_SQL),
+    "run_report_suite": (jobs.run_report_suite, suite.RUN_REPORT_SUITE_SQL),
 }
 
 SAMPLES = ("sf0.001", "odd")

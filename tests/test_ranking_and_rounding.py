@@ -120,3 +120,16 @@ def test_cents_overflow_fails_instead_of_wrapping(spark):
     lines = spark.createDataFrame([(1, 1, 2_000_000_000, Decimal("9999999999.99"))], "order_id long, product_id long, quantity int, unit_price decimal(12,2)")
     with pytest.raises(ArithmeticException):
         product_line_totals(lines).collect()
+
+
+@pytest.mark.parametrize("parts", [3, 8, 20])
+def test_grouped_row_numbers_equal_window(spark, parts):
+    from tillroll.operators.ranking import grouped_row_numbers
+
+    rnd = random.Random(parts)
+    # Group 1 holds about a third of the rows, so it must span several partitions.
+    rows = [(i, 1 if rnd.random() < 0.35 else rnd.randint(2, 40), rnd.randint(0, 30)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, g long, d long")
+    ours = grouped_row_numbers(df, ["g"], [asc("d"), asc("id")], "rn", partitions=parts)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("d", "id")))
+    assert {r["id"]: r["rn"] for r in ours.collect()} == {r["id"]: r["rn"] for r in expected.collect()}

@@ -147,3 +147,53 @@ def keep_group_maxima(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the greatest non-null value of their group, ties kept."""
     w = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
     return df.filter(F.col(value).isNotNull()).withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def grouped_row_numbers(df: DataFrame, group: list[str], order: list[SortKey], name: str = "row_number", partitions: int | None = None) -> DataFrame:
+    """ROW_NUMBER() OVER (PARTITION BY group ORDER BY order) without sending a group
+    to one task: rows are range-partitioned on (group, order), so a group holding a
+    large share of the rows spans several partitions, and each partition's first
+    group continues the numbering where the previous partitions left it. ``order``
+    must make the order total within a group."""
+    spark = df.sparkSession
+    shared_work_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [SortKey(g, False, True) for g in group] + order
+    ranged = df.repartitionByRange(n_parts, *[k.expr() for k in full]).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    in_group = Window.partitionBy("_part", *group).orderBy(*[k.expr() for k in order])
+    in_part = Window.partitionBy("_part").orderBy(*[k.expr() for k in full])
+    local = ranged.withColumn("_lrn", F.row_number().over(in_group)).withColumn("_pos", F.row_number().over(in_part))
+    group_struct = F.struct(*[F.col(g) for g in group])
+    stats = (
+        local.groupBy("_part")
+        .agg(
+            F.min_by(group_struct, "_pos").alias("first_group"),
+            F.max_by(group_struct, "_pos").alias("last_group"),
+            F.max_by("_lrn", "_pos").alias("n_last"),
+        )
+        .collect()
+    )
+    offsets = []
+    prev_group, prev_total = None, 0
+    for r in sorted(stats, key=lambda r: r["_part"]):
+        first, last = tuple(r["first_group"]), tuple(r["last_group"])
+        offset = prev_total if prev_group is not None and first == prev_group else 0
+        offsets.append((r["_part"], offset, *first))
+        prev_total = offset + r["n_last"] if last == first else r["n_last"]
+        prev_group = last
+    group_fields = [f for f in df.schema.fields if f.name in group]
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [T.StructField("_part", T.IntegerType()), T.StructField("_offset", T.LongType())]
+        + [T.StructField(f"_first_{f.name}", f.dataType) for f in sorted(group_fields, key=lambda f: group.index(f.name))]
+    )
+    offsets_df = spark.createDataFrame(offsets, schema)
+    same_group = F.lit(True)
+    for g in group:
+        same_group = same_group & F.col(g).eqNullSafe(F.col(f"_first_{g}"))
+    return (
+        local.join(F.broadcast(offsets_df), "_part")
+        .withColumn(name, (F.col("_lrn") + F.when(same_group, F.col("_offset")).otherwise(F.lit(0))).cast("long"))
+        .drop("_part", "_lrn", "_pos", "_offset", *[f"_first_{g}" for g in group])
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import sql_functions
-from tillroll.operators import approx, calendar, customers, integrity, maintenance, sales
+from tillroll.operators import approx, basics, calendar, customers, integrity, maintenance, sales
 from tillroll.schema import PRICE_UPDATES
 from tillroll.sources import loading, store
 from tillroll.sources.tables import RetailTables, load_tables, read_table
@@ -357,3 +357,222 @@ def run_report_suite(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.plans.suite import run_report_suite as run
 
     return run(spark, tables(spark, root), store.job_dir(spark, "run_report_suite"))
+
+
+# Small reports on single building blocks -------------------------------------
+
+
+def line_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return basics.line_amounts(tables(spark, root))
+
+
+def products_with_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    return basics.products_with_stock_value(tables(spark, root))
+
+
+def completed_order_headers(spark: SparkSession, root: str) -> DataFrame:
+    return basics.completed_order_headers(tables(spark, root))
+
+
+def wholesale_lines(spark: SparkSession, root: str) -> DataFrame:
+    return basics.wholesale_lines(tables(spark, root))
+
+
+def old_pending_orders(spark: SparkSession, root: str) -> DataFrame:
+    return basics.old_pending_orders(tables(spark, root))
+
+
+def busy_cities(spark: SparkSession, root: str) -> DataFrame:
+    return basics.busy_cities(tables(spark, root))
+
+
+def order_line_details(spark: SparkSession, root: str) -> DataFrame:
+    return basics.order_line_details(tables(spark, root))
+
+
+def customer_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    return basics.customer_order_counts(tables(spark, root))
+
+
+def customer_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    return basics.customer_cancellations(tables(spark, root))
+
+
+def customers_with_pending_orders(spark: SparkSession, root: str) -> DataFrame:
+    return basics.customers_with_pending_orders(tables(spark, root))
+
+
+def dearest_products_per_department(spark: SparkSession, root: str) -> DataFrame:
+    return basics.dearest_products_per_department(tables(spark, root))
+
+
+def busiest_months(spark: SparkSession, root: str) -> DataFrame:
+    return basics.busiest_months(tables(spark, root))
+
+
+def department_best_months(spark: SparkSession, root: str) -> DataFrame:
+    return basics.department_best_months(tables(spark, root))
+
+
+def orders_above_mean_total(spark: SparkSession, root: str) -> DataFrame:
+    return basics.orders_above_mean_total(tables(spark, root))
+
+
+def products_below_category_average(spark: SparkSession, root: str) -> DataFrame:
+    return basics.products_below_category_average(tables(spark, root))
+
+
+def revenue_by_department_category(spark: SparkSession, root: str) -> DataFrame:
+    return basics.revenue_by_department_category(tables(spark, root))
+
+
+def orders_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return basics.orders_per_year(tables(spark, root))
+
+
+def sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    return basics.sales_totals(tables(spark, root))
+
+
+def revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return basics.revenue_by_status(tables(spark, root))
+
+
+def mean_line_price_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return basics.mean_line_price_by_product(tables(spark, root))
+
+
+def last_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    return basics.last_order_per_customer(tables(spark, root))
+
+
+def products_sold_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return basics.products_sold_per_month(tables(spark, root))
+
+
+def city_order_profile(spark: SparkSession, root: str) -> DataFrame:
+    return basics.city_order_profile(tables(spark, root))
+
+
+def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return basics.category_revenue_share(tables(spark, root))
+
+
+def monthly_order_change(spark: SparkSession, root: str) -> DataFrame:
+    return basics.monthly_order_change(tables(spark, root))
+
+
+def customer_order_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return basics.customer_order_sequence(tables(spark, root))
+
+
+def cumulative_orders(spark: SparkSession, root: str) -> DataFrame:
+    return basics.cumulative_orders(tables(spark, root))
+
+
+def product_units_rank(spark: SparkSession, root: str) -> DataFrame:
+    return basics.product_units_rank(tables(spark, root))
+
+
+def product_units_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+    return basics.product_units_dense_rank(tables(spark, root))
+
+
+def product_units_percent_rank(spark: SparkSession, root: str) -> DataFrame:
+    return basics.product_units_percent_rank(tables(spark, root))
+
+
+def customer_spend_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return basics.customer_spend_deciles(tables(spark, root))
+
+
+def products_by_price(spark: SparkSession, root: str) -> DataFrame:
+    return basics.products_by_price(tables(spark, root))
+
+
+def orders_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return basics.orders_by_date(tables(spark, root))
+
+
+def largest_lines_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return basics.largest_lines_per_month(tables(spark, root))
+
+
+def line_price_differences(spark: SparkSession, root: str) -> DataFrame:
+    return basics.line_price_differences(tables(spark, root))
+
+
+def department_mean_prices(spark: SparkSession, root: str) -> DataFrame:
+    return basics.department_mean_prices(tables(spark, root))
+
+
+def stock_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return basics.stock_on_hand(tables(spark, root))
+
+
+def units_per_line(spark: SparkSession, root: str) -> DataFrame:
+    return basics.units_per_line(tables(spark, root))
+
+
+def order_size_bands(spark: SparkSession, root: str) -> DataFrame:
+    return basics.order_size_bands(tables(spark, root))
+
+
+def orders_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return basics.orders_per_month(tables(spark, root))
+
+
+def price_updates_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return basics.price_updates_per_day(tables(spark, root))
+
+
+def month_labels(spark: SparkSession, root: str) -> DataFrame:
+    return basics.month_labels(tables(spark, root))
+
+
+def orders_dated_before_today(spark: SparkSession, root: str) -> DataFrame:
+    return basics.orders_dated_before_today(tables(spark, root))
+
+
+def last_week_orders(spark: SparkSession, root: str) -> DataFrame:
+    return basics.last_week_orders(tables(spark, root))
+
+
+# Scans and stored tables -----------------------------------------------------
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The order lines read with their declared schema (checked against the file)."""
+    return read_table(spark, root, "order_items", check=True)
+
+
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the five base tables as typed Parquet tables (orders partitioned by
+    status) and report the rows stored per table."""
+    from tillroll.schema import BASE_TABLES
+
+    out = store.job_dir(spark, "create_tables")
+    counts = []
+    for name in BASE_TABLES:
+        obs = Observation(f"stored_{name}")
+        df = read_table(spark, root, name).observe(obs, F.count(F.lit(1)).alias("n"))
+        store.write_snapshot(df, f"{out}/{name}", partition_by=["status"] if name == "retail_orders" else None)
+        counts.append((name, obs.get["n"]))
+    return spark.createDataFrame(counts, "table_name string, rows_stored long")
+
+
+def insert_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Append the restock requests to a stored requests table, once per day of
+    request in day order, and return the stored table."""
+    from tillroll.functions.money import utc_date
+    from tillroll.schema import RESTOCK_REQUESTS
+
+    requests = read_table(spark, root, "restock_requests").withColumn("_day", utc_date("requested_at"))
+    target = store.job_dir(spark, "insert_rows") + "/restock_requests"
+    staged = store.job_dir(spark, "insert_rows_staging")
+    requests.write.partitionBy("_day").parquet(staged)
+    days = sorted(n.split("=", 1)[1] for n in store.list_children(spark, staged) if n.startswith("_day="))
+    for day in days:
+        batch = spark.read.schema(RESTOCK_REQUESTS).parquet(f"{staged}/_day={day}")
+        store.append_batch(batch, target, day)
+    return store.read_batches(spark, target, RESTOCK_REQUESTS)
