@@ -2,25 +2,27 @@
 
 Per product, updates apply in order of (changed_at, update_id); an update that
 changes the price in force gives one audit row (old price, new price). Updates can
-arrive late, twice, or in any batch, yet the stored audit must end up as if every
+arrive late, twice, or in any micro-batch, yet the audit must end up as if every
 update had been applied in order.
 
-Each micro-batch:
-
-1. drops copies of an update (within the batch, and of updates already stored) and
-   updates of unknown products;
-2. finds, per product, its earliest new update ``k0``;
-3. takes the price in force just before ``k0`` (the latest stored update before it,
-   or the catalogue price) and the stored updates after ``k0`` (only those need a new
-   predecessor when a late update lands between them);
-4. recomputes old prices over that suffix only, in order, with a window per product
-   whose size is bounded by how late the batch's updates are, not by the product's
-   whole history;
-5. appends the suffix as new versions of those update ids, under the batch id.
-
-The audit is the latest version of every update id whose price differs from its
-predecessor. A restart re-runs an unfinished batch and skips a stored one, so no
-audit row is lost or repeated.
+Two paths:
+
+* **In order** (almost every update). A stateful operator keyed by product holds the
+  product's last applied update and price in Spark's state store: one small row per
+  product, checkpointed with the stream. An update after that key is audited against
+  the price in force at once; nothing else is read.
+* **Late or repeated** (an update at or before the product's last applied key).
+  Such updates are few. For them the micro-batch handler reads the ledger of applied
+  updates, partitioned by UTC month of changed_at, for only the months from the
+  earliest late update on: it drops updates already applied, takes the stored updates of the
+  same product after the late one, and recomputes old prices over that short run in
+  order. The price in force before the late update is the stored old price of the
+  first later update, so nothing before it is read.
+
+Every ledger row carries its micro-batch id; the audit is the latest version of each
+update id whose price differs from its predecessor. A micro-batch that runs again
+after a stop writes the same rows again, which reading ignores, so no audit row is
+lost or counted twice.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tillroll.functions.money import utc_month
 from tillroll.sources import store
 from tillroll.streaming.feeds import start_batches
 
@@ -42,42 +46,114 @@ LEDGER = T.StructType(
         T.StructField("old_price", T.DecimalType(12, 2)),
         T.StructField("is_change", T.BooleanType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("month", T.DateType()),
     ]
 )
 
+APPLIED = T.StructType(
+    [
+        T.StructField("update_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("new_price", T.DecimalType(12, 2)),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("old_price", T.DecimalType(12, 2)),
+        T.StructField("is_late", T.BooleanType()),
+    ]
+)
+
+LAST_APPLIED = "last_at timestamp, last_id long, last_price decimal(12,2), has_price boolean"
+
 AUDIT_COLUMNS = ("update_id", "product_id", "old_price", "new_price", "changed_at")
 
 
+def _apply_in_order(key, frames, state):
+    """Per product and micro-batch: audit the updates after the last applied one
+    against the price in force, and pass the others on as late."""
+    import pandas as pd
+
+    pdf = pd.concat(list(frames), ignore_index=True)
+    pdf = pdf.drop_duplicates("update_id").sort_values(["changed_at", "update_id"], kind="mergesort").reset_index(drop=True)
+    if state.exists:
+        last_at, last_id, last_price, has_price = state.get
+        after = (pdf["changed_at"] > last_at) | ((pdf["changed_at"] == last_at) & (pdf["update_id"] > last_id))
+        price_before = last_price if has_price else None
+    else:
+        after = pd.Series(True, index=pdf.index)
+        price_before = pdf["start_price"].iloc[0]
+    fresh = pdf[after].reset_index(drop=True)
+    late = pdf[~after].reset_index(drop=True)
+    old = fresh["new_price"].shift(1).astype(object)
+    if len(fresh):
+        old.iloc[0] = price_before
+        tail = fresh.iloc[-1]
+        state.update((tail["changed_at"], int(tail["update_id"]), tail["new_price"], True))
+    out = pd.concat(
+        [
+            pd.DataFrame({"update_id": fresh["update_id"], "product_id": fresh["product_id"], "new_price": fresh["new_price"], "changed_at": fresh["changed_at"], "old_price": old, "is_late": False}),
+            pd.DataFrame({"update_id": late["update_id"], "product_id": late["product_id"], "new_price": late["new_price"], "changed_at": late["changed_at"], "old_price": None, "is_late": True}),
+        ],
+        ignore_index=True,
+    )
+    yield out
+
+
+def applied_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
+    """The streaming part: updates of known products with their starting price,
+    through the per-product state of the last applied update."""
+    known = updates.select("update_id", "product_id", "new_price", "changed_at").join(
+        products.select("product_id", F.col("unit_price").alias("start_price")), "product_id", "inner"
+    )
+    return known.groupBy("product_id").applyInPandasWithState(_apply_in_order, APPLIED, T.StructType.fromDDL(LAST_APPLIED), "append", GroupStateTimeout.NoTimeout)
+
+
 def _key() -> F.Column:
     return F.struct(F.col("changed_at"), F.col("update_id"))
 
 
-def audit_batch(batch: DataFrame, batch_id: int, products: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger rows to append for one micro-batch, given the ledger so far."""
-    stored_ids = ledger.select("update_id")
-    fresh = (
-        batch.select("update_id", "product_id", "new_price", "changed_at")
-        .dropDuplicates(["update_id"])
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .join(stored_ids, "update_id", "left_anti")
+def _latest_versions(ledger: DataFrame) -> DataFrame:
+    values = [c for c in LEDGER.fieldNames() if c not in ("update_id",)]
+    latest = ledger.groupBy("update_id").agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select("update_id", *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def ledger_rows(applied: DataFrame, batch_id: int, ledger: DataFrame) -> DataFrame:
+    """Ledger rows to append for one micro-batch of applied updates, given the ledger
+    written by earlier micro-batches."""
+    stamp = F.lit(batch_id).cast("long")
+    in_order = applied.filter(~F.col("is_late")).select(
+        "update_id", "product_id", "new_price", "changed_at", "old_price", (~F.col("old_price").eqNullSafe(F.col("new_price"))).alias("is_change")
     )
-    first_new = fresh.groupBy("product_id").agg(F.min(_key()).alias("_k0"))
-    history = ledger.select("update_id", "product_id", "new_price", "changed_at").join(first_new, "product_id", "inner")
-    before = history.filter(_key() < F.col("_k0")).groupBy("product_id").agg(F.max_by("new_price", _key()).alias("_pred"), F.lit(True).alias("_has_pred"))
-    after = history.filter(_key() > F.col("_k0")).dropDuplicates(["update_id"]).select("update_id", "product_id", "new_price", "changed_at")
-    start = products.select("product_id", F.col("unit_price").alias("_start"))
-    suffix = fresh.unionByName(after)
-    in_order = Window.partitionBy("product_id").orderBy("changed_at", "update_id")
-    first_old = F.when(F.col("_has_pred"), F.col("_pred")).otherwise(F.col("_start"))
-    old = F.when(F.row_number().over(in_order) == 1, first_old).otherwise(F.lag("new_price").over(in_order))
-    return (
-        suffix.join(before, "product_id", "left")
-        .join(start, "product_id", "left")
-        .withColumn("old_price", old.cast("decimal(12,2)"))
+    late = applied.filter(F.col("is_late")).select("update_id", "product_id", "new_price", "changed_at")
+    first_month = late.select(F.min(utc_month("changed_at"))).first()[0]
+    if first_month is None:
+        return in_order.withColumn("batch_id", stamp).withColumn("month", utc_month("changed_at")).select(*LEDGER.fieldNames())
+
+    # Only ledger months from the earliest late update on can hold a copy of a late update
+    # or a stored update after one; the ledger is partitioned by month, so only those are read.
+    recent = ledger.filter((F.col("month") >= F.lit(first_month)) & (F.col("batch_id") < stamp))
+    stored = _latest_versions(recent.join(late.select("product_id").distinct(), "product_id", "left_semi"))
+    late_new = late.join(stored.select("update_id"), "update_id", "left_anti")
+    first_late = late_new.groupBy("product_id").agg(F.min(_key()).alias("_k0"))
+    later = (
+        stored.join(first_late, "product_id", "inner")
+        .filter(_key() > F.col("_k0"))
+        .select("update_id", "product_id", "new_price", "changed_at", "old_price")
+        .unionByName(in_order.join(first_late, "product_id", "left_semi").select("update_id", "product_id", "new_price", "changed_at", "old_price"))
+    )
+    # A late update has a stored update after it, whose recorded old price is the price
+    # in force before the first late update.
+    before = later.groupBy("product_id").agg(F.min_by("old_price", _key()).alias("_pred"))
+    in_key_order = Window.partitionBy("product_id").orderBy("changed_at", "update_id")
+    rerun = (
+        later.unionByName(late_new.withColumn("old_price", F.lit(None).cast("decimal(12,2)")))
+        .join(before, "product_id", "inner")
+        .withColumn("_prev", F.lag("new_price").over(in_key_order))
+        .withColumn("old_price", F.when(F.row_number().over(in_key_order) == 1, F.col("_pred")).otherwise(F.col("_prev")).cast("decimal(12,2)"))
         .withColumn("is_change", ~F.col("old_price").eqNullSafe(F.col("new_price")))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .select(*LEDGER.fieldNames())
+        .select("update_id", "product_id", "new_price", "changed_at", "old_price", "is_change")
     )
+    untouched = in_order.join(first_late, "product_id", "left_anti")
+    return untouched.unionByName(rerun).withColumn("batch_id", stamp).withColumn("month", utc_month("changed_at")).select(*LEDGER.fieldNames())
 
 
 def start_price_audit(updates: DataFrame, products: DataFrame, target: str, available_now: bool = True) -> StreamingQuery:
@@ -86,21 +162,24 @@ def start_price_audit(updates: DataFrame, products: DataFrame, target: str, avai
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if store.committed_attempt(spark, store.batch_folder(ledger_dir, batch_id)) is not None:
-            return
-        ledger = store.read_batches(spark, ledger_dir, LEDGER)
-        store.append_batch(audit_batch(batch, batch_id, products, ledger), ledger_dir, batch_id)
+        ledger = read_ledger(spark, ledger_dir)
+        rows = ledger_rows(batch, batch_id, ledger)
+        # One task per month keeps one file per month and micro-batch.
+        rows.repartition("month").write.mode("append").partitionBy("month").parquet(ledger_dir)
 
-    return start_batches(updates, handle, f"{target}/_checkpoint", "append", available_now)
+    return start_batches(applied_updates(updates, products), handle, f"{target}/_checkpoint", "append", available_now)
+
+
+def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    if not store.path_exists(spark, ledger_dir):
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(ledger_dir)
 
 
 def audit_result(spark: SparkSession, target: str) -> DataFrame:
     """The audit: latest version of each update id that changed the price."""
-    ledger = store.read_batches(spark, f"{target}/audit_ledger", LEDGER)
-    latest = ledger.groupBy("update_id").agg(F.max_by(F.struct(*[c for c in LEDGER.fieldNames() if c != "update_id"]), "batch_id").alias("_v"))
-    return latest.filter(F.col("_v.is_change")).select(
-        "update_id", F.col("_v.product_id").alias("product_id"), F.col("_v.old_price").alias("old_price"), F.col("_v.new_price").alias("new_price"), F.col("_v.changed_at").alias("changed_at")
-    )
+    latest = _latest_versions(read_ledger(spark, f"{target}/audit_ledger"))
+    return latest.filter(F.col("is_change")).select(*AUDIT_COLUMNS)
 
 
 def audit_by_department_month(audit: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
