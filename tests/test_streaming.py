@@ -101,3 +101,20 @@ def test_product_and_monthly_revenue_streams(spark, edge, scratch):
     from tillroll.operators.rollups import completed_monthly_revenue
 
     assert_same_rows(rows_of_spark(maintained.monthly_revenue_result(spark, f"{scratch}/mr")), rows_of_spark(completed_monthly_revenue(edge.orders, items)))
+
+
+def test_price_audit_stream_orders_instants_not_wall_clock(spark, edge, scratch):
+    # Two made-up updates half an hour apart inside the hour that repeats when New York
+    # leaves daylight saving time; the earlier one has the larger id.
+    first = dt.datetime(2024, 11, 3, 5, 40, tzinfo=dt.timezone.utc)
+    second = dt.datetime(2024, 11, 3, 6, 10, tzinfo=dt.timezone.utc)
+    updates = [(2, 5, Decimal("80.00"), first), (1, 5, Decimal("90.00"), second)]
+    src, target = f"{scratch}/feed", f"{scratch}/audit"
+    write_deliveries(updates, PRICE_TYPES, src, 1)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        run_until_caught_up(price_audit.start_price_audit(folder_stream(spark, src, "price_updates"), edge.products, target))
+        got = sorted((r[0], r[2], r[3]) for r in price_audit.audit_result(spark, target).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(1, Decimal("80.00"), Decimal("90.00")), (2, Decimal("100.00"), Decimal("80.00"))]

@@ -50,18 +50,20 @@ LEDGER = T.StructType(
     ]
 )
 
+# Instants cross into pandas as microseconds since the epoch, so their order never
+# depends on the session time zone (a repeated wall-clock hour stays two hours).
 APPLIED = T.StructType(
     [
         T.StructField("update_id", T.LongType()),
         T.StructField("product_id", T.LongType()),
         T.StructField("new_price", T.DecimalType(12, 2)),
-        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("at_micros", T.LongType()),
         T.StructField("old_price", T.DecimalType(12, 2)),
         T.StructField("is_late", T.BooleanType()),
     ]
 )
 
-LAST_APPLIED = "last_at timestamp, last_id long, last_price decimal(12,2), has_price boolean"
+LAST_APPLIED = "last_at long, last_id long, last_price decimal(12,2), has_price boolean"
 
 AUDIT_COLUMNS = ("update_id", "product_id", "old_price", "new_price", "changed_at")
 
@@ -72,10 +74,10 @@ def _apply_in_order(key, frames, state):
     import pandas as pd
 
     pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.drop_duplicates("update_id").sort_values(["changed_at", "update_id"], kind="mergesort").reset_index(drop=True)
+    pdf = pdf.drop_duplicates("update_id").sort_values(["at_micros", "update_id"], kind="mergesort").reset_index(drop=True)
     if state.exists:
         last_at, last_id, last_price, has_price = state.get
-        after = (pdf["changed_at"] > last_at) | ((pdf["changed_at"] == last_at) & (pdf["update_id"] > last_id))
+        after = (pdf["at_micros"] > last_at) | ((pdf["at_micros"] == last_at) & (pdf["update_id"] > last_id))
         price_before = last_price if has_price else None
     else:
         after = pd.Series(True, index=pdf.index)
@@ -86,11 +88,11 @@ def _apply_in_order(key, frames, state):
     if len(fresh):
         old.iloc[0] = price_before
         tail = fresh.iloc[-1]
-        state.update((tail["changed_at"], int(tail["update_id"]), tail["new_price"], True))
+        state.update((int(tail["at_micros"]), int(tail["update_id"]), tail["new_price"], True))
     out = pd.concat(
         [
-            pd.DataFrame({"update_id": fresh["update_id"], "product_id": fresh["product_id"], "new_price": fresh["new_price"], "changed_at": fresh["changed_at"], "old_price": old, "is_late": False}),
-            pd.DataFrame({"update_id": late["update_id"], "product_id": late["product_id"], "new_price": late["new_price"], "changed_at": late["changed_at"], "old_price": None, "is_late": True}),
+            pd.DataFrame({"update_id": fresh["update_id"], "product_id": fresh["product_id"], "new_price": fresh["new_price"], "at_micros": fresh["at_micros"], "old_price": old, "is_late": False}),
+            pd.DataFrame({"update_id": late["update_id"], "product_id": late["product_id"], "new_price": late["new_price"], "at_micros": late["at_micros"], "old_price": None, "is_late": True}),
         ],
         ignore_index=True,
     )
@@ -100,10 +102,11 @@ def _apply_in_order(key, frames, state):
 def applied_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
     """The streaming part: updates of known products with their starting price,
     through the per-product state of the last applied update."""
-    known = updates.select("update_id", "product_id", "new_price", "changed_at").join(
+    known = updates.select("update_id", "product_id", "new_price", F.unix_micros("changed_at").alias("at_micros")).join(
         products.select("product_id", F.col("unit_price").alias("start_price")), "product_id", "inner"
     )
-    return known.groupBy("product_id").applyInPandasWithState(_apply_in_order, APPLIED, T.StructType.fromDDL(LAST_APPLIED), "append", GroupStateTimeout.NoTimeout)
+    applied = known.groupBy("product_id").applyInPandasWithState(_apply_in_order, APPLIED, T.StructType.fromDDL(LAST_APPLIED), "append", GroupStateTimeout.NoTimeout)
+    return applied.select("update_id", "product_id", "new_price", F.timestamp_micros("at_micros").alias("changed_at"), "old_price", "is_late")
 
 
 def _key() -> F.Column:
