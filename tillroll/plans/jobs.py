@@ -562,17 +562,15 @@ def create_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Append the restock requests to a stored requests table, once per day of
-    request in day order, and return the stored table."""
-    from tillroll.functions.money import utc_date
+    """Append the restock requests to an empty stored requests table in two batches,
+    as a first load and a later addition: everything requested before the latest
+    month, then the latest month's requests. Returns the stored table."""
+    from tillroll.functions.money import utc_month
     from tillroll.schema import RESTOCK_REQUESTS
 
-    requests = read_table(spark, root, "restock_requests").withColumn("_day", utc_date("requested_at"))
+    requests = read_table(spark, root, "restock_requests")
+    latest = requests.select(F.max(utc_month("requested_at"))).scalar()
     target = store.job_dir(spark, "insert_rows") + "/restock_requests"
-    staged = store.job_dir(spark, "insert_rows_staging")
-    requests.write.partitionBy("_day").parquet(staged)
-    days = sorted(n.split("=", 1)[1] for n in store.list_children(spark, staged) if n.startswith("_day="))
-    for day in days:
-        batch = spark.read.schema(RESTOCK_REQUESTS).parquet(f"{staged}/_day={day}")
-        store.append_batch(batch, target, day)
+    store.append_batch(requests.filter(utc_month("requested_at") < latest), target, "first-load")
+    store.append_batch(requests.filter(utc_month("requested_at") >= latest), target, "latest-month")
     return store.read_batches(spark, target, RESTOCK_REQUESTS)

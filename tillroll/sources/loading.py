@@ -167,12 +167,16 @@ def blank_as_null(df: DataFrame) -> DataFrame:
 def append_order_batch(orders: DataFrame, lines: DataFrame, target: str, batch_id: str) -> bool:
     """Append one batch of order headers and their lines to the stored tables under
     ``target`` (orders partitioned by status). A batch already committed is skipped,
-    so a run that stopped can be restarted from the first batch."""
+    so a run that stopped can be restarted from the first batch. The two tables are
+    written side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
     check_schema(orders.schema, ORDERS, "retail_orders")
     check_schema(lines.schema, ORDER_ITEMS, "order_items")
-    wrote_lines = store.append_batch(lines.select(*ORDER_ITEMS.fieldNames()), f"{target}/order_items", batch_id)
-    wrote_orders = store.append_batch(orders.select(*ORDERS.fieldNames()), f"{target}/retail_orders", batch_id, partition_by=["status"])
-    return wrote_lines or wrote_orders
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        wrote_lines = pool.submit(store.append_batch, lines.select(*ORDER_ITEMS.fieldNames()), f"{target}/order_items", batch_id)
+        wrote_orders = pool.submit(store.append_batch, orders.select(*ORDERS.fieldNames()), f"{target}/retail_orders", batch_id, ["status"])
+        return wrote_lines.result() | wrote_orders.result()
 
 
 def read_appended(spark: SparkSession, target: str) -> dict[str, DataFrame]:
