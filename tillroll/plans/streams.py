@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.schema import PRODUCTS
 from tillroll.sources import store
 from tillroll.sources.tables import load_tables
 from tillroll.streaming import maintained, price_audit
@@ -35,17 +36,23 @@ def monthly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the streamed feed into the catalogue and store the current-price
+    catalogue as a snapshot once the stream has caught up."""
     t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "price_upsert_stream")
     _run(maintained.start_price_upsert(table_stream(spark, root, "price_updates"), t.products, target))
-    return maintained.price_upsert_result(spark, target, t.products)
+    folder = store.write_snapshot(maintained.price_upsert_result(spark, target, t.products), f"{target}/products")
+    return spark.read.schema(PRODUCTS).parquet(folder)
 
 
 def restock_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Apply streamed restock requests and store the current stock table as a
+    snapshot once the stream has caught up."""
     t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "restock_stream")
     _run(maintained.start_restock(table_stream(spark, root, "restock_requests"), t.products, target))
-    return maintained.restock_result(spark, target, t.products)
+    folder = store.write_snapshot(maintained.restock_result(spark, target, t.products), f"{target}/products")
+    return spark.read.schema(PRODUCTS).parquet(folder)
 
 
 def price_change_audit_stream(spark: SparkSession, root: str) -> DataFrame:
