@@ -199,3 +199,16 @@ def test_planted_key_and_reference_violations(spark, edge):
     assert rows(integrity.key_violations(frames)) == [("customers", "customer_id", 5, 2)]
     frames["order_items"] = frames["order_items"].unionByName(spark.createDataFrame([(999, 1, 1, D("1.00"))], frames["order_items"].schema))
     assert rows(integrity.foreign_key_violations(frames)) == [("order_items", "order_id", 999, 1)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_stock_overflow_fails_the_job(spark, edge, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception):
+            maintenance.restock_product(edge.products, 5, 2**31 - 5).collect()
+        requests = spark.createDataFrame([(1, 6, 2**31 - 50, dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc))], edge.restock_requests.schema)
+        with pytest.raises(Exception):
+            maintenance.restock_batch(edge.products, requests).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

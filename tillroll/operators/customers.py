@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import above_mean, exact_round_mean, exact_round_ratio, exact_round_sql, line_cents, money_from_cents, month_start, total
 from tillroll.operators.ranking import asc, desc, global_ranks, percent_rank, top_n_per_group
-from tillroll.operators.rollups import completed_orders, customer_completed_spend, customers_with_spend, order_line_totals
+from tillroll.operators.rollups import completed_orders, customers_with_spend, order_line_totals
 from tillroll.sources.tables import RetailTables
 
 # Completed spend per customers row, zeros included, shared by the oracle queries below.
@@ -373,9 +373,3 @@ FROM s LEFT JOIN customers c ON s.customer_id = c.customer_id
 LEFT JOIN order_items oi ON oi.order_id = s.order_id
 GROUP BY c.city
 """
-
-
-def customer_spend(t: RetailTables) -> DataFrame:
-    """Completed spend per customer_id that has completed orders (customers table not
-    consulted); the base of get_customer_total."""
-    return customer_completed_spend(t.orders, t.order_items).select("customer_id", "spend")

@@ -38,11 +38,21 @@ def restock_product(products: DataFrame, product_id: int, qty: int | None) -> Da
     if product_id is None or products.filter(F.col("product_id") == F.lit(product_id).cast("long")).isEmpty():
         raise RestockRefused(f"product id {product_id} not found")
     hit = F.col("product_id") == F.lit(product_id).cast("long")
-    out = products.withColumn("stock_qty", F.when(hit, F.col("stock_qty") + F.lit(qty).cast("int")).otherwise(F.col("stock_qty")))
+    raised = checked_stock(F.col("stock_qty").cast("long") + F.lit(qty).cast("long"))
+    out = products.withColumn("stock_qty", F.when(hit, raised).otherwise(F.col("stock_qty")))
     log.info("product %s restocked by %s units", product_id, qty)
     return out.select(*PRODUCTS.fieldNames())
 
 
+INT_MAX = 2**31 - 1
+
+
+def checked_stock(units: Column) -> Column:
+    """A stock level computed as a long, back to int; a value outside the int range
+    fails the job whatever the session's overflow setting."""
+    return F.when((units > F.lit(INT_MAX)) | (units < F.lit(-INT_MAX - 1)), F.raise_error(F.lit("stock_qty overflows int"))).otherwise(units).cast("int")
+
+
 def valid_quantity(qty: Column | str = "qty") -> Column:
     q = F.col(qty) if isinstance(qty, str) else qty
     return q.isNotNull() & (q >= 1)
@@ -70,7 +80,7 @@ def restock_batch(products: DataFrame, requests: DataFrame) -> DataFrame:
     ``restock_product`` once per request and skipping refusals. Repeats add up; order
     does not matter; a null stock stays null; an overflow fails the job."""
     added = valid_restock_totals(products, requests).select("product_id", "added")
-    stock = (F.col("stock_qty").cast("long") + F.coalesce(F.col("added"), F.lit(0))).cast("int")
+    stock = checked_stock(F.col("stock_qty").cast("long") + F.coalesce(F.col("added"), F.lit(0)).cast("long"))
     return products.join(added, "product_id", "left").withColumn("stock_qty", stock).select(*PRODUCTS.fieldNames())
 
 

@@ -12,14 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, line_cents, money_from_cents, month_start, total
+from tillroll.functions.money import line_cents, money_from_cents, month_start, total
 from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
 from tillroll.schema import COMPLETED
 
 
-def lines_with_amount(order_items: DataFrame) -> DataFrame:
-    return order_items.withColumn("amount", line_amount())
-
 
 def lines_with_cents(order_items: DataFrame) -> DataFrame:
     """Order lines with ``cents``, the exact line amount in cents (see money)."""

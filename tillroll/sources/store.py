@@ -17,7 +17,6 @@ Jobs keep their output under the shared folder named by ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -157,11 +156,3 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders).select(*names)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in tests and tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

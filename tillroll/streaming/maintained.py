@@ -111,7 +111,7 @@ def start_restock(requests: DataFrame, products: DataFrame, target: str, availab
 def restock_result(spark: SparkSession, target: str, products: DataFrame) -> DataFrame:
     """The catalogue with every valid streamed request applied once."""
     added = store.read_batches(spark, f"{target}/restock_added", RESTOCK_ADDED).groupBy("product_id").agg(F.sum("added").alias("added"))
-    stock = (F.col("stock_qty").cast("long") + F.coalesce(F.col("added"), F.lit(0))).cast("int")
+    stock = maintenance.checked_stock(F.col("stock_qty").cast("long") + F.coalesce(F.col("added"), F.lit(0)).cast("long"))
     return products.join(added, "product_id", "left").withColumn("stock_qty", stock).select(*PRODUCTS.fieldNames())
 
 
