@@ -43,9 +43,10 @@ def D(x: str) -> Decimal:
 
 
 def edge_rows():
-    """A small retail dataset with one of each hard case: unsold products, repeated
-    names and lines, an order without lines, a one-customer city, ties, a month gap,
-    an order exactly on the stale boundary and a price feed that returns to its start."""
+    """A small retail dataset, made up for the tests, with one of each hard case:
+    unsold products, repeated names and lines, an order without lines, a one-customer
+    city, ties, a month gap, an order exactly on the stale boundary and a price feed
+    that returns to its start."""
     departments = [(1, "Grocery"), (2, "Tech"), (3, "Garden")]
     products = [
         (1, "Rice", "staple", 1, D("10.00"), 50),

@@ -15,6 +15,7 @@ from tillroll.operators.ranking import asc, desc, global_ranks, ntile, percent_r
 
 
 def _values(seed: int, n: int):
+    """Made-up amounts: a third share one value, some are null, the rest spread out."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):

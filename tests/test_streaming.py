@@ -22,8 +22,8 @@ LINE_TYPES = pa.schema([("order_id", pa.int64()), ("product_id", pa.int64()), ("
 
 
 def price_feed(seed: int = 11):
-    """Updates for products 1-7 and an unknown product 99, among a few price levels,
-    with equal timestamps, re-deliveries and late arrivals."""
+    """A made-up feed: updates for products 1-7 and an unknown product 99, among a few
+    price levels, with equal timestamps, re-deliveries and late arrivals."""
     rnd = random.Random(seed)
     start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     updates = []
@@ -75,6 +75,7 @@ def test_price_upsert_stream_equals_batch_merge(spark, edge, scratch):
 
 def test_restock_stream_applies_each_request_once(spark, edge, scratch):
     rnd = random.Random(3)
+    # Made-up requests, valid and refused, for known products and an unknown one.
     at = dt.datetime(2024, 4, 30, tzinfo=dt.timezone.utc)
     requests = [(i, rnd.choice([1, 2, 3, 3, 3, 99]), rnd.choice([None, -1, 0, 1, 5, 40]), at + dt.timedelta(minutes=i)) for i in range(1, 121)]
     src, target = f"{scratch}/requests", f"{scratch}/stock"
@@ -89,6 +90,8 @@ def test_restock_stream_applies_each_request_once(spark, edge, scratch):
 
 
 def test_product_and_monthly_revenue_streams(spark, edge, scratch):
+    # The made-up edge lines three times over, plus a line of an unknown order and one
+    # without a quantity.
     lines = [tuple(r) for r in edge.order_items.collect()] * 3 + [(999, 1, 1, Decimal("1.00")), (101, 1, None, Decimal("2.00"))]
     src = f"{scratch}/lines"
     write_deliveries(lines, LINE_TYPES, src, 5)
