@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_amount, line_cents, money_from_cents, month_label, month_start, total
-from tillroll.operators.ranking import asc, desc, global_ranks, grouped_row_numbers, ntile, percent_rank, top_n_per_group
+from tillroll.operators.ranking import asc, desc, global_ranks, grouped_row_numbers, materialize, ntile, percent_rank, top_n_per_group
 from tillroll.operators.rollups import completed_orders, order_line_totals, product_departments, product_line_totals
 from tillroll.schema import PENDING
 from tillroll.sources.tables import RetailTables
@@ -147,10 +147,10 @@ SELECT k.dept_name, k.product_id, k.product_name, k.unit_price FROM k JOIN m ON
 
 def busiest_months(t: RetailTables) -> DataFrame:
     """Months whose order count is at least 90% of the busiest month's (one named
-    result read twice)."""
+    result read twice; the peak is a window over the monthly rows, one per month)."""
     monthly = t.orders.groupBy(month_start("order_date").alias("month")).agg(F.count(F.lit(1)).alias("n_orders"))
-    peak = monthly.select(F.max("n_orders")).scalar()
-    return monthly.filter(F.col("n_orders") * 10 >= peak * 9)
+    peak = F.max("n_orders").over(Window.partitionBy())
+    return monthly.withColumn("_peak", peak).filter(F.col("n_orders") * 10 >= F.col("_peak") * 9).drop("_peak")
 
 
 BUSIEST_MONTHS_SQL = """
@@ -188,10 +188,11 @@ SELECT d.dept_name, u.month, u.units FROM u JOIN b ON u.dept_id = b.dept_id AND
 def orders_above_mean_total(t: RetailTables) -> DataFrame:
     """Orders (with lines) whose total is strictly above the exact mean order total
     (a comparison with one global value)."""
-    totals = order_line_totals(t.order_items).filter(F.col("order_total").isNotNull()).join(t.orders.select("order_id"), "order_id", "left_semi")
-    n = totals.select(F.count(F.lit(1))).scalar()
-    grand = totals.select(total(F.sum("order_total"))).scalar()
-    return totals.filter(F.col("order_total") * n.cast("decimal(20,0)") > grand).select("order_id", "order_total")
+    totals = materialize(
+        order_line_totals(t.order_items).filter(F.col("order_total").isNotNull()).join(t.orders.select("order_id"), "order_id", "left_semi").select("order_id", "order_total")
+    )
+    n, grand = totals.agg(F.count(F.lit(1)), total(F.sum("order_total"))).first()
+    return totals.filter(F.col("order_total") * F.lit(n).cast("decimal(20,0)") > F.lit(grand).cast("decimal(38,2)"))
 
 
 ORDERS_ABOVE_MEAN_TOTAL_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import above_mean, exact_round_mean, exact_round_ratio, exact_round_sql, line_cents, money_from_cents, month_start, total
-from tillroll.operators.ranking import asc, desc, global_ranks, percent_rank, top_n_per_group
+from tillroll.operators.ranking import asc, desc, global_ranks, materialize, percent_rank, top_n_per_group
 from tillroll.operators.rollups import completed_orders, customers_with_spend, order_line_totals
 from tillroll.sources.tables import RetailTables
 
@@ -72,11 +72,11 @@ FROM x ORDER BY completed_orders DESC
 
 def above_average_spenders(t: RetailTables) -> DataFrame:
     """Customers whose completed spend is strictly above the exact mean spend of all
-    customers, zero spenders included in the mean. Highest first."""
-    spend = customers_with_spend(t.customers, t.orders, t.order_items)
-    n = spend.select(F.count(F.lit(1))).scalar()
-    grand = spend.select(total(F.sum("total_spend"))).scalar()
-    return spend.filter(above_mean("total_spend", grand, n)).select("full_name", "city", "total_spend").orderBy(F.col("total_spend").desc())
+    customers, zero spenders included in the mean. Highest first. Spend per customer
+    is computed once and checkpointed, then read for the total and for the filter."""
+    spend = materialize(customers_with_spend(t.customers, t.orders, t.order_items).select("full_name", "city", "total_spend"))
+    n, grand = spend.agg(F.count(F.lit(1)), total(F.sum("total_spend"))).first()
+    return spend.filter(above_mean("total_spend", F.lit(grand).cast("decimal(38,2)"), F.lit(n))).orderBy(F.col("total_spend").desc())
 
 
 ABOVE_AVERAGE_SPENDERS_SQL = f"""

@@ -112,6 +112,14 @@ def global_ranks(df: DataFrame, keys: list[SortKey], tiebreak: list[SortKey], pa
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a reliable checkpoint in the shared folder,
+    for results that are read more than once (a total and then a filter against it)
+    and must not be recomputed from the raw tables each time."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def in_part_full_keys(keys: list[SortKey]):
     return Window.partitionBy("_part").orderBy(*[k.expr() for k in keys])
 
