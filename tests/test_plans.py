@@ -45,3 +45,12 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_dir):
     assert "ReadSchema: struct<order_id:bigint,quantity:int,unit_price:decimal(12,2)>" in plan
     revenue = plan_of(jobs.product_revenue(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<product_id:bigint,quantity:int,unit_price:decimal(12,2)>" in revenue
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["product_revenue", "department_revenue_share", "department_monthly_revenue", "cancelled_order_impact", "city_summary", "customer_order_history", "month_over_month_growth", "running_revenue_total"],
+)
+def test_order_lines_are_scanned_once(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("order_items.parquet") == 1

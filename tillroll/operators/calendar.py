@@ -20,7 +20,7 @@ from tillroll.operators.rollups import (
     order_line_totals,
     order_totals,
 )
-from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
+from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import CANCELLED
 from tillroll.sources.tables import RetailTables
 
@@ -120,9 +120,8 @@ def cancelled_order_impact(t: RetailTables) -> DataFrame:
     lines = t.order_items.select("order_id", "product_id", line_cents().alias("cents"))
     dims = t.products.select("product_id", "dept_id").join(t.departments, "dept_id", "inner")
     per_order_product = cancelled.join(lines, "order_id", "inner").groupBy("order_id", "month", "product_id").agg(F.sum("cents").alias("cents"))
-    hot = hot_keys(line_counts_by_product(t.order_items), "product_id")
     per_order_dept = (
-        join_splitting_hot_keys(per_order_product, dims, "product_id", hot)
+        join_splitting_hot_keys(per_order_product, dims, "product_id", line_counts_by_product(t.order_items))
         .groupBy("dept_name", "month", "order_id")
         .agg(F.sum("cents").alias("cents"))
     )

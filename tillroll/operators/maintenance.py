@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
+from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import CANCELLED, PENDING, PRODUCTS
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,7 @@ def restock_rejects(products: DataFrame, requests: DataFrame) -> DataFrame:
     'invalid_quantity' (null or below 1), else 'unknown_product'."""
     known = products.select("product_id").withColumn("_known", F.lit(True))
     counts = requests.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    checked = join_splitting_hot_keys(requests, known, "product_id", hot_keys(counts, "product_id"), "left")
+    checked = join_splitting_hot_keys(requests, known, "product_id", counts, "left")
     reason = F.when(~valid_quantity(), F.lit(INVALID_QUANTITY)).when(F.col("_known").isNull(), F.lit(UNKNOWN_PRODUCT))
     return checked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select("request_id", "product_id", "qty", "reason")
 

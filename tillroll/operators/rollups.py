@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_cents, money_from_cents, month_start, total
-from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
+from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import COMPLETED
 
 
@@ -121,9 +121,8 @@ def completed_department_lines(orders: DataFrame, order_items: DataFrame, produc
     """Lines of completed orders with their month, department and amount in ``cents``
     (inner joins). The
     join to products stays per line, so products on a large share of lines are
-    joined by broadcasting their few catalogue rows (see ``skew``)."""
+    spread over several tasks (see ``skew``)."""
     done = completed_orders(orders).select("order_id", month_start("order_date").alias("month"))
     lines = lines_with_cents(order_items).select("order_id", "product_id", "cents")
     dims = product_departments(products, departments).select("product_id", "dept_id", "dept_name")
-    hot = hot_keys(line_counts_by_product(order_items), "product_id")
-    return join_splitting_hot_keys(done.join(lines, "order_id", "inner"), dims, "product_id", hot)
+    return join_splitting_hot_keys(done.join(lines, "order_id", "inner"), dims, "product_id", line_counts_by_product(order_items))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BASE_TABLES, KEYS, ORDER_ITEMS, ORDERS, PRICE_UPDATES, REFERENCES, SCHEMAS
-from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
+from tillroll.operators.skew import hot_key_salts, salted_join
 from tillroll.sources import store
 from tillroll.sources.tables import check_schema, read_table
 
@@ -32,13 +32,13 @@ def split_bad_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): rows whose key is null or shared with another row are
     rejected, all of them. Keys are counted with partial aggregation, and rows are
     matched against the (usually tiny) set of repeated keys; a key repeated on a large
-    share of the rows is matched by broadcast instead of being shuffled to one task."""
+    share of the rows is spread over several tasks instead of one."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     repeated = counts.filter(F.col("n") > 1).select(key)
-    hot = hot_keys(counts, key)
+    salts = hot_key_salts(counts, key)
     keyed = df.filter(F.col(key).isNotNull())
-    accepted = join_splitting_hot_keys(keyed, repeated, key, hot, "left_anti")
-    rejected = df.filter(F.col(key).isNull()).unionByName(join_splitting_hot_keys(keyed, repeated, key, hot, "left_semi"))
+    accepted = salted_join(keyed, repeated, key, salts, "left_anti")
+    rejected = df.filter(F.col(key).isNull()).unionByName(salted_join(keyed, repeated, key, salts, "left_semi"))
     return accepted, rejected
 
 
@@ -46,12 +46,12 @@ def split_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> tupl
     """(accepted, rejected): rows whose non-null ``column`` has no parent key are
     rejected; null references are accepted. Child values are counted first, so only
     one row per value meets the parent table, and child rows are then matched against
-    the set of missing values, hot values by broadcast."""
+    the set of missing values, hot values spread over several tasks."""
     counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     missing = counts.join(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), column, "left_anti").select(column)
-    hot = hot_keys(counts, column)
-    accepted = join_splitting_hot_keys(child, missing, column, hot, "left_anti")
-    rejected = join_splitting_hot_keys(child, missing, column, hot, "left_semi")
+    salts = hot_key_salts(counts, column)
+    accepted = salted_join(child, missing, column, salts, "left_anti")
+    rejected = salted_join(child, missing, column, salts, "left_semi")
     return accepted, rejected
 
 
