@@ -33,8 +33,10 @@ def line_amount(quantity: Column | str = "quantity", unit_price: Column | str =
 def _ansi() -> bool:
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
-    return spark is not None and str(spark.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
+    # Worker threads (the report suite runs reports side by side) may have no active
+    # session of their own; the default session is the one they build plans for.
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    return str(spark.conf.get("spark.sql.ansi.enabled")).lower() == "true"
 
 
 def line_cents(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
