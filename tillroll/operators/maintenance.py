@@ -9,7 +9,6 @@ from the same input.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import CANCELLED, PENDING, PRODUCTS
 
-log = logging.getLogger(__name__)
 
 INVALID_QUANTITY = "invalid_quantity"
 UNKNOWN_PRODUCT = "unknown_product"
@@ -32,7 +30,8 @@ def restock_product(products: DataFrame, product_id: int, qty: int | None) -> Da
 
     The quantity is checked first (null or below 1 is refused), then the product id
     (an unknown id is refused), both before anything is computed or stored. A null
-    stock stays null; an overflowing stock fails the job."""
+    stock stays null; an overflowing stock fails the job. The caller stores the result
+    and logs the restock once it is stored."""
     if qty is None or qty < 1:
         raise RestockRefused(f"restock quantity must be at least 1, got {qty}")
     if product_id is None or products.filter(F.col("product_id") == F.lit(product_id).cast("long")).isEmpty():
@@ -40,7 +39,6 @@ def restock_product(products: DataFrame, product_id: int, qty: int | None) -> Da
     hit = F.col("product_id") == F.lit(product_id).cast("long")
     raised = checked_stock(F.col("stock_qty").cast("long") + F.lit(qty).cast("long"))
     out = products.withColumn("stock_qty", F.when(hit, raised).otherwise(F.col("stock_qty")))
-    log.info("product %s restocked by %s units", product_id, qty)
     return out.select(*PRODUCTS.fieldNames())
 
 

@@ -277,6 +277,7 @@ def restock_product(spark: SparkSession, root: str) -> DataFrame:
     row = t.order_items.groupBy("product_id").count().orderBy(F.col("count").desc(), F.col("product_id").asc()).first()
     new = maintenance.restock_product(t.products, row["product_id"], 100)
     folder = store.write_snapshot(new, store.job_dir(spark, "restock_product") + "/products")
+    log.info("product %s restocked by %s units", row["product_id"], 100)
     return read_table_at(spark, folder, "products")
 
 
