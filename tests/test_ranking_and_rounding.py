@@ -134,3 +134,27 @@ def test_grouped_row_numbers_equal_window(spark, parts):
     ours = grouped_row_numbers(df, ["g"], [asc("d"), asc("id")], "rn", partitions=parts)
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("d", "id")))
     assert {r["id"]: r["rn"] for r in ours.collect()} == {r["id"]: r["rn"] for r in expected.collect()}
+
+
+def test_grouped_row_numbers_with_null_groups_and_two_keys(spark):
+    from tillroll.operators.ranking import grouped_row_numbers
+
+    rnd = random.Random(17)
+    # Made-up rows: a null group holding a third of them, and a two-column group key.
+    rows = [(i, None if rnd.random() < 0.33 else rnd.randint(1, 5), rnd.choice(["a", "b"]), rnd.randint(0, 9)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "id long, g long, h string, d long")
+    ours = grouped_row_numbers(df, ["g", "h"], [desc("d"), asc("id")], "rn", partitions=9)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g", "h").orderBy(F.col("d").desc(), "id")))
+    assert {r["id"]: r["rn"] for r in ours.collect()} == {r["id"]: r["rn"] for r in expected.collect()}
+
+
+def test_global_ranks_on_two_keys_in_both_directions(spark):
+    rnd = random.Random(23)
+    # Made-up rows with many ties on both keys and nulls in each.
+    rows = [(i, rnd.choice([None, 1, 2, 3]), rnd.choice([None, "x", "y"])) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, v long, w string")
+    keys = [desc("v", nulls_first=True), asc("w", nulls_first=False)]
+    ours = global_ranks(df, keys, [asc("id")], partitions=11)
+    order = [F.col("v").desc_nulls_first(), F.col("w").asc_nulls_last()]
+    expected = df.select("id", F.rank().over(Window.orderBy(*order)).alias("rk"), F.dense_rank().over(Window.orderBy(*order)).alias("dr"), F.row_number().over(Window.orderBy(*order, "id")).alias("rn"))
+    assert {r["id"]: (r["rank"], r["dense_rank"], r["row_number"]) for r in ours.collect()} == {r["id"]: (r["rk"], r["dr"], r["rn"]) for r in expected.collect()}
