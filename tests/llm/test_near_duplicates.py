@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tillroll.llm.hashing import shingle_set, word_hashes
 from tillroll.llm.near_duplicates import near_duplicates, without_duplicates
@@ -41,7 +42,8 @@ def edited(rng, words, edits):
     return " ".join(words)
 
 
-def test_same_components_as_all_pairs(spark):
+@pytest.mark.parametrize("group_rows", [200, 2])
+def test_same_components_as_all_pairs(spark, group_rows):
     """Made-up texts: chains of edits, short texts, copies, a passage in many texts."""
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
@@ -56,7 +58,7 @@ def test_same_components_as_all_pairs(spark):
     texts += [" ".join(passage + rng.choices(vocabulary, k=30)) for _ in range(40)]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
-    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), group_rows=group_rows).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 

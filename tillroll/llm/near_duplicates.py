@@ -5,12 +5,13 @@ A document is its set of distinct word shingles. One pass hashes each set into b
 densification, and cuts the bins into bands. Documents that agree on a band share a
 bucket.
 
-* Documents with equal sets are one node from the start, so copies cost nothing later.
-* A bucket proposes a star: its smallest node against each other member, never all
+* Documents with equal sets (by a 64-bit digest) are one node from the start, so copies
+  cost nothing later.
+* A bucket proposes a star: its first document against each other member, never all
   pairs. Links are confirmed on the full sets.
-* Members of a bucket that are still in different components afterwards get further
-  hubs, twice as many each time, until the bucket is one component or every member
-  has been a hub. So a failed comparison with one hub hides no link.
+* A failed comparison with one hub must hide no link. A bucket that holds several
+  components afterwards is settled in one task if it is small. A large one gets further
+  hubs, twice as many each time, until it is one component or small enough.
 
 With the default 30 bands of 5 bins, a pair at 75% similarity shares a bucket with a
 probability of 0.9997, one at 80% of 0.99999.
@@ -19,6 +20,7 @@ probability of 0.9997, one at 80% of 0.99999.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,8 @@ from tillroll.llm.hashing import MULTIPLIERS, mix, shingle_set
 BANDS, BINS_PER_BAND = 30, 5
 #: Members of one hub that one task compares at most, about.
 STAR_SLICE = 500
+#: A bucket of at most this many members can be settled in one task.
+GROUP_ROWS = 200
 
 
 @functools.cache
@@ -93,24 +97,25 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(_digest, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "digest", "hashes"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_digest, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "hashes"])
 
     return run
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate((x, y)), kind="stable")
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = np.sort(np.concatenate((x, y)), kind="stable")
-                    common = int(np.count_nonzero(both[1:] == both[:-1]))
-                near.append(100 * common >= percent * (len(x) + len(y) - common))
-            kept = pa.array(near, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub")], ["node", "hub"]).filter(kept)
+            sets = zip(batch.column("x"), batch.column("y"))
+            near = [_alike(*(np.frombuffer(h.as_buffer(), np.uint64) for h in pair), percent) for pair in sets]
+            yield batch.select(["node", "hub"]).filter(pa.array(near, pa.bool_()))
 
     return run
 
@@ -129,12 +134,42 @@ def _stars(members: DataFrame, hubs_per_bucket: int) -> tuple[DataFrame, DataFra
     """(band, node, root) as distinct pairs of a node and a hub of another component, and
     the hubs of each bucket."""
     share = F.pmod(F.xxhash64("node"), F.lit(hubs_per_bucket))
-    hubs = members.groupBy("band", share.alias("share")).agg(F.min(F.struct("node", "root")).alias("h")).select("band", F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root"))
+    hubs = members.groupBy("band", share.alias("share")).agg(F.min_by("node", "first_id").alias("hub"), F.min_by("root", "first_id").alias("hub_root"))
     pairs = members.join(hubs, "band").where("root != hub_root").select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
     return pairs, hubs
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: int = BANDS, per_band: int = BINS_PER_BAND) -> DataFrame:
+def _still_apart(members: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members that have not been hubs of buckets that hold several components, with
+    these (``root``) and the number of ``members``. Of buckets with the same members, one."""
+    rest = members.drop("root", "members").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
+    rest = stored(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    buckets = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("low != high")
+    buckets = buckets.groupBy("members", "who").agg(F.min("band").alias("band"))
+    return stored(rest.join(buckets.drop("who"), "band"))
+
+
+def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each bucket. Every bucket goes to one task, which
+    compares members of different components only, until they are one."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        nodes, roots = bucket["node"].to_pylist(), bucket["root"].to_pylist()
+        hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in bucket["hashes"]]
+        component = {r: r for r in roots}
+        found = []
+        for i, j in itertools.combinations(range(len(nodes)), 2):
+            a, b = component[roots[i]], component[roots[j]]
+            if a != b and _alike(hashes[i], hashes[j], percent):
+                found.append((nodes[i], nodes[j]))
+                component = {r: a if c == b else c for r, c in component.items()}
+        columns = list(zip(*found)) or [(), ()]
+        return pa.table({"node": pa.array(columns[0], pa.int64()), "hub": pa.array(columns[1], pa.int64())})
+
+    return members.join(sets, "node").groupBy("band").applyInArrow(run, "node long, hub long")
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: int = BANDS, per_band: int = BINS_PER_BAND, group_rows: int = GROUP_ROWS) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest doc_id that links lead to, itself included), ``kept`` (whether that is its
     own) and ``row_key`` (tells rows apart that share an id).
@@ -142,35 +177,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     Two documents are linked if their shingle sets have a similarity of ``percent`` or
     more. A text that is null or has no words has an empty set and no links. A row without
     doc_id is in no component and is kept. Rows that share an id are judged one by one."""
+    spark = docs.sparkSession
     sketches = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"), row_key().alias("row_key")).mapInArrow(_sketches(width, bands, per_band), "doc_id long, row_key long, n_shingles long, digest long, bands array<long>"))
     named = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = named.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    node = F.struct(F.col("first_id").alias("doc_id"), F.col("digest").alias("digest"))
+    firsts = named.groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
 
-    placed = firsts.select(node.alias("node"), F.explode("bands").alias("band"))
+    placed = firsts.select("node", "first_id", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(placed.join(shared, "band").withColumn("root", F.col("node")))
 
-    wanted = stored(members.select(F.col("node.doc_id").alias("doc_id")).distinct())
+    wanted = stored(members.select(F.col("first_id").alias("doc_id")).distinct())
     texts = rows_with(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id", wanted)
-    sets = stored(texts.mapInArrow(_sets(width), "doc_id long, digest long, hashes binary").select(F.struct("doc_id", "digest").alias("node"), "hashes"))
+    sets = stored(texts.mapInArrow(_sets(width), "node long, hashes binary").dropDuplicates(["node"]))
 
-    links, hubs_per_bucket = None, 1
-    roots = members.select("node", "root").limit(0)
+    links = spark.createDataFrame([], "node long, hub long")
+    hubs_per_bucket = 1
     while not members.isEmpty():
         pairs, hubs = _stars(members, hubs_per_bucket)
-        found = _links(stored(pairs), sets, percent)
-        links = stored(found if links is None else links.unionByName(found))
-        roots = components(links, "node", "hub")
-        rest = members.drop("root").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
-        rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-        members = stored(rest.join(apart, "band").select("band", "node", "root"))
+        links = links.unionByName(stored(_links(stored(pairs), sets, percent)))
+        rest = _still_apart(members, hubs, components(links, "node", "hub"))
+        links = links.unionByName(stored(_links_within(rest.where("members <= " + str(group_rows)), sets, percent)))
+        members = stored(rest.where("members > " + str(group_rows)))
         hubs_per_bucket *= 2
+    roots = components(links, "node", "hub")
 
-    ids = firsts.select("digest", "n_shingles", "first_id").join(roots.select(F.col("node.doc_id").alias("first_id"), F.col("node.digest").alias("digest"), F.col("root.doc_id").alias("root_id")), ["first_id", "digest"], "left")
-    ids = ids.select("digest", "n_shingles", F.coalesce("root_id", "first_id").alias("component_id"))
-    judged = sketches.drop("bands").join(ids, ["digest", "n_shingles"], "left")
+    grouped = firsts.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    ids = grouped.join(lowest, "root").select(F.col("node").alias("digest"), "component_id")
+    judged = sketches.drop("bands").join(ids, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return judged.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key")
 
