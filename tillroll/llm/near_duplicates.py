@@ -10,8 +10,9 @@ bucket.
 * A bucket proposes a star: its first document against each other member, never all
   pairs. Links are confirmed on the full sets.
 * A failed comparison with one hub must hide no link. A bucket that holds several
-  components afterwards is settled in one task if it is small. A large one gets further
-  hubs, twice as many each time, until it is one component or small enough.
+  components afterwards is settled in one task if it is small. Larger ones, such as those
+  of short documents around one very common line, are cut again by longer bands; what is
+  still large then gets further hubs, twice as many each time, until it is small enough.
 
 With the default 30 bands of 5 bins, a pair at 75% similarity shares a bucket with a
 probability of 0.9997, one at 80% of 0.99999.
@@ -36,7 +37,12 @@ BANDS, BINS_PER_BAND = 30, 5
 #: Members of one hub that one task compares at most, about.
 STAR_SLICE = 500
 #: A bucket of at most this many members can be settled in one task.
-GROUP_ROWS = 200
+GROUP_ROWS = 2000
+#: ... if their sets have at most this many shingles in all (8 bytes each).
+GROUP_SHINGLES = 4_000_000
+#: Bands and bins in each by which larger buckets are cut again: a pair at 75% similarity
+#: meets with a probability of 0.999, one at 30% with 0.0007.
+FINER = 120, 10
 
 
 @functools.cache
@@ -139,13 +145,26 @@ def _stars(members: DataFrame, hubs_per_bucket: int) -> tuple[DataFrame, DataFra
     return pairs, hubs
 
 
+def _cut_finer(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The same nodes in buckets of longer bands."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = band_keys(np.frombuffer(row.pop("hashes"), np.uint64), *FINER).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"band": keys} | {k: np.full(len(keys), v) for k, v in row.items()})
+
+    nodes = members.select("node", "first_id", "size", "root").distinct()
+    return nodes.join(sets, "node").mapInArrow(run, "band long, node long, first_id long, size long, root long")
+
+
 def _still_apart(members: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataFrame:
     """The members that have not been hubs of buckets that hold several components, with
     these (``root``) and the number of ``members``. Of buckets with the same members, one."""
-    rest = members.drop("root", "members").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
+    rest = members.drop("root", "members", "shingles").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
     rest = stored(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    buckets = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("low != high")
-    buckets = buckets.groupBy("members", "who").agg(F.min("band").alias("band"))
+    buckets = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("node")).alias("who")).where("low != high")
+    buckets = buckets.groupBy("members", "shingles", "who").agg(F.min("band").alias("band"))
     return stored(rest.join(buckets.drop("who"), "band"))
 
 
@@ -180,9 +199,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     spark = docs.sparkSession
     sketches = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"), row_key().alias("row_key")).mapInArrow(_sketches(width, bands, per_band), "doc_id long, row_key long, n_shingles long, digest long, bands array<long>"))
     named = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = named.groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+    firsts = named.groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands"))
 
-    placed = firsts.select("node", "first_id", F.explode("bands").alias("band"))
+    placed = firsts.select("node", "first_id", "size", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(placed.join(shared, "band").withColumn("root", F.col("node")))
 
@@ -191,14 +210,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
     sets = stored(texts.mapInArrow(_sets(width), "node long, hashes binary").dropDuplicates(["node"]))
 
     links = spark.createDataFrame([], "node long, hub long")
-    hubs_per_bucket = 1
+    step = 0
     while not members.isEmpty():
-        pairs, hubs = _stars(members, hubs_per_bucket)
+        pairs, hubs = _stars(members, 2 ** max(0, step - 1))
         links = links.unionByName(stored(_links(stored(pairs), sets, percent)))
         rest = _still_apart(members, hubs, components(links, "node", "hub"))
-        links = links.unionByName(stored(_links_within(rest.where("members <= " + str(group_rows)), sets, percent)))
-        members = stored(rest.where("members > " + str(group_rows)))
-        hubs_per_bucket *= 2
+        small = F.expr(f"members <= {group_rows} AND shingles <= {GROUP_SHINGLES}")
+        links = links.unionByName(stored(_links_within(rest.where(small), sets, percent)))
+        rest = rest.where(~small)
+        members = stored(rest if step else _cut_finer(rest, sets))
+        step += 1
     roots = components(links, "node", "hub")
 
     grouped = firsts.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
