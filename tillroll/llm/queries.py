@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, mixing, near_duplicates, secrets, toxicity
+from tillroll.llm import decontamination, fingerprints, languages, licenses, mixing, near_duplicates, page_text, secrets, toxicity
 from tillroll.llm.frames import read_table
 
 #: What the label table says about a document, in the order in which the chain predicts it.
@@ -56,3 +56,35 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document, and whether it stays."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract(read_table(spark, folder, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and for every twentieth id the
+    number of other documents within three bits of its fingerprint."""
+    compared = fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
+    counts = compared.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
+    near = fingerprints.within_radius(compared.where("doc_id % 20 = 0"), counts)
+    close = near.join(counts, near.found == counts.fingerprint).groupBy("query").agg((F.sum("n") - 1).alias("n_close"))
+    rows = compared.join(close, (F.col("fingerprint") == F.col("query")) & (F.col("doc_id") % 20 == 0), "left")
+    as_text = [F.lpad(F.lower(F.hex(c)), 16, "0").alias(c) for c in ("fingerprint", "edited_fingerprint")]
+    return rows.select("doc_id", "n_chars", "edited_sha256", *as_text, "near_edited", "near_next", "n_close")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document. A quarter of the documents, by a checksum of the id, is
+    kept out of training, so that the accuracy can be measured on them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    network = languages.train(docs.where(~held_out))
+    judged = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), languages.predicted(F.col("text"), network).alias("found"))
+    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.scan(read_table(spark, folder, "documents"))
