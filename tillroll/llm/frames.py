@@ -23,10 +23,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """``df`` (already stored) marked for broadcast if it is short enough to be sent to
-    every executor, else as it is."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` (already stored) marked for broadcast if it has at most ``rows`` rows, so that it
+    can be sent to every executor, else as it is."""
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def row_key() -> Column:

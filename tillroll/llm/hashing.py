@@ -90,3 +90,8 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words, with A-Z in lower case. A
     text of fewer words gives one hash of all of them; one without words gives none."""
     return np.unique(runs_of(word_hashes((text or b"").lower()), width))
+
+
+def byte_values(text: bytes) -> np.ndarray:
+    """A random number for each byte."""
+    return _BYTE_VALUES[np.frombuffer(text, np.uint8)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, fingerprints, languages, licenses, mixing, near_duplicates, page_text, secrets, toxicity
+from tillroll.llm import decontamination, fingerprints, languages, licenses, mixing, near_duplicates, page_text, repeats, secrets, toxicity
 from tillroll.llm.frames import read_table
 
 #: What the label table says about a document, in the order in which the chain predicts it.
@@ -88,3 +88,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states."""
     return licenses.scan(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the passages that occur more than once."""
+    cut = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
