@@ -29,9 +29,9 @@ from tillroll.llm.frames import row_key, rows_without, small_side, stored
 from tillroll.llm.hashing import MULTIPLIERS, byte_values, mix
 
 LENGTH, GRAM = 200, 64
-#: Strings that one row stands for at most; fewer than ``LENGTH``, so that the identifiers of
-#: its first and last string cover all its bytes.
-RUN = 128
+#: Strings that one row stands for at most: all that hold one identifier at one place. They
+#: are fewer than ``LENGTH``, so the first and the last of them cover all their bytes.
+RUN = LENGTH - GRAM + 1
 #: Long texts are read in parts of this many strings.
 PART = 1 << 20
 #: Runs of one identifier that one task compares, and strings that it holds, about.
@@ -88,9 +88,12 @@ def _strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The identifiers of all strings of the chosen runs of each text, in shares."""
     for batch in batches:
         for text, chosen in zip(batch.column("text"), batch.column("chosen").to_pylist()):
-            text, rows = text.as_py(), []
-            for run in chosen:
-                own = identifiers(text[run["first"] : run["first"] + run["n"] + LENGTH - 1])[1]
+            text, rows, begin, part = text.as_py(), [], 0, np.zeros(0, np.uint64)
+            for run in sorted(chosen, key=lambda r: r["first"]):
+                if run["first"] + run["n"] > begin + len(part):
+                    begin = run["first"]
+                    part = identifiers(text[begin : begin + PART + RUN + LENGTH])[1]
+                own = part[run["first"] - begin : run["first"] - begin + run["n"]]
                 share = own % np.uint64(run["shares"])
                 for s in range(run["shares"]):
                     at = np.flatnonzero(share == s)
