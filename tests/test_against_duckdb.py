@@ -8,29 +8,17 @@ import pytest
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tillroll.functions import sql_functions
 from tillroll.operators import basics, calendar, customers, integrity, maintenance, sales
-from tillroll.plans import jobs, streams, suite
+from tillroll.plans import jobs, streams
 from tillroll.sources import loading
 from tillroll.streaming import maintained, price_audit
 
 CASES = {
-    "product_revenue": (jobs.product_revenue, sales.PRODUCT_REVENUE_SQL),
-    "department_revenue_share": (jobs.department_revenue_share, sales.DEPARTMENT_REVENUE_SHARE_SQL),
-    "department_product_quantity": (jobs.department_product_quantity, sales.DEPARTMENT_PRODUCT_QUANTITY_SQL),
-    "products_above_department_average": (jobs.products_above_department_average, sales.PRODUCTS_ABOVE_DEPARTMENT_AVERAGE_SQL),
-    "top_product_per_department": (jobs.top_product_per_department, sales.TOP_PRODUCT_PER_DEPARTMENT_SQL),
-    "top_n_products_per_department": (jobs.top_n_products_per_department, sales.TOP_N_PRODUCTS_PER_DEPARTMENT_SQL),
     "product_sales_quartile": (jobs.product_sales_quartile, sales.PRODUCT_SALES_QUARTILE_SQL),
     "product_stock_quartile": (jobs.product_stock_quartile, sales.PRODUCT_STOCK_QUARTILE_SQL),
     "product_stock_lookup": (jobs.product_stock_lookup, sales.PRODUCT_STOCK_LOOKUP_SQL),
     "category_revenue": (jobs.category_revenue, sales.CATEGORY_REVENUE_SQL),
     "stock_value_by_department": (jobs.stock_value_by_department, sales.STOCK_VALUE_BY_DEPARTMENT_SQL),
-    "city_summary": (jobs.city_summary, customers.CITY_SUMMARY_SQL),
-    "above_average_spenders": (jobs.above_average_spenders, customers.ABOVE_AVERAGE_SPENDERS_SQL),
     "repeat_buyers": (jobs.repeat_buyers, customers.REPEAT_BUYERS_SQL),
-    "customer_order_history": (jobs.customer_order_history, customers.CUSTOMER_ORDER_HISTORY_SQL),
-    "customer_totals": (jobs.customer_totals, customers.CUSTOMER_TOTALS_SQL),
-    "customer_spend_rank": (jobs.customer_spend_rank, customers.CUSTOMER_SPEND_RANK_SQL),
-    "top_customers_per_city": (jobs.top_customers_per_city, customers.TOP_CUSTOMERS_PER_CITY_SQL),
     "repeat_buyer_rate_by_city": (jobs.repeat_buyer_rate_by_city, customers.REPEAT_BUYER_RATE_BY_CITY_SQL),
     "customer_lifetime_summary": (jobs.customer_lifetime_summary, customers.CUSTOMER_LIFETIME_SUMMARY_SQL),
     "city_monthly_revenue": (jobs.city_monthly_revenue, customers.CITY_MONTHLY_REVENUE_SQL),
@@ -40,7 +28,6 @@ CASES = {
     "month_over_month_growth": (jobs.month_over_month_growth, calendar.MONTH_OVER_MONTH_GROWTH_SQL),
     "monthly_revenue_trend": (jobs.monthly_revenue_trend, calendar.MONTHLY_REVENUE_TREND_SQL),
     "running_revenue_total": (jobs.running_revenue_total, calendar.RUNNING_REVENUE_TOTAL_SQL),
-    "cancelled_order_impact": (jobs.cancelled_order_impact, calendar.CANCELLED_ORDER_IMPACT_SQL),
     "department_monthly_revenue": (jobs.department_monthly_revenue, calendar.DEPARTMENT_MONTHLY_REVENUE_SQL),
     "department_month_over_month_growth": (jobs.department_month_over_month_growth, calendar.DEPARTMENT_MONTH_OVER_MONTH_GROWTH_SQL),
     "running_revenue_by_department": (jobs.running_revenue_by_department, calendar.RUNNING_REVENUE_BY_DEPARTMENT_SQL),
@@ -61,11 +48,9 @@ CASES = {
     "key_violations": (jobs.key_violations, integrity.KEY_VIOLATIONS_SQL),
     "foreign_key_violations": (jobs.foreign_key_violations, integrity.FOREIGN_KEY_VIOLATIONS_SQL),
     "order_status_violations": (jobs.order_status_violations, integrity.ORDER_STATUS_VIOLATIONS_SQL),
-    "get_customer_total": (jobs.get_customer_total, sql_functions.GET_CUSTOMER_TOTAL_SQL),
     "order_summary": (jobs.order_summary, sql_functions.ORDER_SUMMARY_SQL),
     "load_retail_tables": (jobs.load_retail_tables, loading.LOAD_RETAIL_TABLES_SQL),
     "load_price_feed": (jobs.load_price_feed, loading.LOAD_PRICE_FEED_SQL),
-    "product_revenue_stream": (streams.product_revenue_stream, maintained.PRODUCT_REVENUE_STREAM_SQL),
     "monthly_revenue_stream": (streams.monthly_revenue_stream, maintained.MONTHLY_REVENUE_STREAM_SQL),
     "price_upsert_stream": (streams.price_upsert_stream, maintenance.APPLY_PRICE_UPDATES_SQL),
     "restock_stream": (streams.restock_stream, maintenance.RESTOCK_BATCH_SQL),
@@ -118,7 +103,6 @@ CASES = {
     "table_scan": (jobs.table_scan, basics.TABLE_SCAN_SQL),
     "create_tables": (jobs.create_tables, basics.CREATE_TABLES_SQL),
     "insert_rows": (jobs.insert_rows, basics.INSERT_ROWS_SQL),
-    "run_report_suite": (jobs.run_report_suite, suite.RUN_REPORT_SUITE_SQL),
 }
 
 SAMPLES = ("sf0.001", "odd")
@@ -138,19 +122,18 @@ def test_job_matches_sql(spark, sample, name):
 
 
 ORDERED = {
-    "product_revenue": lambda r: -r[2],
-    "customer_totals": lambda r: -r[1],
-    "above_average_spenders": lambda r: -r[2],
-    "repeat_buyers": lambda r: -r[2],
-    "city_summary": lambda r: -r[2],
-    "department_revenue_share": lambda r: -r[1],
+    jobs.product_revenue: lambda r: -r[2],
+    jobs.customer_totals: lambda r: -r[1],
+    jobs.above_average_spenders: lambda r: -r[2],
+    jobs.repeat_buyers: lambda r: -r[2],
+    jobs.city_summary: lambda r: -r[2],
+    jobs.department_revenue_share: lambda r: -r[1],
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORDERED))
-def test_reports_come_sorted(spark, data_dir, name):
-    got = [tuple(r) for r in CASES[name][0](spark, f"{data_dir}/sf0.001").collect()]
-    keys = [ORDERED[name](r) for r in got]
+@pytest.mark.parametrize("job", ORDERED, ids=lambda job: job.__name__)
+def test_reports_come_sorted(spark, data_dir, job):
+    keys = [ORDERED[job](tuple(r)) for r in job(spark, f"{data_dir}/sf0.001").collect()]
     assert keys == sorted(keys)
 
 

@@ -88,9 +88,9 @@ def test_top_n_products_per_department(edge):
 
 
 def test_product_stock_lookup(edge):
-    assert rows(sales.product_stock_lookup(edge, 4)) == [("Rice", 0)]
-    assert rows(sales.product_stock_lookup(edge, 99)) == []
-    assert rows(sales.product_stock_lookup(edge, None)) == []
+    assert rows(sales.product_stock_lookup(edge.products, 4)) == [("Rice", 0)]
+    assert rows(sales.product_stock_lookup(edge.products, 99)) == []
+    assert rows(sales.product_stock_lookup(edge.products, None)) == []
 
 
 def test_customer_order_history(edge):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def test_order_batches_append_once_and_round_trip(spark, edge, scratch):
 
 def test_status_spellings_survive_partitioned_storage(spark, scratch):
     # Made-up orders with the odd status spellings a till can write.
-    statuses = ["completed", "completed ", " cancelled", "PENDING", "Completed", None]
+    statuses = ["completed", "completed ", " cancelled", "PENDING", "Completed", "", None]
     rows = [(i, 1, None, s) for i, s in enumerate(statuses)]
     orders = spark.createDataFrame(rows, ORDERS)
     folder = store.write_snapshot(orders, f"{scratch}/orders", partition_by=["status"])
@@ -90,3 +92,24 @@ def test_report_suite_stores_each_report_with_its_rows(spark, edge, scratch):
     again = {r[0]: r[1] for r in run_report_suite(spark, edge, scratch).collect()}
     assert again == counts
     assert spark.read.parquet(store.current_snapshot(spark, f"{scratch}/product_revenue")).count() == counts["product_revenue"]
+
+
+def test_csv_with_swapped_columns_is_refused(spark, scratch):
+    # Made-up file with a valid header in another order.
+    os.makedirs(f"{scratch}/swapped")
+    with open(f"{scratch}/swapped/part.csv", "w", encoding="utf-8", newline="") as out:
+        out.write("product_id,order_id,quantity,unit_price\r\n1,2,3,4.00\r\n")
+    with pytest.raises(Exception, match="header"):
+        loading.read_csv_table(spark, f"{scratch}/swapped", "order_items").collect()
+
+
+def test_reports_run_without_the_feeds(spark, edge, scratch):
+    from tests.conftest import write_tables
+    from tillroll.plans import jobs
+
+    five = {k: v for k, v in edge.as_dict().items() if k not in ("restock_requests", "price_updates")}
+    root = write_tables(five, f"{scratch}/five")
+    assert jobs.product_revenue(spark, root).count() == 7
+    restocked = {r["product_id"]: r["stock_qty"] for r in jobs.restock_product(spark, root, product_id=3, qty=100).collect()}
+    assert restocked[3] == 105 and restocked[1] == 50
+    assert jobs.cancel_stale_orders(spark, root, as_of="2024-04-30").filter("status = 'pending'").count() == jobs.stale_order_count(spark, root, as_of="2024-01-01").first()[0] + 1

@@ -112,15 +112,18 @@ def test_money_sums_match_with_ansi_off(spark, edge):
     assert on == off and months_on == months_off
 
 
-def test_cents_overflow_fails_instead_of_wrapping(spark):
-    from pyspark.errors import ArithmeticException
-
-    from tillroll.operators.rollups import product_line_totals
-
-    # A made-up line far beyond any real order: 2 billion units at the highest price.
-    lines = spark.createDataFrame([(1, 1, 2_000_000_000, Decimal("9999999999.99"))], "order_id long, product_id long, quantity int, unit_price decimal(12,2)")
-    with pytest.raises(ArithmeticException):
-        product_line_totals(lines).collect()
+def test_totals_beyond_the_range_of_a_long(spark, edge):
+    from dataclasses import replace
+
+    from tillroll.operators import basics, sales
+
+    # Made-up lines far beyond any real order: 2 billion units at the highest price.
+    price = Decimal("9999999999.99")
+    lines = spark.createDataFrame([(101, 1, 2_000_000_000, price)] * 50, "order_id long, product_id long, quantity int, unit_price decimal(12,2)")
+    large = replace(edge, order_items=lines)
+    expected = 50 * 2_000_000_000 * price
+    assert sales.product_revenue(large).first()["total_revenue"] == expected
+    assert basics.sales_totals(large).first()["revenue"] == expected
 
 
 @pytest.mark.parametrize("parts", [3, 8, 20])

@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet for each table")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing (default 20)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job, such as product_id=3 or as_of=2024-12-31")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
 
@@ -49,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     from tillroll import session
 
     spark = session.builder(f"tillroll-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.root)
+    given = dict(pair.split("=", 1) for pair in args.set)
+    result = known[args.job](spark, args.root, **{k: int(v) if v.lstrip("-").isdigit() else v for k, v in given.items()})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -30,23 +30,10 @@ def line_amount(quantity: Column | str = "quantity", unit_price: Column | str =
     return col(quantity).cast(T.DecimalType(10, 0)) * col(unit_price)
 
 
-def _ansi() -> bool:
-    from pyspark.sql import SparkSession
-
-    # Worker threads (the report suite runs reports side by side) may have no active
-    # session of their own; the default session is the one they build plans for.
-    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    return str(spark.conf.get("spark.sql.ansi.enabled")).lower() == "true"
-
-
 def line_cents(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
-    """The line amount in cents, exact. With ANSI mode on it is a long, which sums
-    several times faster than a wide decimal and raises instead of overflowing; with
-    ANSI off it stays a decimal so nothing can wrap around."""
-    price_cents = col(unit_price) * F.lit(100)
-    if _ansi():
-        return col(quantity).cast(T.LongType()) * price_cents.cast(T.LongType())
-    return col(quantity).cast(T.DecimalType(10, 0)) * price_cents.cast(T.DecimalType(12, 0))
+    """The line amount in cents, an exact decimal with room for sums far beyond the range of
+    a long."""
+    return col(quantity).cast(T.DecimalType(10, 0)) * (col(unit_price) * F.lit(100)).cast(T.DecimalType(12, 0))
 
 
 def money_from_cents(cents: Column | str) -> Column:

@@ -33,9 +33,9 @@ def restock_product(products: DataFrame, product_id: int, qty: int | None) -> Da
     stock stays null; an overflowing stock fails the job. The caller stores the result
     and logs the restock once it is stored."""
     if qty is None or qty < 1:
-        raise RestockRefused(f"restock quantity must be at least 1, got {qty}")
+        raise RestockRefused(f"cannot book a delivery of {qty} units for product {product_id}: it has to add stock")
     if product_id is None or products.filter(F.col("product_id") == F.lit(product_id).cast("long")).isEmpty():
-        raise RestockRefused(f"product id {product_id} not found")
+        raise RestockRefused(f"no catalogue row has the id {product_id}; nothing was booked")
     hit = F.col("product_id") == F.lit(product_id).cast("long")
     raised = checked_stock(F.col("stock_qty").cast("long") + F.lit(qty).cast("long"))
     out = products.withColumn("stock_qty", F.when(hit, raised).otherwise(F.col("stock_qty")))
@@ -207,12 +207,12 @@ FROM products p LEFT JOIN a ON a.product_id = p.product_id
 
 STALE_ORDER_COUNT_SQL = """
 SELECT COUNT(*)::BIGINT AS cancelled_count FROM retail_orders
-WHERE status = 'pending' AND order_date < (SELECT MAX(order_date) FROM retail_orders) + 1 - 7
+WHERE status = 'pending' AND order_date < current_date - 7
 """
 
 CANCEL_STALE_ORDERS_SQL = """
 SELECT order_id, customer_id, order_date,
-       CASE WHEN status = 'pending' AND order_date < (SELECT MAX(order_date) FROM retail_orders) + 1 - 7
+       CASE WHEN status = 'pending' AND order_date < current_date - 7
             THEN 'cancelled' ELSE status END AS status
 FROM retail_orders
 """
@@ -245,7 +245,7 @@ WHERE p.unit_price IS DISTINCT FROM l.new_price
 
 RESTOCK_PRODUCT_SQL = """
 SELECT product_id, product_name, category, dept_id, unit_price,
-       CASE WHEN product_id = (SELECT product_id FROM order_items GROUP BY product_id ORDER BY COUNT(*) DESC, product_id LIMIT 1)
+       CASE WHEN product_id = (SELECT MIN(product_id) FROM products)
             THEN stock_qty + 100 ELSE stock_qty END AS stock_qty
 FROM products
 """

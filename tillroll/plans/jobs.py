@@ -101,12 +101,14 @@ def top_n_products_per_department(spark: SparkSession, root: str) -> DataFrame:
     return sales.top_n_products_per_department(tables(spark, root))
 
 
-def product_stock_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Stock of the most-sold product (by lines), the one a stock screen is opened for
-    most often."""
-    t = tables(spark, root)
-    row = t.order_items.groupBy("product_id").count().orderBy(F.col("count").desc(), F.col("product_id").asc()).first()
-    return sales.product_stock_lookup(t, None if row is None else row["product_id"])
+def _first_product(products: DataFrame) -> int | None:
+    return products.agg(F.min("product_id")).first()[0]
+
+
+def product_stock_lookup(spark: SparkSession, root: str, product_id: int | None = None) -> DataFrame:
+    """Stock of one product, by default the one with the smallest id."""
+    products = read_table(spark, root, "products")
+    return sales.product_stock_lookup(products, _first_product(products) if product_id is None else product_id)
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
@@ -258,9 +260,9 @@ def restock_rejects(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.restock_rejects(t.products, t.restock_requests)
 
 
-def stale_order_count(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
-    return maintenance.stale_order_count(t.orders, _day_after_last_order(t), 7)
+def stale_order_count(spark: SparkSession, root: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+    """How many orders ``cancel_stale_orders`` changes with the same arguments."""
+    return maintenance.stale_order_count(read_table(spark, root, "retail_orders"), as_of, days)
 
 
 def price_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -271,41 +273,39 @@ def price_as_of(spark: SparkSession, root: str) -> DataFrame:
 # Maintenance jobs that store a new snapshot ---------------------------------
 
 
-def restock_product(spark: SparkSession, root: str) -> DataFrame:
-    """Restock the most-sold product by 100 units and store the new catalogue."""
-    t = tables(spark, root)
-    row = t.order_items.groupBy("product_id").count().orderBy(F.col("count").desc(), F.col("product_id").asc()).first()
-    new = maintenance.restock_product(t.products, row["product_id"], 100)
+def restock_product(spark: SparkSession, root: str, product_id: int | None = None, qty: int = 100) -> DataFrame:
+    """Add ``qty`` units to the stock of one product, by default the one with the smallest id,
+    and store the new catalogue."""
+    products = read_table(spark, root, "products")
+    product_id = _first_product(products) if product_id is None else product_id
+    new = maintenance.restock_product(products, product_id, qty)
     folder = store.write_snapshot(new, store.job_dir(spark, "restock_product") + "/products")
-    log.info("product %s restocked by %s units", row["product_id"], 100)
+    log.info("catalogue %s stored: product_id=%s, units added=%s", folder, product_id, qty)
     return read_table_at(spark, folder, "products")
 
 
 def restock_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all restock requests, store the new catalogue and the refused requests,
-    and log how many requests were applied."""
+    """Apply all restock requests and store the new catalogue and the refused requests. How
+    many requests were applied is logged once the catalogue is stored."""
     t = tables(spark, root)
     out = store.job_dir(spark, "restock_batch")
-    applied = Observation("restock_applied")
-    valid = maintenance.valid_restock_totals(t.products, t.restock_requests).observe(applied, F.coalesce(F.sum("n_requests"), F.lit(0)).alias("n"))
-    new = maintenance.restock_batch(t.products, t.restock_requests)
+    folder = store.write_snapshot(maintenance.restock_batch(t.products, t.restock_requests), out + "/products")
     store.write_snapshot(maintenance.restock_rejects(t.products, t.restock_requests), out + "/restock_rejects")
-    store.write_snapshot(valid, out + "/applied_requests")
-    log.info("restock batch applied %s requests", applied.get["n"])
-    folder = store.write_snapshot(new, out + "/products")
+    applied = maintenance.valid_restock_totals(t.products, t.restock_requests).agg(F.coalesce(F.sum("n_requests"), F.lit(0))).first()[0]
+    log.info("catalogue %s stored: requests applied=%s", folder, applied)
     return read_table_at(spark, folder, "products")
 
 
-def cancel_stale_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly cancellation for the day after the latest order; stores the new orders
-    snapshot partitioned by status and logs the number cancelled."""
-    t = tables(spark, root)
-    as_of = t.orders.select(F.date_add(F.max("order_date"), 1)).first()[0]
+def cancel_stale_orders(spark: SparkSession, root: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+    """Cancel orders that were pending for more than ``days`` days on ``as_of`` (a date such as
+    2024-12-31; today by default), store the new orders and log how many changed."""
+    orders = read_table(spark, root, "retail_orders")
+    as_of = maintenance.resolve_as_of(as_of)
     obs = Observation("cancelled")
-    flagged = t.orders.withColumn("_stale", maintenance.stale_condition(as_of, 7))
-    marked = maintenance.cancel_stale_orders(flagged, as_of, 7).observe(obs, F.count_if("_stale").alias("n")).drop("_stale")
+    flagged = orders.withColumn("_stale", maintenance.stale_condition(as_of, days))
+    marked = maintenance.cancel_stale_orders(flagged, as_of, days).observe(obs, F.count_if("_stale").alias("n")).drop("_stale")
     folder = store.write_snapshot(marked, store.job_dir(spark, "cancel_stale_orders") + "/retail_orders", partition_by=["status"])
-    log.info("%s pending orders cancelled (older than 7 days before %s)", obs.get["n"], as_of)
+    log.info("orders %s stored: as_of=%s, days=%s, cancelled=%s", folder, as_of, days, obs.get["n"])
     return loading.read_orders_snapshot(spark, folder)
 
 

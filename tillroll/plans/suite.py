@@ -61,33 +61,3 @@ def run_report_suite(spark: SparkSession, t: RetailTables, target: str, parallel
 
 def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS report_name, COUNT(*)::BIGINT AS row_count FROM ({sql.strip()}) AS r"
-
-
-def _suite_sql() -> str:
-    from tillroll.operators import calendar as c
-    from tillroll.operators import customers as u
-    from tillroll.operators import sales as s
-
-    sql = {
-        "product_revenue": s.PRODUCT_REVENUE_SQL,
-        "city_summary": u.CITY_SUMMARY_SQL,
-        "department_revenue_share": s.DEPARTMENT_REVENUE_SHARE_SQL,
-        "above_average_spenders": u.ABOVE_AVERAGE_SPENDERS_SQL,
-        "cancelled_order_impact": c.CANCELLED_ORDER_IMPACT_SQL,
-        "top_product_per_department": s.TOP_PRODUCT_PER_DEPARTMENT_SQL,
-        "products_above_department_average": s.PRODUCTS_ABOVE_DEPARTMENT_AVERAGE_SQL,
-        "month_over_month_growth": c.MONTH_OVER_MONTH_GROWTH_SQL,
-        "repeat_buyers": u.REPEAT_BUYERS_SQL,
-        "top_n_products_per_department": s.TOP_N_PRODUCTS_PER_DEPARTMENT_SQL,
-        "customer_order_history": u.CUSTOMER_ORDER_HISTORY_SQL,
-        "monthly_revenue_trend": c.MONTHLY_REVENUE_TREND_SQL,
-        "running_revenue_total": c.RUNNING_REVENUE_TOTAL_SQL,
-        "customer_spend_rank": u.CUSTOMER_SPEND_RANK_SQL,
-        "product_sales_quartile": s.PRODUCT_SALES_QUARTILE_SQL,
-        "customer_totals": u.CUSTOMER_TOTALS_SQL,
-    }
-    return "\nUNION ALL\n".join(_count_sql(name, sql[name]) for name in REPORTS)
-
-
-# Row counts of every report, from the reports' own DuckDB SQL.
-RUN_REPORT_SUITE_SQL = _suite_sql()

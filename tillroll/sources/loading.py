@@ -125,7 +125,8 @@ def load_price_feed(feed: DataFrame, products: DataFrame, target: str, batch_id:
 def read_csv_table(spark: SparkSession, path: str, name: str, line_sep: str | None = "\r\n") -> DataFrame:
     """Read one table from UTF-8 CSV files with a header, with the declared schema
     (never inferred). Quoted fields may hold commas, doubled quotes and line breaks;
-    blanks around values are kept; a malformed line fails the read. ``line_sep`` is
+    blanks around values are kept; a malformed line, or a header
+    that does not name the columns in order, fails the read. ``line_sep`` is
     the files' record separator (CRLF by default); naming it keeps a line break
     inside a quoted field exactly as written."""
     reader = spark.read.schema(SCHEMAS[name])
@@ -142,6 +143,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, line_sep: str | No
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .csv(path)
     )
 

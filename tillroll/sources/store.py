@@ -22,6 +22,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -76,11 +77,15 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, run_id: str | None = None) -> str:
-    """Store ``df`` as the newest snapshot of the table at ``table_dir``; returns its folder."""
+    """Store ``df`` as the newest snapshot of the table at ``table_dir``; returns its folder.
+
+    Folders are named after copies (``by_<column>``) of the partition columns, since a folder
+    name cannot tell an empty string from null; the columns themselves stay in the files."""
     folder = f"{table_dir.rstrip('/')}/run={run_id or new_run_id()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    copies = {f"by_{c}": F.col(c) for c in partition_by or []}
+    writer = df.withColumns(copies).write.mode("errorifexists") if copies else df.write.mode("errorifexists")
+    if copies:
+        writer = writer.partitionBy(*copies)
     writer.parquet(folder)
     return folder
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.schema import SCHEMAS
+from tillroll.sources.store import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -69,19 +70,23 @@ class RetailTables:
 
 
 def load_tables(spark: SparkSession, root: str, check: bool = True) -> RetailTables:
-    """Read all seven tables under ``root``."""
+    """Read the tables under ``root``; the feeds (restock_requests, price_updates) may be
+    missing, as most reports do without them."""
 
     def read(name: str) -> DataFrame:
         return read_table(spark, root, name, check)
 
+    def read_feed(name: str) -> DataFrame | None:
+        return read(name) if path_exists(spark, table_path(root, name)) else None
+
     return RetailTables(
         departments=read("departments"),
         products=read("products"),
         customers=read("customers"),
         orders=read("retail_orders"),
         order_items=read("order_items"),
-        restock_requests=read("restock_requests"),
-        price_updates=read("price_updates"),
+        restock_requests=read_feed("restock_requests"),
+        price_updates=read_feed("price_updates"),
     )
 
 
