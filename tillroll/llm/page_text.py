@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 import html
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
