@@ -82,16 +82,16 @@ def test_status_spellings_survive_partitioned_storage(spark, scratch):
 
 
 def test_report_suite_stores_each_report_with_its_rows(spark, edge, scratch):
-    from tillroll.plans.suite import REPORTS, run_report_suite
+    from tillroll.plans.suite import REPORTS, latest_report, run_report_suite
 
     counts = {r[0]: r[1] for r in run_report_suite(spark, edge, scratch).collect()}
     assert set(counts) == set(REPORTS)
     for name, report in REPORTS.items():
         assert counts[name] == report(edge).count()
-        assert spark.read.parquet(store.current_snapshot(spark, f"{scratch}/{name}")).count() == counts[name]
+        assert_same_rows(rows_of_spark(latest_report(spark, scratch, name)), rows_of_spark(report(edge)))
     again = {r[0]: r[1] for r in run_report_suite(spark, edge, scratch).collect()}
     assert again == counts
-    assert spark.read.parquet(store.current_snapshot(spark, f"{scratch}/product_revenue")).count() == counts["product_revenue"]
+    assert latest_report(spark, scratch, "product_revenue").count() == counts["product_revenue"]
 
 
 def test_csv_with_swapped_columns_is_refused(spark, scratch):
@@ -113,3 +113,19 @@ def test_reports_run_without_the_feeds(spark, edge, scratch):
     restocked = {r["product_id"]: r["stock_qty"] for r in jobs.restock_product(spark, root, product_id=3, qty=100).collect()}
     assert restocked[3] == 105 and restocked[1] == 50
     assert jobs.cancel_stale_orders(spark, root, as_of="2024-04-30").filter("status = 'pending'").count() == jobs.stale_order_count(spark, root, as_of="2024-01-01").first()[0] + 1
+
+
+def test_appended_orders_keep_empty_statuses(spark, scratch):
+    # Made-up orders, one with an empty status and one without any.
+    orders = spark.createDataFrame([(1, 1, None, ""), (2, 1, None, None), (3, 1, None, "pending")], ORDERS)
+    lines = spark.createDataFrame([], ORDER_ITEMS)
+    assert loading.append_order_batch(orders, lines, scratch, "one")
+    assert_same_rows(rows_of_spark(loading.read_appended(spark, scratch)["retail_orders"]), rows_of_spark(orders))
+
+
+def test_inserted_rows_are_added_once(spark, edge, scratch):
+    first = loading.insert_rows(edge.departments, scratch, "departments", "first")
+    assert first.count() == edge.departments.count()
+    assert loading.insert_rows(edge.departments, scratch, "departments", "first").count() == first.count()
+    more = spark.createDataFrame([(77, "Toys")], edge.departments.schema)
+    assert_same_rows(rows_of_spark(loading.insert_rows(more, scratch, "departments")), rows_of_spark(edge.departments.unionByName(more)))

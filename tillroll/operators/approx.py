@@ -18,6 +18,9 @@ from tillroll.sources.tables import RetailTables
 
 # Relative standard deviation of the distinct-count sketches (1%, well inside 5%).
 DISTINCT_RSD = 0.01
+# Size of the sketches per product: 2^14 slots at most (an error below 1%), but only as many as
+# a product with few buyers needs.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / 10000 (0.01% of the orders).
 QUANTILE_ACCURACY = 10_000
 
@@ -39,7 +42,7 @@ def approx_product_buyers(t: RetailTables) -> DataFrame:
         t.order_items.select("order_id", "product_id")
         .join(done, "order_id", "inner")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).cast("double").alias("buyers"))
     )
 
 

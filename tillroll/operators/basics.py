@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_amount, line_cents, money_from_cents, month_label, month_start, total
 from tillroll.operators.ranking import asc, desc, global_ranks, grouped_row_numbers, materialize, ntile, percent_rank, top_n_per_group
-from tillroll.operators.rollups import completed_orders, order_line_totals, product_departments, product_line_totals
+from tillroll.operators.rollups import completed_orders, order_line_totals, product_departments, product_totals
 from tillroll.schema import PENDING
 from tillroll.sources.tables import RetailTables
 
@@ -228,7 +228,7 @@ WHERE p.unit_price * (SELECT COUNT(unit_price) FROM products q WHERE q.category
 
 def revenue_by_department_category(t: RetailTables) -> DataFrame:
     """Revenue per (department, category), all statuses (grouping on two columns)."""
-    sold = product_line_totals(t.order_items).select("product_id", "revenue")
+    sold = product_totals(t).select("product_id", "revenue")
     return (
         sold.join(product_departments(t.products, t.departments), "product_id", "inner")
         .groupBy("dept_name", "category")
@@ -346,7 +346,7 @@ GROUP BY c.city
 def category_revenue_share(t: RetailTables) -> DataFrame:
     """Revenue per category and its percent of all revenue (a grand total on each
     group; the window runs over one row per category)."""
-    sold = product_line_totals(t.order_items).select("product_id", "revenue")
+    sold = product_totals(t).select("product_id", "revenue")
     per_cat = sold.join(t.products.select("product_id", "category"), "product_id", "inner").groupBy("category").agg(total(F.sum("revenue")).alias("revenue"))
     return per_cat.select("category", "revenue", exact_round_ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()), 1, factor=100).alias("pct_of_total"))
 
@@ -400,7 +400,7 @@ SELECT month, n_orders, (SUM(n_orders) OVER (ORDER BY month))::BIGINT AS running
 
 
 def _product_units(t: RetailTables) -> DataFrame:
-    return product_line_totals(t.order_items).select("product_id", F.col("units").cast("long").alias("units")).join(t.products.select("product_id"), "product_id", "left_semi")
+    return product_totals(t).select("product_id", F.col("units").cast("long").alias("units")).join(t.products.select("product_id"), "product_id", "left_semi")
 
 
 def product_units_rank(t: RetailTables) -> DataFrame:
@@ -443,9 +443,9 @@ SELECT product_id, units, (PERCENT_RANK() OVER (ORDER BY units DESC NULLS LAST))
 def customer_spend_deciles(t: RetailTables) -> DataFrame:
     """Customers in ten near-equal spend bands, 1 the highest (NTILE over the whole
     table without a single-task window)."""
-    from tillroll.operators.rollups import customers_with_spend
+    from tillroll.operators.rollups import customer_spend
 
-    spend = customers_with_spend(t.customers, t.orders, t.order_items).select("customer_id", "total_spend")
+    spend = customer_spend(t).select("customer_id", "total_spend")
     ranked = global_ranks(spend, [desc("total_spend")], [asc("customer_id")])
     return ranked.select("customer_id", "total_spend", ntile("row_number", "n_rows", 10).alias("decile"))
 

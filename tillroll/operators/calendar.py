@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_cents, money_from_cents, month_label, month_start, total
 from tillroll.operators.rollups import (
     completed_department_lines,
-    completed_monthly_revenue,
     completed_orders,
-    line_counts_by_product,
+    monthly_revenue,
     order_line_totals,
     order_totals,
+    product_totals,
 )
 from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import CANCELLED
@@ -54,7 +54,7 @@ def growth_pct(revenue: str, previous: str):
 def month_over_month_growth(t: RetailTables) -> DataFrame:
     """Completed revenue per month with the previous listed month's revenue and the
     growth in percent; gaps are not filled. In date order, labelled 'Jan 2024'."""
-    monthly = completed_monthly_revenue(t.orders, t.order_items)
+    monthly = monthly_revenue(t)
     with_prev = monthly.withColumn("prev_month_rev", F.lag("revenue").over(Window.orderBy("month")))
     return with_prev.orderBy("month").select(
         month_label("month").alias("month"),
@@ -75,7 +75,7 @@ FROM l ORDER BY l.month
 def monthly_revenue_trend(t: RetailTables) -> DataFrame:
     """Completed revenue per month in date order with the exact mean over all listed
     months, rounded to 2 places, on every row."""
-    monthly = completed_monthly_revenue(t.orders, t.order_items)
+    monthly = monthly_revenue(t)
     everything = Window.partitionBy()
     return monthly.select(
         "month",
@@ -94,7 +94,7 @@ FROM m, g ORDER BY month
 
 def running_revenue_total(t: RetailTables) -> DataFrame:
     """Cumulative completed revenue by month and its percent of the grand total."""
-    monthly = completed_monthly_revenue(t.orders, t.order_items)
+    monthly = monthly_revenue(t)
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     with_run = monthly.withColumn("running_revenue", total(F.sum("revenue").over(upto))).withColumn("_grand", F.sum("revenue").over(everything))
@@ -121,7 +121,7 @@ def cancelled_order_impact(t: RetailTables) -> DataFrame:
     dims = t.products.select("product_id", "dept_id").join(t.departments, "dept_id", "inner")
     per_order_product = cancelled.join(lines, "order_id", "inner").groupBy("order_id", "month", "product_id").agg(F.sum("cents").alias("cents"))
     per_order_dept = (
-        join_splitting_hot_keys(per_order_product, dims, "product_id", line_counts_by_product(t.order_items))
+        join_splitting_hot_keys(per_order_product, dims, "product_id", product_totals(t).select("product_id", F.col("n_lines").alias("n")))
         .groupBy("dept_name", "month", "order_id")
         .agg(F.sum("cents").alias("cents"))
     )

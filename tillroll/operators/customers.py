@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import above_mean, exact_round_mean, exact_round_ratio, exact_round_sql, line_cents, money_from_cents, month_start, total
 from tillroll.operators.ranking import asc, desc, global_ranks, materialize, percent_rank, top_n_per_group
-from tillroll.operators.rollups import completed_orders, customers_with_spend, order_line_totals
+from tillroll.operators.rollups import completed_orders, customer_spend, order_line_totals
 from tillroll.sources.tables import RetailTables
 
 # Completed spend per customers row, zeros included, shared by the oracle queries below.
@@ -25,7 +25,7 @@ def city_summary(t: RetailTables, min_customers: int = 2) -> DataFrame:
     (a per-line mean despite its name, rounded to 2 places from the exact mean; null
     without amounts). Keeps cities with at least ``min_customers`` customers; most
     completed orders first."""
-    per_customer = customers_with_spend(t.customers, t.orders, t.order_items)
+    per_customer = customer_spend(t)
     per_city = per_customer.groupBy("city").agg(
         F.count("customer_id").alias("num_customers"),
         F.sum("completed_orders").cast("long").alias("completed_orders"),
@@ -48,7 +48,7 @@ def above_average_spenders(t: RetailTables) -> DataFrame:
     """Customers whose completed spend is strictly above the exact mean spend of all
     customers, zero spenders included in the mean. Highest first. Spend per customer
     is computed once and checkpointed, then read for the total and for the filter."""
-    spend = materialize(customers_with_spend(t.customers, t.orders, t.order_items).select("full_name", "city", "total_spend"))
+    spend = materialize(customer_spend(t).select("full_name", "city", "total_spend"))
     n, grand = spend.agg(F.count(F.lit(1)), total(F.sum("total_spend"))).first()
     return spend.filter(above_mean("total_spend", F.lit(grand).cast("decimal(38,2)"), F.lit(n))).orderBy(F.col("total_spend").desc())
 
@@ -59,8 +59,8 @@ def repeat_buyers(t: RetailTables, min_orders: int = 2) -> DataFrame:
     return (
         counts.filter(F.col("completed_orders") >= min_orders)
         .join(t.customers, "customer_id", "inner")
+        .orderBy(F.col("completed_orders").desc(), "customer_id")
         .select("full_name", "city", "completed_orders")
-        .orderBy(F.col("completed_orders").desc())
     )
 
 
@@ -75,13 +75,13 @@ ORDER BY completed_orders DESC
 
 def customer_order_history(t: RetailTables) -> DataFrame:
     """Every customer with completed order count and spend, zeros included."""
-    return customers_with_spend(t.customers, t.orders, t.order_items).select("customer_id", "full_name", "city", "completed_orders", "total_spend")
+    return customer_spend(t).select("customer_id", "full_name", "city", "completed_orders", "total_spend")
 
 
 def customer_totals(t: RetailTables) -> DataFrame:
     """Lifetime completed spend of every customer, highest first; the same figure as
     the SQL function get_customer_total."""
-    return customers_with_spend(t.customers, t.orders, t.order_items).select("full_name", F.col("total_spend").alias("total_spent")).orderBy(
+    return customer_spend(t).select("full_name", F.col("total_spend").alias("total_spent")).orderBy(
         F.col("total_spent").desc()
     )
 
@@ -89,7 +89,7 @@ def customer_totals(t: RetailTables) -> DataFrame:
 def customer_spend_rank(t: RetailTables) -> DataFrame:
     """Every customer ranked by completed spend, highest first: rank, dense rank and
     percent rank, equal spends sharing ranks. Ranked without a single-task window."""
-    spend = customers_with_spend(t.customers, t.orders, t.order_items).select("customer_id", "full_name", "total_spend")
+    spend = customer_spend(t).select("customer_id", "full_name", "total_spend")
     ranked = global_ranks(spend, [desc("total_spend")], [asc("customer_id")])
     return ranked.select(
         "customer_id",
@@ -103,14 +103,14 @@ def customer_spend_rank(t: RetailTables) -> DataFrame:
 
 def top_customers_per_city(t: RetailTables, n: int = 3) -> DataFrame:
     """The n biggest completed spenders in each city, ties by smaller customer_id."""
-    spend = customers_with_spend(t.customers, t.orders, t.order_items)
+    spend = customer_spend(t)
     ranked = top_n_per_group(spend, ["city"], [desc("total_spend"), asc("customer_id")], n)
     return ranked.select("city", "rank", "customer_id", "full_name", "total_spend")
 
 
 def repeat_buyer_rate_by_city(t: RetailTables) -> DataFrame:
     """Share of each city's customers with at least two completed orders."""
-    spend = customers_with_spend(t.customers, t.orders, t.order_items)
+    spend = customer_spend(t)
     per_city = spend.groupBy("city").agg(
         F.count(F.lit(1)).alias("num_customers"),
         F.count_if(F.col("completed_orders") >= 2).alias("repeat_buyers"),

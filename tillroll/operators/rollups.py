@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_cents, money_from_cents, month_start, total
 from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import COMPLETED
-
+from tillroll.sources.tables import RetailTables
 
 
 def lines_with_cents(order_items: DataFrame) -> DataFrame:
@@ -126,3 +126,18 @@ def completed_department_lines(orders: DataFrame, order_items: DataFrame, produc
     lines = lines_with_cents(order_items).select("order_id", "product_id", "cents")
     dims = product_departments(products, departments).select("product_id", "dept_id", "dept_name")
     return join_splitting_hot_keys(done.join(lines, "order_id", "inner"), dims, "product_id", line_counts_by_product(order_items))
+
+
+def product_totals(t: RetailTables) -> DataFrame:
+    """``product_line_totals`` of the tables, read back where it is stored."""
+    return product_line_totals(t.order_items) if t.product_totals is None else t.product_totals
+
+
+def customer_spend(t: RetailTables) -> DataFrame:
+    """``customers_with_spend`` of the tables, read back where it is stored."""
+    return customers_with_spend(t.customers, t.orders, t.order_items) if t.customer_spend is None else t.customer_spend
+
+
+def monthly_revenue(t: RetailTables) -> DataFrame:
+    """``completed_monthly_revenue`` of the tables, read back where it is stored."""
+    return completed_monthly_revenue(t.orders, t.order_items) if t.monthly_revenue is None else t.monthly_revenue

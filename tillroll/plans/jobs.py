@@ -3,7 +3,8 @@
 Every job takes ``(spark, root)``, where ``root`` is the folder holding one
 ``<table>.parquet`` per table. Reports only read; maintenance and loading jobs also
 store their output under the shared work folder (``spark.checkpoint.dir``) and
-return what they stored, read back. Parameters that the reports take are fixed here
+return what they stored, read back. Given a ``target`` folder, they keep their output there, and
+a later run with the same folder continues from it. Parameters that the reports take are fixed here
 the way a scheduled run would fix them: defaults where the report has one, and
 dates taken from the data (the day after the latest order, the time of the latest
 price update) where a run needs a reference point.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,16 @@ def tables(spark: SparkSession, root: str) -> RetailTables:
     return load_tables(spark, root, check=False)
 
 
+def report(build: Callable[[RetailTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that opens the tables under a folder and builds one report from them."""
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return build(tables(spark, root))
+
+    job.__name__, job.__doc__ = build.__name__, build.__doc__
+    return job
+
+
 def _day_after_last_order(t: RetailTables):
     """The nightly run's date: the day after the latest order date (a scalar)."""
     return F.date_add(t.orders.select(F.max("order_date")).scalar(), 1)
@@ -57,48 +69,17 @@ def _busiest_customer(t: RetailTables) -> int | None:
 # Reports -------------------------------------------------------------------
 
 
-def product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return sales.product_revenue(tables(spark, root))
-
-
-def city_summary(spark: SparkSession, root: str) -> DataFrame:
-    return customers.city_summary(tables(spark, root))
-
-
-def department_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return sales.department_revenue_share(tables(spark, root))
-
-
-def above_average_spenders(spark: SparkSession, root: str) -> DataFrame:
-    return customers.above_average_spenders(tables(spark, root))
-
-
-def cancelled_order_impact(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.cancelled_order_impact(tables(spark, root))
-
-
-def department_product_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return sales.department_product_quantity(tables(spark, root))
-
-
-def products_above_department_average(spark: SparkSession, root: str) -> DataFrame:
-    return sales.products_above_department_average(tables(spark, root))
-
-
-def top_product_per_department(spark: SparkSession, root: str) -> DataFrame:
-    return sales.top_product_per_department(tables(spark, root))
-
-
-def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.month_over_month_growth(tables(spark, root))
-
-
-def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return customers.repeat_buyers(tables(spark, root))
-
-
-def top_n_products_per_department(spark: SparkSession, root: str) -> DataFrame:
-    return sales.top_n_products_per_department(tables(spark, root))
+product_revenue = report(sales.product_revenue)
+city_summary = report(customers.city_summary)
+department_revenue_share = report(sales.department_revenue_share)
+above_average_spenders = report(customers.above_average_spenders)
+cancelled_order_impact = report(calendar.cancelled_order_impact)
+department_product_quantity = report(sales.department_product_quantity)
+products_above_department_average = report(sales.products_above_department_average)
+top_product_per_department = report(sales.top_product_per_department)
+month_over_month_growth = report(calendar.month_over_month_growth)
+repeat_buyers = report(customers.repeat_buyers)
+top_n_products_per_department = report(sales.top_n_products_per_department)
 
 
 def _first_product(products: DataFrame) -> int | None:
@@ -111,88 +92,27 @@ def product_stock_lookup(spark: SparkSession, root: str, product_id: int | None
     return sales.product_stock_lookup(products, _first_product(products) if product_id is None else product_id)
 
 
-def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_order_history(tables(spark, root))
-
-
-def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.monthly_revenue_trend(tables(spark, root))
-
-
-def running_revenue_total(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.running_revenue_total(tables(spark, root))
-
-
-def customer_spend_rank(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_spend_rank(tables(spark, root))
-
-
-def product_sales_quartile(spark: SparkSession, root: str) -> DataFrame:
-    return sales.product_sales_quartile(tables(spark, root))
-
-
-def product_stock_quartile(spark: SparkSession, root: str) -> DataFrame:
-    return sales.product_stock_quartile(tables(spark, root))
-
-
-def order_totals(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.order_totals_report(tables(spark, root))
-
-
-def revenue_by_status_month(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.revenue_by_status_month(tables(spark, root))
-
-
-def department_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.department_monthly_revenue(tables(spark, root))
-
-
-def department_month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.department_month_over_month_growth(tables(spark, root))
-
-
-def running_revenue_by_department(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.running_revenue_by_department(tables(spark, root))
-
-
-def city_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return customers.city_monthly_revenue(tables(spark, root))
-
-
-def top_customers_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return customers.top_customers_per_city(tables(spark, root))
-
-
-def repeat_buyer_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return customers.repeat_buyer_rate_by_city(tables(spark, root))
-
-
-def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.monthly_active_customers(tables(spark, root))
-
-
-def customer_retention_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_retention_cohort(tables(spark, root))
-
-
-def top_n_products_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return customers.top_n_products_per_city(tables(spark, root))
-
-
-def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.orders_without_lines(tables(spark, root))
-
-
-def category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return sales.category_revenue(tables(spark, root))
-
-
-def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_lifetime_summary(tables(spark, root))
-
-
-def cancellation_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.cancellation_rate_by_month(tables(spark, root))
+customer_order_history = report(customers.customer_order_history)
+monthly_revenue_trend = report(calendar.monthly_revenue_trend)
+running_revenue_total = report(calendar.running_revenue_total)
+customer_spend_rank = report(customers.customer_spend_rank)
+product_sales_quartile = report(sales.product_sales_quartile)
+product_stock_quartile = report(sales.product_stock_quartile)
+order_totals = report(calendar.order_totals_report)
+revenue_by_status_month = report(calendar.revenue_by_status_month)
+department_monthly_revenue = report(calendar.department_monthly_revenue)
+department_month_over_month_growth = report(calendar.department_month_over_month_growth)
+running_revenue_by_department = report(calendar.running_revenue_by_department)
+city_monthly_revenue = report(customers.city_monthly_revenue)
+top_customers_per_city = report(customers.top_customers_per_city)
+repeat_buyer_rate_by_city = report(customers.repeat_buyer_rate_by_city)
+monthly_active_customers = report(calendar.monthly_active_customers)
+customer_retention_cohort = report(customers.customer_retention_cohort)
+top_n_products_per_city = report(customers.top_n_products_per_city)
+orders_without_lines = report(calendar.orders_without_lines)
+category_revenue = report(sales.category_revenue)
+customer_lifetime_summary = report(customers.customer_lifetime_summary)
+cancellation_rate_by_month = report(calendar.cancellation_rate_by_month)
 
 
 def stale_orders_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -205,24 +125,11 @@ def restock_summary_by_department(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.restock_summary_by_department(t.products, t.departments, t.restock_requests)
 
 
-def stock_value_by_department(spark: SparkSession, root: str) -> DataFrame:
-    return sales.stock_value_by_department(tables(spark, root))
-
-
-def customer_totals(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_totals(tables(spark, root))
-
-
-def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_monthly_active_customers(tables(spark, root))
-
-
-def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_product_buyers(tables(spark, root))
-
-
-def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_order_value_quantiles(tables(spark, root))
+stock_value_by_department = report(sales.stock_value_by_department)
+customer_totals = report(customers.customer_totals)
+approx_monthly_active_customers = report(approx.approx_monthly_active_customers)
+approx_product_buyers = report(approx.approx_product_buyers)
+approx_order_value_quantiles = report(approx.approx_order_value_quantiles)
 
 
 # SQL functions ---------------------------------------------------------------
@@ -273,22 +180,22 @@ def price_as_of(spark: SparkSession, root: str) -> DataFrame:
 # Maintenance jobs that store a new snapshot ---------------------------------
 
 
-def restock_product(spark: SparkSession, root: str, product_id: int | None = None, qty: int = 100) -> DataFrame:
+def restock_product(spark: SparkSession, root: str, product_id: int | None = None, qty: int = 100, target: str | None = None) -> DataFrame:
     """Add ``qty`` units to the stock of one product, by default the one with the smallest id,
-    and store the new catalogue."""
-    products = read_table(spark, root, "products")
+    and store the new catalogue. Further calls with the same ``target`` add to what is stored."""
+    catalogue = store.job_dir(spark, "restock_product", target) + "/products"
+    products = _catalogue(spark, root, catalogue)
     product_id = _first_product(products) if product_id is None else product_id
-    new = maintenance.restock_product(products, product_id, qty)
-    folder = store.write_snapshot(new, store.job_dir(spark, "restock_product") + "/products")
+    folder = store.write_snapshot(maintenance.restock_product(products, product_id, qty), catalogue)
     log.info("catalogue %s stored: product_id=%s, units added=%s", folder, product_id, qty)
     return read_table_at(spark, folder, "products")
 
 
-def restock_batch(spark: SparkSession, root: str) -> DataFrame:
+def restock_batch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply all restock requests and store the new catalogue and the refused requests. How
     many requests were applied is logged once the catalogue is stored."""
     t = tables(spark, root)
-    out = store.job_dir(spark, "restock_batch")
+    out = store.job_dir(spark, "restock_batch", target)
     folder = store.write_snapshot(maintenance.restock_batch(t.products, t.restock_requests), out + "/products")
     store.write_snapshot(maintenance.restock_rejects(t.products, t.restock_requests), out + "/restock_rejects")
     applied = maintenance.valid_restock_totals(t.products, t.restock_requests).agg(F.coalesce(F.sum("n_requests"), F.lit(0))).first()[0]
@@ -296,7 +203,7 @@ def restock_batch(spark: SparkSession, root: str) -> DataFrame:
     return read_table_at(spark, folder, "products")
 
 
-def cancel_stale_orders(spark: SparkSession, root: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+def cancel_stale_orders(spark: SparkSession, root: str, as_of: str | None = None, days: int = 7, target: str | None = None) -> DataFrame:
     """Cancel orders that were pending for more than ``days`` days on ``as_of`` (a date such as
     2024-12-31; today by default), store the new orders and log how many changed."""
     orders = read_table(spark, root, "retail_orders")
@@ -304,32 +211,46 @@ def cancel_stale_orders(spark: SparkSession, root: str, as_of: str | None = None
     obs = Observation("cancelled")
     flagged = orders.withColumn("_stale", maintenance.stale_condition(as_of, days))
     marked = maintenance.cancel_stale_orders(flagged, as_of, days).observe(obs, F.count_if("_stale").alias("n")).drop("_stale")
-    folder = store.write_snapshot(marked, store.job_dir(spark, "cancel_stale_orders") + "/retail_orders", partition_by=["status"])
+    folder = store.write_snapshot(marked, store.job_dir(spark, "cancel_stale_orders", target) + "/retail_orders", partition_by=["status"])
     log.info("orders %s stored: as_of=%s, days=%s, cancelled=%s", folder, as_of, days, obs.get["n"])
     return loading.read_orders_snapshot(spark, folder)
 
 
-def apply_price_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the price feed into the catalogue, store the new catalogue and append the
-    net changes to the price audit table."""
-    t = tables(spark, root)
-    out = store.job_dir(spark, "apply_price_updates")
-    new = maintenance.apply_price_updates(t.products, t.price_updates)
-    folder = store.write_snapshot(new, out + "/products")
-    stored = read_table_at(spark, folder, "products")
-    stamp = t.price_updates.select(F.max("changed_at")).first()[0]
-    store.append_batch(maintenance.price_change_audit(t.products, stored, stamp), out + "/price_audit", "apply")
-    return stored
+def _catalogue(spark: SparkSession, root: str, stored: str) -> DataFrame:
+    """The newest catalogue stored in the folder ``stored``, else the one under ``root``."""
+    folder = store.current_snapshot(spark, stored)
+    return read_table(spark, root, "products") if folder is None else read_table_at(spark, folder, "products")
+
+
+def _feed_stamp(updates: DataFrame) -> tuple[dt.datetime | None, str]:
+    """The latest time in a price feed, and an id that depends on its distinct rows only, so that
+    the same feed delivered again has the same id."""
+    content = F.sum_distinct(F.xxhash64(*updates.columns).cast("decimal(38,0)"))
+    latest, total = updates.agg(F.max("changed_at"), content).first()
+    return latest, f"feed{total or 0}"
+
+
+def apply_price_updates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the price feed into the catalogue, append the net changes to the price audit
+    table and store the new catalogue. The next feed into the same ``target`` starts from the
+    catalogue stored there; the audit holds each feed once, also if a run is repeated."""
+    updates = read_table(spark, root, "price_updates")
+    out = store.job_dir(spark, "apply_price_updates", target)
+    before = _catalogue(spark, root, out + "/products")
+    after = maintenance.apply_price_updates(before, updates)
+    stamp, feed = _feed_stamp(updates)
+    store.append_batch(maintenance.price_change_audit(before, after, stamp), out + "/price_audit", feed)
+    return read_table_at(spark, store.write_snapshot(after, out + "/products"), "products")
 
 
-def price_change_audit(spark: SparkSession, root: str) -> DataFrame:
+def price_change_audit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Net catalogue price changes from the whole feed, stamped with the time of the
-    latest update, appended to the price audit table."""
-    t = tables(spark, root)
-    stamp = t.price_updates.select(F.max("changed_at")).first()[0]
-    audit = maintenance.price_change_audit(t.products, maintenance.apply_price_updates(t.products, t.price_updates), stamp)
-    audit_dir = store.job_dir(spark, "price_change_audit") + "/price_audit"
-    store.append_batch(audit, audit_dir, "feed")
+    latest update, appended once for each feed to the price audit table."""
+    products, updates = read_table(spark, root, "products"), read_table(spark, root, "price_updates")
+    stamp, feed = _feed_stamp(updates)
+    audit = maintenance.price_change_audit(products, maintenance.apply_price_updates(products, updates), stamp)
+    audit_dir = store.job_dir(spark, "price_change_audit", target) + "/price_audit"
+    store.append_batch(audit, audit_dir, feed)
     return store.read_batches(spark, audit_dir, audit.schema)
 
 
@@ -342,201 +263,71 @@ def read_table_at(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # Loading -------------------------------------------------------------------
 
 
-def load_retail_tables(spark: SparkSession, root: str) -> DataFrame:
-    return loading.load_retail_tables(spark, root, store.job_dir(spark, "load_retail_tables"))
+def load_retail_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return loading.load_retail_tables(spark, root, store.job_dir(spark, "load_retail_tables", target))
 
 
-def load_price_feed(spark: SparkSession, root: str) -> DataFrame:
+def load_price_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t_products = read_table(spark, root, "products")
     feed = read_table(spark, root, "price_updates")
-    target = store.job_dir(spark, "load_price_feed")
+    target = store.job_dir(spark, "load_price_feed", target)
     loading.load_price_feed(feed, t_products, target)
     return store.read_batches(spark, target + "/price_feed", PRICE_UPDATES).select(*PRICE_UPDATES.fieldNames())
 
 
-def run_report_suite(spark: SparkSession, root: str) -> DataFrame:
+def run_report_suite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from tillroll.plans.suite import run_report_suite as run
 
-    return run(spark, tables(spark, root), store.job_dir(spark, "run_report_suite"))
+    return run(spark, tables(spark, root), store.job_dir(spark, "run_report_suite", target))
 
 
 # Small reports on single building blocks -------------------------------------
 
 
-def line_amounts(spark: SparkSession, root: str) -> DataFrame:
-    return basics.line_amounts(tables(spark, root))
-
-
-def products_with_stock_value(spark: SparkSession, root: str) -> DataFrame:
-    return basics.products_with_stock_value(tables(spark, root))
-
-
-def completed_order_headers(spark: SparkSession, root: str) -> DataFrame:
-    return basics.completed_order_headers(tables(spark, root))
-
-
-def wholesale_lines(spark: SparkSession, root: str) -> DataFrame:
-    return basics.wholesale_lines(tables(spark, root))
-
-
-def old_pending_orders(spark: SparkSession, root: str) -> DataFrame:
-    return basics.old_pending_orders(tables(spark, root))
-
-
-def busy_cities(spark: SparkSession, root: str) -> DataFrame:
-    return basics.busy_cities(tables(spark, root))
-
-
-def order_line_details(spark: SparkSession, root: str) -> DataFrame:
-    return basics.order_line_details(tables(spark, root))
-
-
-def customer_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    return basics.customer_order_counts(tables(spark, root))
-
-
-def customer_cancellations(spark: SparkSession, root: str) -> DataFrame:
-    return basics.customer_cancellations(tables(spark, root))
-
-
-def customers_with_pending_orders(spark: SparkSession, root: str) -> DataFrame:
-    return basics.customers_with_pending_orders(tables(spark, root))
-
-
-def dearest_products_per_department(spark: SparkSession, root: str) -> DataFrame:
-    return basics.dearest_products_per_department(tables(spark, root))
-
-
-def busiest_months(spark: SparkSession, root: str) -> DataFrame:
-    return basics.busiest_months(tables(spark, root))
-
-
-def department_best_months(spark: SparkSession, root: str) -> DataFrame:
-    return basics.department_best_months(tables(spark, root))
-
-
-def orders_above_mean_total(spark: SparkSession, root: str) -> DataFrame:
-    return basics.orders_above_mean_total(tables(spark, root))
-
-
-def products_below_category_average(spark: SparkSession, root: str) -> DataFrame:
-    return basics.products_below_category_average(tables(spark, root))
-
-
-def revenue_by_department_category(spark: SparkSession, root: str) -> DataFrame:
-    return basics.revenue_by_department_category(tables(spark, root))
-
-
-def orders_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return basics.orders_per_year(tables(spark, root))
-
-
-def sales_totals(spark: SparkSession, root: str) -> DataFrame:
-    return basics.sales_totals(tables(spark, root))
-
-
-def revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return basics.revenue_by_status(tables(spark, root))
-
-
-def mean_line_price_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return basics.mean_line_price_by_product(tables(spark, root))
-
-
-def last_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    return basics.last_order_per_customer(tables(spark, root))
-
-
-def products_sold_per_month(spark: SparkSession, root: str) -> DataFrame:
-    return basics.products_sold_per_month(tables(spark, root))
-
-
-def city_order_profile(spark: SparkSession, root: str) -> DataFrame:
-    return basics.city_order_profile(tables(spark, root))
-
-
-def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return basics.category_revenue_share(tables(spark, root))
-
-
-def monthly_order_change(spark: SparkSession, root: str) -> DataFrame:
-    return basics.monthly_order_change(tables(spark, root))
-
-
-def customer_order_sequence(spark: SparkSession, root: str) -> DataFrame:
-    return basics.customer_order_sequence(tables(spark, root))
-
-
-def cumulative_orders(spark: SparkSession, root: str) -> DataFrame:
-    return basics.cumulative_orders(tables(spark, root))
-
-
-def product_units_rank(spark: SparkSession, root: str) -> DataFrame:
-    return basics.product_units_rank(tables(spark, root))
-
-
-def product_units_dense_rank(spark: SparkSession, root: str) -> DataFrame:
-    return basics.product_units_dense_rank(tables(spark, root))
-
-
-def product_units_percent_rank(spark: SparkSession, root: str) -> DataFrame:
-    return basics.product_units_percent_rank(tables(spark, root))
-
-
-def customer_spend_deciles(spark: SparkSession, root: str) -> DataFrame:
-    return basics.customer_spend_deciles(tables(spark, root))
-
-
-def products_by_price(spark: SparkSession, root: str) -> DataFrame:
-    return basics.products_by_price(tables(spark, root))
-
-
-def orders_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return basics.orders_by_date(tables(spark, root))
-
-
-def largest_lines_per_month(spark: SparkSession, root: str) -> DataFrame:
-    return basics.largest_lines_per_month(tables(spark, root))
-
-
-def line_price_differences(spark: SparkSession, root: str) -> DataFrame:
-    return basics.line_price_differences(tables(spark, root))
-
-
-def department_mean_prices(spark: SparkSession, root: str) -> DataFrame:
-    return basics.department_mean_prices(tables(spark, root))
-
-
-def stock_on_hand(spark: SparkSession, root: str) -> DataFrame:
-    return basics.stock_on_hand(tables(spark, root))
-
-
-def units_per_line(spark: SparkSession, root: str) -> DataFrame:
-    return basics.units_per_line(tables(spark, root))
-
-
-def order_size_bands(spark: SparkSession, root: str) -> DataFrame:
-    return basics.order_size_bands(tables(spark, root))
-
-
-def orders_per_month(spark: SparkSession, root: str) -> DataFrame:
-    return basics.orders_per_month(tables(spark, root))
-
-
-def price_updates_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return basics.price_updates_per_day(tables(spark, root))
-
-
-def month_labels(spark: SparkSession, root: str) -> DataFrame:
-    return basics.month_labels(tables(spark, root))
-
-
-def orders_dated_before_today(spark: SparkSession, root: str) -> DataFrame:
-    return basics.orders_dated_before_today(tables(spark, root))
-
-
-def last_week_orders(spark: SparkSession, root: str) -> DataFrame:
-    return basics.last_week_orders(tables(spark, root))
+line_amounts = report(basics.line_amounts)
+products_with_stock_value = report(basics.products_with_stock_value)
+completed_order_headers = report(basics.completed_order_headers)
+wholesale_lines = report(basics.wholesale_lines)
+old_pending_orders = report(basics.old_pending_orders)
+busy_cities = report(basics.busy_cities)
+order_line_details = report(basics.order_line_details)
+customer_order_counts = report(basics.customer_order_counts)
+customer_cancellations = report(basics.customer_cancellations)
+customers_with_pending_orders = report(basics.customers_with_pending_orders)
+dearest_products_per_department = report(basics.dearest_products_per_department)
+busiest_months = report(basics.busiest_months)
+department_best_months = report(basics.department_best_months)
+orders_above_mean_total = report(basics.orders_above_mean_total)
+products_below_category_average = report(basics.products_below_category_average)
+revenue_by_department_category = report(basics.revenue_by_department_category)
+orders_per_year = report(basics.orders_per_year)
+sales_totals = report(basics.sales_totals)
+revenue_by_status = report(basics.revenue_by_status)
+mean_line_price_by_product = report(basics.mean_line_price_by_product)
+last_order_per_customer = report(basics.last_order_per_customer)
+products_sold_per_month = report(basics.products_sold_per_month)
+city_order_profile = report(basics.city_order_profile)
+category_revenue_share = report(basics.category_revenue_share)
+monthly_order_change = report(basics.monthly_order_change)
+customer_order_sequence = report(basics.customer_order_sequence)
+cumulative_orders = report(basics.cumulative_orders)
+product_units_rank = report(basics.product_units_rank)
+product_units_dense_rank = report(basics.product_units_dense_rank)
+product_units_percent_rank = report(basics.product_units_percent_rank)
+customer_spend_deciles = report(basics.customer_spend_deciles)
+products_by_price = report(basics.products_by_price)
+orders_by_date = report(basics.orders_by_date)
+largest_lines_per_month = report(basics.largest_lines_per_month)
+line_price_differences = report(basics.line_price_differences)
+department_mean_prices = report(basics.department_mean_prices)
+stock_on_hand = report(basics.stock_on_hand)
+units_per_line = report(basics.units_per_line)
+order_size_bands = report(basics.order_size_bands)
+orders_per_month = report(basics.orders_per_month)
+price_updates_per_day = report(basics.price_updates_per_day)
+month_labels = report(basics.month_labels)
+orders_dated_before_today = report(basics.orders_dated_before_today)
+last_week_orders = report(basics.last_week_orders)
 
 
 # Scans and stored tables -----------------------------------------------------
@@ -547,12 +338,12 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_items", check=True)
 
 
-def create_tables(spark: SparkSession, root: str) -> DataFrame:
+def create_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the five base tables as typed Parquet tables (orders partitioned by
     status) and report the rows stored per table."""
     from tillroll.schema import BASE_TABLES
 
-    out = store.job_dir(spark, "create_tables")
+    out = store.job_dir(spark, "create_tables", target)
     counts = []
     for name in BASE_TABLES:
         obs = Observation(f"stored_{name}")
@@ -567,11 +358,9 @@ def insert_rows(spark: SparkSession, root: str) -> DataFrame:
     as a first load and a later addition: everything requested before the latest
     month, then the latest month's requests. Returns the stored table."""
     from tillroll.functions.money import utc_month
-    from tillroll.schema import RESTOCK_REQUESTS
 
     requests = read_table(spark, root, "restock_requests")
     latest = requests.select(F.max(utc_month("requested_at"))).scalar()
-    target = store.job_dir(spark, "insert_rows") + "/restock_requests"
-    store.append_batch(requests.filter(utc_month("requested_at") < latest), target, "first-load")
-    store.append_batch(requests.filter(utc_month("requested_at") >= latest), target, "latest-month")
-    return store.read_batches(spark, target, RESTOCK_REQUESTS)
+    tables_dir = store.job_dir(spark, "insert_rows")
+    loading.insert_rows(requests.filter(utc_month("requested_at") < latest), tables_dir, "restock_requests")
+    return loading.insert_rows(requests.filter(utc_month("requested_at") >= latest), tables_dir, "restock_requests")

@@ -183,14 +183,17 @@ def append_order_batch(orders: DataFrame, lines: DataFrame, target: str, batch_i
 
 def read_appended(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The stored orders and lines after the appended batches."""
-    order_folders = store.committed_batches(spark, f"{target}/retail_orders")
-    orders = spark.createDataFrame([], ORDERS)
-    if order_folders:
-        parts = [read_orders_snapshot(spark, f) for f in order_folders]
-        orders = parts[0]
-        for part in parts[1:]:
-            orders = orders.unionByName(part)
-    return {"retail_orders": orders, "order_items": store.read_batches(spark, f"{target}/order_items", ORDER_ITEMS)}
+    stored = {"retail_orders": ORDERS, "order_items": ORDER_ITEMS}
+    return {name: store.read_batches(spark, f"{target}/{name}", schema) for name, schema in stored.items()}
+
+
+def insert_rows(rows: DataFrame, root: str, name: str, batch_id: str | None = None) -> DataFrame:
+    """Append ``rows`` to the stored table ``name`` under ``root`` and return the whole table.
+    Rows given again under the same ``batch_id`` are not added twice."""
+    schema = SCHEMAS[name]
+    check_schema(rows.schema, schema, name)
+    store.append_batch(rows.select(*schema.fieldNames()), f"{root}/{name}", batch_id or store.new_run_id())
+    return store.read_batches(rows.sparkSession, f"{root}/{name}", schema)
 
 
 def _unique_keys_sql(table: str, key: str) -> str:

@@ -71,23 +71,30 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A folder of its own for one run of ``job`` under the shared work folder."""
-    return f"{shared_work_dir(spark)}/tillroll/{job}/{new_run_id()}"
+def job_dir(spark: SparkSession, job: str, target: str | None = None) -> str:
+    """``target`` if given, else a folder of its own for one run of ``job`` under the shared
+    work folder."""
+    return target.rstrip("/") if target else f"{shared_work_dir(spark)}/tillroll/{job}/{new_run_id()}"
 
 
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, run_id: str | None = None) -> str:
     """Store ``df`` as the newest snapshot of the table at ``table_dir``; returns its folder.
 
-    Folders are named after copies (``by_<column>``) of the partition columns, since a folder
-    name cannot tell an empty string from null; the columns themselves stay in the files."""
+    With ``partition_by``, readers that filter on those columns' copies skip other folders."""
     folder = f"{table_dir.rstrip('/')}/run={run_id or new_run_id()}"
+    _write_new(df, folder, partition_by)
+    return folder
+
+
+def _write_new(df: DataFrame, folder: str, partition_by: list[str] | None) -> None:
+    """Write ``df`` to the new folder ``folder``. Its subfolders are named after copies
+    (``by_<column>``) of the partition columns, since a folder name cannot tell an empty string
+    from null; the columns themselves stay in the files."""
     copies = {f"by_{c}": F.col(c) for c in partition_by or []}
-    writer = df.withColumns(copies).write.mode("errorifexists") if copies else df.write.mode("errorifexists")
     if copies:
-        writer = writer.partitionBy(*copies)
-    writer.parquet(folder)
-    return folder
+        df.withColumns(copies).write.mode("errorifexists").partitionBy(*copies).parquet(folder)
+    else:
+        df.write.mode("errorifexists").parquet(folder)
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
@@ -134,10 +141,7 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int | str, partition_b
     folder = batch_folder(table_dir, batch_id)
     if committed_attempt(spark, folder) is not None:
         return False
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/attempt={new_run_id()}")
+    _write_new(df, f"{folder}/attempt={new_run_id()}", partition_by)
     return True
 
 
@@ -159,5 +163,5 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     names = [f.name for f in schema.fields]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders).select(*names)
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*folders).select(*names)
 

@@ -49,7 +49,8 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
 
 @dataclass(frozen=True)
 class RetailTables:
-    """The seven retail tables as lazily read DataFrames."""
+    """The seven retail tables as lazily read DataFrames, and roll-ups of them that several
+    reports share, where they are stored already (see ``operators.rollups``)."""
 
     departments: DataFrame
     products: DataFrame
@@ -58,10 +59,14 @@ class RetailTables:
     order_items: DataFrame
     restock_requests: DataFrame | None = None
     price_updates: DataFrame | None = None
+    product_totals: DataFrame | None = None
+    customer_spend: DataFrame | None = None
+    monthly_revenue: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         names = {"orders": "retail_orders"}
-        return {names.get(f.name, f.name): getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
+        found = {names.get(f.name, f.name): getattr(self, f.name) for f in fields(self)}
+        return {name: df for name, df in found.items() if name in SCHEMAS and df is not None}
 
     def register_views(self) -> None:
         """Expose the tables to Spark SQL under their stored names."""

@@ -23,7 +23,11 @@ from tillroll.sources import store
 from tillroll.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files that one micro-batch takes, so that a first run works through a backlog in steps.
+FILES_PER_TRIGGER = 1000
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream with its declared schema."""
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])

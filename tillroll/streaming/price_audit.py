@@ -65,6 +65,9 @@ APPLIED = T.StructType(
 
 LAST_APPLIED = "last_at long, last_id long, last_price decimal(12,2), has_price boolean"
 
+#: Files at most that a micro-batch adds to a month of the ledger.
+WRITERS_PER_MONTH = 8
+
 AUDIT_COLUMNS = ("update_id", "product_id", "old_price", "new_price", "changed_at")
 
 
@@ -164,11 +167,14 @@ def start_price_audit(updates: DataFrame, products: DataFrame, target: str, avai
     ledger_dir = f"{target}/audit_ledger"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledger = read_ledger(spark, ledger_dir)
-        rows = ledger_rows(batch, batch_id, ledger)
-        # One task per month keeps one file per month and micro-batch.
-        rows.repartition("month").write.mode("append").partitionBy("month").parquet(ledger_dir)
+        batch.persist()  # the step with state runs once, though its rows are used twice
+        try:
+            rows = ledger_rows(batch, batch_id, read_ledger(batch.sparkSession, ledger_dir))
+            # Updates in order mostly fall in one month, so a month is spread over some tasks.
+            spread = F.pmod(F.hash("update_id"), F.lit(WRITERS_PER_MONTH))
+            rows.repartition("month", spread).write.mode("append").partitionBy("month").parquet(ledger_dir)
+        finally:
+            batch.unpersist()
 
     return start_batches(applied_updates(updates, products), handle, f"{target}/_checkpoint", "append", available_now)
 
