@@ -53,7 +53,11 @@ def training_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``token`` and ``random`` (the label): words and identifiers of ``rows`` documents at
     most, taken in the order of a hash, and as many digests in the usual spelling of
     keys, letters of both cases and digits."""
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # The lowest hashes are sought among twice as many rows as needed, not among all of them, so
+    # the task that sorts them reads the same amount however large the table is.
+    place, count = F.xxhash64("doc_id"), docs.agg(F.count("text")).first()[0]
+    highest = min(2**63 - 1, 2 * rows * 2**64 // max(count, 1) - 2**63)
+    texts = docs.where(F.col("text").isNotNull() & (place <= F.lit(highest).cast("long"))).select("doc_id", "text").orderBy(place, "doc_id").limit(rows)
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z_-]{5,})"), 1)).alias("token"), F.lit(False).alias("random"))
     keys = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
     return words.unionByName(docs.sparkSession.range(rows).select(keys.alias("token"), F.lit(True).alias("random")))
