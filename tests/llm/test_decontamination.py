@@ -3,8 +3,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from tillroll.llm.decontamination import alignment, benchmark_matches
+from tillroll.llm.decontamination import alignment, benchmark_matches, highest_scores
 
 
 def align_by_hand(a, b):
@@ -60,3 +61,24 @@ def test_item_in_most_documents_and_item_of_two_words(spark):
     docs = spark.createDataFrame([(i, f"start{i} a{i} b{i} {item} end{i}") for i in range(50)] + [(60, "Unheard-of!")], "doc_id long, text string")
     got = benchmark_matches(docs, spark.createDataFrame([(1, item), (2, "unheard of")], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.score) for r in got) == [(i, 1, 1.0) for i in range(50)] + [(60, 2, 1.0)]
+
+
+@pytest.mark.parametrize("exact_copies", [0, 5])
+def test_copy_with_every_fifth_word_replaced(spark, exact_copies):
+    """Made-up texts. The edited copy scores 0.6, alone and beside exact copies."""
+    item = [f"w{i}" for i in range(30)]
+    edited = [f"new{i}" if i % 5 == 2 else w for i, w in enumerate(item)]
+    texts = [edited] + [item] * exact_copies + [[f"other{i}" for i in range(40)]]
+    docs = spark.createDataFrame([(i, " ".join(["before", *words, "after"])) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, round(r.score, 9)) for r in got) == [(0, 0.6)] + [(i, 1.0) for i in range(1, exact_copies + 1)]
+
+
+def test_no_alignment_scores_above_its_bound():
+    rng = random.Random(3)
+    pairs = [([rng.randrange(9) for _ in range(rng.randrange(1, 12))], [rng.randrange(9) for _ in range(rng.randrange(1, 9))]) for _ in range(300)]
+    starts = np.cumsum([0] + [len(a) for a, _ in pairs])[:-1]
+    bounds = highest_scores(np.concatenate([np.isin(a, b) for a, b in pairs]), starts)
+    single = [highest_scores(np.isin(a, b), np.zeros(1, int))[0] for a, b in pairs]
+    assert bounds.tolist() == single
+    assert all(align_by_hand(a, b) <= max(0, most) for (a, b), most in zip(pairs, single))

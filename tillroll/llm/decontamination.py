@@ -1,9 +1,11 @@
 """Training documents that contain benchmark items, also edited or paraphrased ones.
 
-Runs of three words that a benchmark item has, and few documents, are its seeds. A
-document that has one is aligned with the item by the Smith-Waterman method, word by
-word: equal words add to the score, replaced, inserted and left-out words take from it.
-So a copy with some words changed still scores close to an exact one.
+All runs of three words that a benchmark item has are its seeds, common ones too, since an
+edited copy may have kept no others. A document that has one is aligned with the item by
+the Smith-Waterman method, word by word: equal words add to the score, replaced, inserted
+and left-out words take from it. So a copy with some words changed still scores close to
+an exact one. Most documents share only common words with an item; these are left out
+before the alignment by an upper bound of its score, which loses no match.
 
 The benchmark is the stated query set: it goes to all tasks in blocks of bounded size,
 each of which is matched with all documents.
@@ -12,13 +14,14 @@ each of which is matched with all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import small_side, stored
+from tillroll.llm.frames import stored
 from tillroll.llm.hashing import plain_words, runs_of
 
 SEED_WORDS = 3
@@ -59,50 +62,80 @@ def _windows(at: np.ndarray, length: int, end: int) -> Iterator[tuple[int, int]]
         yield max(0, int(group[0]) - reach), min(end, int(group[-1]) + reach + SEED_WORDS)
 
 
-def best_match(item: np.ndarray, text: np.ndarray, at: np.ndarray) -> tuple[float, int, int]:
+def highest_scores(same: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What an alignment of each part of ``same`` can score at most. The parts begin at
+    ``starts`` and tell which words have an equal one on the other side: each word between the
+    first and the last aligned one adds 1 if it has, and takes 1 if not."""
+    steps, sizes = np.where(same, 1, -1), np.diff(np.append(starts, len(same)))
+    # Every part begins so far below the one before that the lowest sum starts anew.
+    sums = np.cumsum(steps) - np.repeat(np.arange(len(starts)) * 3 * sizes.max(), sizes)
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums - steps), starts)
+
+
+def best_match(item: np.ndarray, text: np.ndarray, at: np.ndarray, min_score: float) -> tuple[float, int, int] | None:
     """Score for each word of ``item``, and the words of ``text`` from and to which the best
-    alignment around the seeds at ``at`` reaches."""
-    best = (0, 0, 0)
+    alignment around the seeds at ``at`` reaches, if it scores ``min_score`` or more."""
+    best = None
     for start, end in _windows(at, len(item), len(text)):
-        if np.isin(item, text[start:end]).sum() > best[0]:
-            score, a, b = alignment(item, text[start:end])
-            best = max(best, (score, start + a, start + b), key=lambda m: m[0])
-    return best[0] / len(item), best[1], best[2]
+        part = text[start:end]
+        sides = (np.isin(item, part), np.isin(part, item))
+        most = min(int(highest_scores(side, np.zeros(1, int))[0]) for side in sides) / len(item)
+        if most >= min_score and (best is None or most > best[0]):
+            score, a, b = alignment(item, part)
+            if score / len(item) >= min_score and (best is None or score / len(item) > best[0]):
+                best = score / len(item), start + a, start + b
+    return best
 
 
-def _seed_hits(seeds: np.ndarray):
-    """(doc_id, seed) for each of the sorted ``seeds`` that a document has."""
+class Items(NamedTuple):
+    """Benchmark items: their ids, the words of all, and where those of each start; and all
+    their seeds in order, each with the place of an item that has it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                runs = runs_of(plain_words(text.as_py()), SEED_WORDS)
-                at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
-                hits = np.unique(runs[seeds[at] == runs])
-                ids += [doc_id] * len(hits)
-                found.append(hits.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(found) if found else [], pa.int64())], ["doc_id", "seed"])
+    ids: list[int]
+    words: np.ndarray
+    starts: np.ndarray
+    seeds: np.ndarray
+    owners: np.ndarray
 
-    return run
+    @classmethod
+    def of(cls, ids: list[int], words: list[np.ndarray]) -> Items:
+        runs = [np.unique(runs_of(w, SEED_WORDS)) for w in words]
+        seeds, owners = np.concatenate(runs), np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+        order = np.argsort(seeds, kind="stable")
+        return cls(ids, np.concatenate(words), np.cumsum([0, *map(len, words)]), seeds[order], owners[order])
 
 
-def _aligned(items: dict[int, np.ndarray], seeds: dict[int, np.ndarray], min_score: float):
-    """(doc_id, item_id, score, first_word, end_word) from documents and the items, seeds of
-    which they have."""
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def matches_of(text: np.ndarray, items: Items, min_score: float) -> Iterator[tuple[int, float, int, int]]:
+    """Id, score, first and end word for each item that the words of a text match."""
+    runs, places = np.unique(runs_of(text, SEED_WORDS), return_inverse=True)
+    first = np.searchsorted(items.seeds, runs)
+    shared = np.flatnonzero(items.seeds[np.minimum(first, len(items.seeds) - 1)] == runs)
+    if not len(shared):
+        return
+    sizes = np.searchsorted(items.seeds, runs[shared], "right") - first[shared]
+    owners, seeds = items.owners[_ranges(first[shared], sizes)], np.repeat(shared, sizes)
+    found = np.unique(owners)
+    lengths = items.starts[found + 1] - items.starts[found]
+    same = np.isin(items.words[_ranges(items.starts[found], lengths)], text)
+    for k in found[highest_scores(same, np.cumsum(lengths) - lengths) / lengths >= min_score]:
+        at = np.flatnonzero(np.isin(places, seeds[owners == k]))
+        if match := best_match(items.words[items.starts[k] : items.starts[k + 1]], text, at, min_score):
+            yield items.ids[k], *match
+
+
+def _aligned(items: Items, min_score: float):
+    """(doc_id, item_id, score, first_word, end_word) from documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, item_ids in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("items").to_pylist()):
-                words = plain_words(text.as_py())
-                runs = runs_of(words, SEED_WORDS)
-                for item_id in item_ids:
-                    at = np.flatnonzero(np.isin(runs, seeds[item_id]))
-                    if len(at):
-                        score, start, end = best_match(items[item_id], words, at)
-                        if score >= min_score:
-                            rows.append((doc_id, item_id, score, start, end))
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                rows += [(doc_id, *match) for match in matches_of(plain_words(text.as_py()), items, min_score)]
             columns = list(zip(*rows)) or [()] * 5
             types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "score", "first_word", "end_word"])
@@ -110,17 +143,6 @@ def _aligned(items: dict[int, np.ndarray], seeds: dict[int, np.ndarray], min_sco
     return run
 
 
-def _rare_seeds(hits: DataFrame, runs: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """For each item the half of its runs that the fewest documents have. The measure is
-    relative, so an item that very many documents contain keeps its seeds."""
-    counts = {r.seed: r.n for r in hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = {}
-    for item_id, own in runs.items():
-        n = np.array([counts.get(int(s), 0) for s in own.view(np.int64)])
-        out[item_id] = np.sort(own[n <= np.median(n)])
-    return out
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` (1.0: word for word), ``first_word`` and ``end_word``
     (exclusive, in the document) for each document that contains an item of ``benchmark``
@@ -136,17 +158,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
     result = spark.createDataFrame([], "doc_id long, item_id long, score double, first_word long, end_word long")
     for block in range(blocks):
         rows = questions.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = {k: w for k, w in enumerate(plain_words(bytes(r.text)) for r in rows) if len(w)}
-        if not items:
-            continue
-        runs = {k: np.unique(runs_of(w, SEED_WORDS)) for k, w in items.items()}
-        hits = stored(texts.mapInArrow(_seed_hits(np.unique(np.concatenate(list(runs.values())))), "doc_id long, seed long"))
-        seeds = _rare_seeds(hits, runs)
-        owners = spark.createDataFrame([(int(s), k) for k, own in seeds.items() for s in own.view(np.int64)], "seed long, item int")
-        wanted = stored(hits.join(F.broadcast(owners), "seed").groupBy("doc_id").agg(F.collect_set("item").alias("items")))
-        found = texts.join(small_side(wanted), "doc_id").mapInArrow(_aligned(items, seeds, min_score), result.schema)
-        names = spark.createDataFrame([(k, r.item_id) for k, r in enumerate(rows)], "item long, item_id long")
-        found = stored(found.withColumnRenamed("item_id", "item").join(F.broadcast(names), "item").select(*result.columns))
-        result = result.unionByName(found)
+        items = [(r.item_id, w) for r in rows if len(w := plain_words(bytes(r.text)))]
+        if items:
+            found = texts.mapInArrow(_aligned(Items.of(*map(list, zip(*items))), min_score), result.schema)
+            result = result.unionByName(stored(found))
     best = F.max(F.struct("score", "first_word", "end_word")).alias("best")
     return result.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.score", "best.first_word", "best.end_word")
