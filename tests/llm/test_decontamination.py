@@ -82,3 +82,13 @@ def test_no_alignment_scores_above_its_bound():
     single = [highest_scores(np.isin(a, b), np.zeros(1, int))[0] for a, b in pairs]
     assert bounds.tolist() == single
     assert all(align_by_hand(a, b) <= max(0, most) for (a, b), most in zip(pairs, single))
+
+
+def test_short_questions_need_more_than_a_common_phrase(spark):
+    """Made-up texts: clean ones that share a phrase with a question, and copies of it."""
+    items = [(1, "What is the capital of France?"), (2, "Which of the following is the largest planet of all?")]
+    clean = ["They asked what is the matter with him", "It is the capital of Spain", "Read which of the following is the best for you"]
+    copies = ["Quiz: what is the capital of France? Paris", "Which of the following is the biggest planet of all? Jupiter"]
+    docs = spark.createDataFrame(list(enumerate(clean + copies)), "doc_id long, text string")
+    got = benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(3, 1), (4, 2)]

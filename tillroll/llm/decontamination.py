@@ -27,6 +27,9 @@ from tillroll.llm.hashing import plain_words, runs_of
 SEED_WORDS = 3
 #: Alignment score for each word of the item from which on a document contains it.
 MIN_SCORE = 0.4
+#: Words of an item that a document must have in order, or all if the item has fewer: shorter
+#: phrases of plain questions also stand in documents that have nothing to do with them.
+MIN_WORDS = 8
 #: Bytes of benchmark text that tasks hold at a time, about.
 BLOCK_BYTES = 4_000_000
 
@@ -53,6 +56,15 @@ def alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def common_words(item: np.ndarray, text: np.ndarray) -> int:
+    """How many words two arrays have in common, in the same order."""
+    counts = np.zeros(len(text) + 1, int)
+    for word in item:
+        counts[1:] = np.maximum(counts[1:], counts[:-1] + (text == word))
+        counts = np.maximum.accumulate(counts)
+    return int(counts[-1])
+
+
 def _windows(at: np.ndarray, length: int, end: int) -> Iterator[tuple[int, int]]:
     """Parts of a text around the seeds at ``at`` that a match of an item of ``length`` words
     can reach; parts that overlap are one."""
@@ -74,15 +86,17 @@ def highest_scores(same: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def best_match(item: np.ndarray, text: np.ndarray, at: np.ndarray, min_score: float) -> tuple[float, int, int] | None:
     """Score for each word of ``item``, and the words of ``text`` from and to which the best
-    alignment around the seeds at ``at`` reaches, if it scores ``min_score`` or more."""
-    best = None
+    alignment around the seeds at ``at`` reaches, if it scores ``min_score`` or more and has
+    enough words of the item."""
+    best, least = None, min(MIN_WORDS, len(item))
     for start, end in _windows(at, len(item), len(text)):
         part = text[start:end]
         sides = (np.isin(item, part), np.isin(part, item))
         most = min(int(highest_scores(side, np.zeros(1, int))[0]) for side in sides) / len(item)
         if most >= min_score and (best is None or most > best[0]):
             score, a, b = alignment(item, part)
-            if score / len(item) >= min_score and (best is None or score / len(item) > best[0]):
+            better = score / len(item) >= min_score and (best is None or score / len(item) > best[0])
+            if better and common_words(item, part[a:b]) >= least:
                 best = score / len(item), start + a, start + b
     return best
 
@@ -148,7 +162,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
     (exclusive, in the document) for each document that contains an item of ``benchmark``
     (item_id, text).
 
-    Texts that are null or have no words match nothing. A benchmark id that is repeated is
+    A match has at least ``MIN_WORDS`` words of the item, or all of a shorter one. Texts that
+    are null or have no words match nothing. A benchmark id that is repeated is
     given once, with its best score; rows without an id are left out."""
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
