@@ -51,6 +51,22 @@ def test_same_as_counting_all_strings(spark, monkeypatch, limits):
     assert [got[i] for i in range(len(texts))] == by_hand(texts)
 
 
+def test_periodic_text_in_one_document(spark):
+    """Made-up passages of 201 to 336 bytes that repeat a phrase, alone and inside prose."""
+    rng = random.Random(8)
+
+    def prose(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    texts = []
+    for size in (201, 202, 230, 250, 270, 300, 335, 336):
+        for period in (1, 2, 30, 60, 100, 136):
+            texts += [(prose(period) * size)[:size], prose(150) + (prose(period) * size)[:size] + prose(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == by_hand(texts)
+
+
 def test_null_and_repeated_ids_and_empty_table(spark):
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x" + text[:250]), (None, None)], "doc_id long, text string")

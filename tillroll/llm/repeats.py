@@ -10,7 +10,8 @@ Most suffixes are settled early. Each 200-byte string is filed under the smalles
 identifier in it, which equal strings share. One row stands for a run of neighbouring strings
 with the same one:
 
-1. an identifier that one run only has is unique, and so are all its strings;
+1. an identifier that one run only has is unique, and so are all its strings, since a run
+   that holds equal strings (in periodic text) is cut in two;
 2. runs with the same contents are repeated as a whole;
 3. only where runs with one identifier differ are their strings compared one by one, dealt
    out by identifier, and those of very frequent ones over several tasks.
@@ -61,9 +62,20 @@ def identifiers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return least, _joined(ids, LENGTH - size) if size < LENGTH else ids
 
 
+def _with_equal_strings(own: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The runs that hold a string more than once."""
+    ordered = np.sort(own)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return np.zeros(0, int)
+    order = np.argsort(own, kind="stable")
+    row = np.repeat(np.arange(len(first)), count)[order]
+    return np.unique(row[1:][(own[order[1:]] == own[order[:-1]]) & (row[1:] == row[:-1])])
+
+
 def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of strings with the same smallest identifier, part by part: that identifier, one of
-    the contents, the first string, and the number of strings."""
+    the contents, the first string, and the number of strings. A run with equal strings is
+    given as two, so that its identifier doesn't pass for unique."""
     for begin in range(0, len(text) - LENGTH + 1, PART):
         grams, own = identifiers(text[begin : begin + PART + LENGTH - 1])
         change = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
@@ -71,6 +83,9 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         pieces = -(-sizes // RUN)
         first = np.repeat(change, pieces) + RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
         count = np.diff(np.append(first, len(grams)))
+        cut = _with_equal_strings(own, first, count)
+        first = np.insert(first, cut + 1, first[cut] + count[cut] // 2)
+        count = np.diff(np.append(first, len(grams)))
         contents = mix(own[first] * MULTIPLIERS[1] + own[first + count - 1] * MULTIPLIERS[2] + count.astype(np.uint64))
         yield grams[first], contents, first + begin, count
 
