@@ -1,6 +1,10 @@
 from __future__ import annotations
 
-from tillroll.llm.licenses import SENTENCES, licences_of, scan
+import textwrap
+
+import pytest
+
+from tillroll.llm.licenses import RULES, SENTENCES, licences_of, scan
 
 
 def wrapped(*names: str) -> str:
@@ -17,6 +21,23 @@ def test_rules():
     assert licences_of("Copyright someone.\n\n" + wrapped("mit-grant", "mit-notice") + "\nAll rights reserved.") == ["MIT", "all-rights-reserved"]
 
 
+@pytest.mark.parametrize("width", [40, 72, 2000])
+@pytest.mark.parametrize("begin, sign, end", [("", "", ""), ("/*\n", " * ", "\n */"), ("", "# ", ""), ("", "// ", ""), ("<!--\n", "", "\n-->")])
+@pytest.mark.parametrize("rule, licence", RULES)
+def test_wrapped_notices_in_comments(rule, licence, begin, sign, end, width):
+    sentences = ["Copyright 2020 Someone", *(SENTENCES[name] for name in rule), "More text follows."]
+    if licence.startswith("BSD"):
+        notice = "\n".join(textwrap.fill(s if k < 2 else f"{k - 1}. {s}", width) for k, s in enumerate(sentences))
+    else:
+        notice = sentences[0] + "\n\n" + textwrap.fill(" ".join(sentences[1:]), width)
+    text = "import x\n" + begin + "\n".join((sign + line).rstrip() for line in notice.split("\n")) + end + "\nx.run()\n"
+    assert licences_of(text) == [licence]
+
+
+def test_odd_texts_take_no_longer():
+    assert licences_of("\n" * 300_000 + ". " * 300_000 + "# " * 300_000 + "licensed " * 100_000) == []
+
+
 def test_notices_in_prose():
     assert licences_of("A line without an end\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0. More text.") == ["MIT", "CC-BY-NC-4.0"]
     assert licences_of("We talked about the MIT License. Nobody reserved all rights.") == []

@@ -1,7 +1,7 @@
 """Licences that documents state, by known sentences and rules over them.
 
-A text is cut into sentences, which are normalised and looked up among the sentences of
-well-known licences and licence notices. A rule is a sequence of these; a document matches
+The sentences of well-known licences and licence notices are looked up in a text, whatever
+its case, line ends, punctuation and comment signs. A rule is a sequence of these; a document matches
 it if it has them in this order. Rules with more sentences come first, and use theirs up,
 so the long form of a licence isn't reported as its shorter relative too.
 """
@@ -9,7 +9,6 @@ so the long form of a licence isn't reported as its shorter relative too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,40 +55,30 @@ RULES = [
     (("reserved",), "all-rights-reserved"),
 ]
 
-_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n|(?<=\n)\s*(?:\d+\.|[-*])\s+")
-_OTHER = re.compile(r"[\W_]+")
+#: Where a sentence can begin: at the start of a line, after comment signs and the like, or
+#: after the end of another.
+_BEGIN = r"(?:(?:\A|\n)(?:[^\w\n]|_)*+|(?<=[.:;!?])\s(?:[^\w\n.:;!?]|_)*+)"
+#: What follows its last word: its end, or nothing more on the line.
+_END = r"(?=[^\w\s]*[.:;!?](?:\s|\Z)|(?:[^\w\n]|_)*+(?:\n|\Z))"
 
 
-def normalised(sentence: str) -> str:
-    """Its letters and digits in lower case, with one space between words."""
-    return _OTHER.sub(" ", sentence).strip().lower()
+def _words(sentence: str) -> list[str]:
+    return re.findall(r"[^\W_]+", sentence)
 
 
-_KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-#: What at least one known sentence begins with; other pieces need no normalising.
-_WORDS = frozenset(k.split()[0] for k in _KNOWN)
+#: Longer sentences first, as some begin like a shorter one.
+_ORDER = sorted(SENTENCES, key=lambda name: -len(SENTENCES[name]))
+_KNOWN = re.compile(_BEGIN + "(?:" + "|".join("(" + r"[\W_]++".join(_words(SENTENCES[name])) + ")" for name in _ORDER) + ")" + _END, re.I)
+#: The longest word of each sentence; a text without any of them has no known sentence.
+_TELLING = re.compile("|".join(sorted({max(_words(text), key=len).lower() for text in SENTENCES.values()})), re.I)
 
 
 def identifiers(text: str) -> list[str]:
     """Identifiers of the known sentences of a text in order. A sentence may run over several
-    lines, or be a line of its own after text without an end."""
-    found: dict[int, str] = {}
-    for pieces in (_pieces(text, _END), _pieces(text, re.compile("\n"))):
-        for at, piece in pieces:
-            first = _OTHER.split(piece[:40].strip(" \t\r\n#*/-\"'("), maxsplit=1)[0].lower()
-            if first in _WORDS and (name := _KNOWN.get(normalised(piece))):
-                found.setdefault(at, name)
-    return [found[at] for at in sorted(found)]
-
-
-def _pieces(text: str, border: re.Pattern) -> Iterator[tuple[int, str]]:
-    """The parts between borders, with the place of their first character that isn't white."""
-    start = 0
-    for match in border.finditer(text):
-        piece = text[start : match.start()]
-        yield start + len(piece) - len(piece.lstrip()), piece
-        start = match.end()
-    yield start + len(text[start:]) - len(text[start:].lstrip()), text[start:]
+    lines, also of a comment, or be a line of its own after text without an end."""
+    if not _TELLING.search(text):
+        return []
+    return [_ORDER[match.lastindex - 1] for match in _KNOWN.finditer(text)]
 
 
 def licences_of(text: str) -> list[str]:
