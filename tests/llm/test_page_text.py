@@ -25,6 +25,21 @@ def test_page_without_article_element():
     assert lines[0] == "A day out" and len(lines) == 3 and all("river" in line for line in lines[1:])
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "sidebar-right", "side", "header-fixed", "widget area"])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_wrapper_named_after_the_layout(name, element):
+    article = f"<{element}><h1>Title</h1><p>{'A long story. ' * 9}</p><div class='share'>Send it to friends</div></{element}>"
+    rest = "<div class='sidebar'><article><p>Another story in short</p></article></div><div class='comments'><article><p>I liked it</p></article></div>"
+    expected = "Title\n" + ("A long story. " * 9).strip()
+    for page in (article + rest, f"<div class='{name}'>{article}{rest}</div>", f"<div class='{name}'><nav>Home</nav><div id='{name}'>{article}</div></div>"):
+        assert main_text(f"<html><body>{page}<footer>Imprint</footer></body></html>") == expected
+    assert main_text(f"<aside class='{name}'>{article}</aside>") == ""
+
+
+def test_article_in_a_wrapper_within_main():
+    assert main_text("<main><p>Start</p><div class='has-sidebar side'><article><p>One two three</p></article></div></main>") == "Start\nOne two three"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<script>never closed <p>x</p>", "</div></p>", "<article>", "&am"])
 def test_odd_pages(page):
     assert main_text(page) == ""

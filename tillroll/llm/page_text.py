@@ -13,6 +13,7 @@ import functools
 import html
 import re
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,24 +30,57 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Elements that hold the article, and those that hold what surrounds it.
 ARTICLE, SURROUNDINGS = frozenset(("article", "main")), frozenset(("nav", "header", "footer", "aside", "form", "dialog", "menu"))
-#: Words in class, id and role attributes of regions that are not part of an article.
-NOTICES = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|comments?|replies|respond|disqus|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|related|recommended|share|sharing|social|widget|toolbar|login|search)(?![a-z])")
+#: Words in class, id and role attributes of regions that are not part of an article. Articles
+#: in regions of the first kind are comments or teasers. Those of the second also name the
+#: layout of what is around the article; "has-sidebar" and the like name nothing else.
+_WORD = r"(?i)(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(%s)(?![a-z])"
+OTHERS = re.compile(_WORD % r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|respond|disqus|related|recommended")
+LAYOUT = re.compile(_WORD % r"banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|share|sharing|social|widget|toolbar|login|search")
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|([^<]+|<)", re.S)
 _NAMES = re.compile(r"(?i)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
 
 
+class Region(NamedTuple):
+    """Where an element stands: in an article element (1), a main element (2), an article in
+    one (3), or none (0); in surroundings; in a region that its layout words mark, within
+    the article if it is in one; and how many such regions there are around it, and around
+    its article."""
+
+    article: int = 0
+    surroundings: bool = False
+    marked: bool = False
+    marks: int = 0
+    around: int = 0
+
+    def within(self, name: str, attributes: str) -> Region:
+        """The region of an element in this one. An article ends the marks around it, as a
+        wrapper of the whole page can have such a name; one in an article doesn't."""
+        if name in ARTICLE:
+            starts = not self.surroundings and self.article in ((0, 2) if name == "article" else (0,))
+            return self._replace(article=self.article + (1 if name == "article" else 2), marked=False, around=self.marks) if starts else self
+        named = " ".join(_NAMES.findall(attributes)) if name not in ("body", "html") else ""
+        surroundings = name in SURROUNDINGS and not (name == "header" and self.article) or bool(OTHERS.search(named))
+        marked = bool(LAYOUT.search(named))
+        return self._replace(surroundings=self.surroundings or surroundings, marked=self.marked or marked, marks=self.marks + marked)
+
+
 @dataclass
 class Block:
-    """``article`` and ``notice``: whether it stands in an article, or in surroundings within
-    (or without) one."""
-
-    article: bool
-    notice: bool
+    region: Region
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
+    @property
+    def article(self) -> bool:
+        return self.region.article > 0
+
+    @property
+    def notice(self) -> bool:
+        """Whether it stands in surroundings, within an article or without one."""
+        return self.region.surroundings or self.region.marked
+
     def close(self) -> bool:
         self.text = " ".join(html.unescape("".join(self.parts)).split())
         return bool(self.text)
@@ -56,8 +90,8 @@ def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order. Tags that are missing, unclosed or cut off are
     taken as browsers take them, as far as it matters here."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
-    block = Block(False, False)
+    open_tags: list[tuple[str, Region]] = []
+    block = Block(Region())
     links, at = 0, 0
     while token := _TOKEN.match(page, at):
         at = token.end()
@@ -82,7 +116,6 @@ def blocks_of(page: str) -> list[Block]:
             links = 0
         elif name not in ("a", "span") or ending:
             continue
-        article, notice = (open_tags[-1][1:] if open_tags else (False, False))
         if ending:
             names = [t[0] for t in open_tags]
             if name in names:
@@ -90,17 +123,24 @@ def blocks_of(page: str) -> list[Block]:
         elif name not in VOID and name not in INLINE:
             if name in SELF_ENDING and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-                article, notice = (open_tags[-1][1:] if open_tags else (False, False))
-            named = " ".join(_NAMES.findall(attributes)) if name not in ARTICLE | {"body", "html"} else ""
-            inner = name in ARTICLE and not notice
-            article, notice = article or inner, notice or (name in SURROUNDINGS and not (name == "header" and article)) or bool(NOTICES.search(named))
-            open_tags.append((name, article, notice))
+            open_tags.append((name, (open_tags[-1][1] if open_tags else Region()).within(name, attributes)))
         if name not in INLINE:
-            article, notice = (open_tags[-1][1:] if open_tags else (False, False))
-            block = Block(article, notice)
+            block = Block(open_tags[-1][1] if open_tags else Region())
     if block.close():
         found.append(block)
-    return found
+    return _without_side_articles(found)
+
+
+def _without_side_articles(blocks: list[Block]) -> list[Block]:
+    """The same blocks. Articles in more marked regions than others, such as teasers in a
+    sidebar, count as surroundings."""
+    articles = [b.region for b in blocks if b.article and not b.notice]
+    kind = max((r.article for r in articles), default=0)
+    least = min((r.around for r in articles if r.article == kind), default=0)
+    for block in blocks:
+        if block.region.around > least:
+            block.region = block.region._replace(marked=True)
+    return blocks
 
 
 FEATURES = ("words", "link density", "words before", "link density before", "words after", "link density after", "in article", "in surroundings", "page has article")
