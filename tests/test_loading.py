@@ -129,3 +129,12 @@ def test_inserted_rows_are_added_once(spark, edge, scratch):
     assert loading.insert_rows(edge.departments, scratch, "departments", "first").count() == first.count()
     more = spark.createDataFrame([(77, "Toys")], edge.departments.schema)
     assert_same_rows(rows_of_spark(loading.insert_rows(more, scratch, "departments")), rows_of_spark(edge.departments.unionByName(more)))
+
+
+def test_requests_without_a_time_are_inserted(spark, edge, scratch):
+    from tillroll.plans import jobs
+
+    timeless = edge.restock_requests.withColumn("requested_at", F.lit(None).cast("timestamp"))
+    for name, requests in (("some", edge.restock_requests.unionByName(timeless)), ("all", timeless)):
+        root = write_tables(edge.as_dict() | {"restock_requests": requests}, f"{scratch}/{name}")
+        assert_same_rows(rows_of_spark(jobs.insert_rows(spark, root)), rows_of_spark(requests))

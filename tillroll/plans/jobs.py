@@ -356,11 +356,12 @@ def create_tables(spark: SparkSession, root: str, target: str | None = None) ->
 def insert_rows(spark: SparkSession, root: str) -> DataFrame:
     """Append the restock requests to an empty stored requests table in two batches,
     as a first load and a later addition: everything requested before the latest
-    month, then the latest month's requests. Returns the stored table."""
+    month or without a time, then the latest month's requests. Returns the stored table."""
     from tillroll.functions.money import utc_month
 
     requests = read_table(spark, root, "restock_requests")
     latest = requests.select(F.max(utc_month("requested_at"))).scalar()
     tables_dir = store.job_dir(spark, "insert_rows")
-    loading.insert_rows(requests.filter(utc_month("requested_at") < latest), tables_dir, "restock_requests")
-    return loading.insert_rows(requests.filter(utc_month("requested_at") >= latest), tables_dir, "restock_requests")
+    later = F.coalesce(utc_month("requested_at") >= latest, F.lit(False))
+    loading.insert_rows(requests.filter(~later), tables_dir, "restock_requests")
+    return loading.insert_rows(requests.filter(later), tables_dir, "restock_requests")
