@@ -48,3 +48,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     right = [r.p.lang == r.lang and 0 <= r.p.score <= 1 for i, r in got.items() if i not in (901, 902, 903)]
     assert len(right) == 202 and np.mean(right) > 0.97
     assert docs.limit(0).select(predicted(F.col("text"), train(docs.limit(0)))).collect() == []
+
+
+def test_training_reads_whole_texts(spark):
+    """Made-up texts that begin alike and have words of their language only at the end."""
+    rng = random.Random(2)
+    rows = [(i, "xyz " * 1100 + made_up(rng, lang, 1500), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    network = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(made_up(rng, lang, 30), lang) for lang in ["aa", "bb"] * 20], "text string, lang string")
+    assert all(r.p.lang == r.lang for r in docs.select("lang", predicted(F.col("text"), network).alias("p")).collect())

@@ -12,6 +12,7 @@ documents for each language; every document is judged on its whole text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -127,15 +128,23 @@ class Network:
         return out
 
 
-def fit(texts: list[str], languages: list[str], seed: int = 1) -> Network:
-    """A network trained on labelled texts with the Adam method."""
+def drawn_words(text: str) -> list[bytes]:
+    """The words of a text, or ``WORDS`` drawn from all of it if it has more."""
+    words = words_of(text)
+    if len(words) <= WORDS:
+        return words
+    rng = np.random.default_rng(zlib.crc32(b" ".join(words)))
+    return [words[k] for k in rng.integers(0, len(words), WORDS)]
+
+
+def fit(texts: list[list[bytes]], languages: list[str], seed: int = 1) -> Network:
+    """A network trained on the words of labelled texts with the Adam method."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     network = Network.new(names, rng)
     by_size: dict[int, list[tuple[bytes, int]]] = {}
-    for text, language in zip(texts, languages):
-        words = words_of(text)
-        for word in words if len(words) <= WORDS else [words[k] for k in rng.integers(0, len(words), WORDS)]:
+    for words, language in zip(texts, languages):
+        for word in words:
             by_size.setdefault(len(word), []).append((word, names.index(language)))
     if not by_size:
         return network
@@ -157,12 +166,16 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> Network:
 def train(docs: DataFrame) -> Network:
     """A network from ``docs`` (doc_id, text, lang). Rows without text, lang or id are left out;
     of each language the first ``DOCUMENTS`` by a hash of the id are used."""
+
+    @F.pandas_udf("array<binary>")
+    def drawn(texts: pd.Series) -> pd.Series:
+        return texts.map(drawn_words)
+
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = stored(known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCUMENTS).select("doc_id").distinct())
-    part = F.substring("text", 1, 20 * WORDS)
-    rows = sorted(rows_with(known.select("doc_id", "lang", part.alias("text")), "doc_id", chosen).collect())
-    return fit([r.text for r in rows], [r.lang for r in rows])
+    rows = sorted(rows_with(known, "doc_id", chosen).select("doc_id", "lang", drawn("text").alias("words")).collect())
+    return fit([[bytes(w) for w in r.words] for r in rows], [r.lang for r in rows])
 
 
 @dataclass
