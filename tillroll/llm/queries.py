@@ -7,11 +7,14 @@ n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) or
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, fingerprints, languages, licenses, mixing, near_duplicates, page_text, repeats, secrets, toxicity
+from tillroll.llm import decontamination, filter_audit, fingerprints, languages, licenses, mixing, near_duplicates, page_text, repeats, secrets, token_files, toxicity
 from tillroll.llm.frames import read_table
+from tillroll.sources.store import job_dir
 
 #: What the label table says about a document, in the order in which the chain predicts it.
 CATEGORIES = {"low_quality": "quality = 0", "toxicity": "toxic = 1"}
@@ -94,3 +97,49 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the passages that occur more than once."""
     cut = repeats.without_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: The id that follows each document in token files.
+END_OF_TEXT = 1
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, target: str | None = None) -> DataFrame:
+    """Where each document lies in token files of the corpus, with checksums of its ids as read
+    back. ``tokenizer`` is by default word_bpe_49k.json in the folder that the environment
+    variable TOKENIZER_DIR names; the files go to ``target``, a new folder."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = job_dir(spark, "tokens", target)
+    token_files.write_tokens(read_table(spark, folder, "documents"), tokenizer, END_OF_TEXT, files)
+    return token_files.with_checksums(token_files.read_tokens(spark, files))
+
+
+_CAPITALS, _SIGNS, _INNER_BYTES = bytes(range(65, 91)), b"#$%&*|", bytes(range(0x80, 0xC0))
+
+
+def _few_words(text: bytes) -> bool:
+    return len(text.split()) < 50
+
+
+def _repetitive(text: bytes) -> bool:
+    words = text.split()
+    return 100 * len(set(words)) < 65 * len(words)
+
+
+def _shouting(text: bytes) -> bool:
+    characters = len(text.translate(None, _INNER_BYTES))
+    return 100 * (len(text) - len(text.translate(None, _CAPITALS))) > 5 * characters
+
+
+def _holds_signs(text: bytes) -> bool:
+    return any(sign in text for sign in _SIGNS)
+
+
+#: Filters by letter: fewer than 50 words; under 65% different words; over 5% capitals; signs of
+#: markup or code; a copy of an earlier document.
+FILTERS = {"A": _few_words, "B": _repetitive, "C": _shouting, "D": _holds_signs, "E": None}
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order in which they can run."""
+    masks = filter_audit.failed_filters(read_table(spark, folder, "documents"), FILTERS)
+    return filter_audit.audit(masks, read_table(spark, folder, "labels"), "".join(FILTERS))
