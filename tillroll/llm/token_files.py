@@ -49,23 +49,29 @@ class _Encoder:
 
     Most words are Latin letters, perhaps with a full stop or comma behind them. If the tokenizer
     lower-cases letters and keeps them apart from other signs, such words go straight to its
-    model, which takes half the time."""
+    model, which takes a quarter of the time."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        # The model writes each byte of a letter outside ASCII as a letter of its own.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, ord(_AFTER_LATIN))}
         samples = ["a", "Word", "Été", "straße", "don", "s", "ÅNGSTRÖM", "Żółć"]
         apart = self._ids(samples)
         if self.tokenizer.encode(" \n\t".join(samples), add_special_tokens=False).ids != sum(apart, []):
             raise ValueError("the tokenizer keeps white space between words")
         self.ends_with = dict(zip(".,;:!?", self._ids(list(".,;:!?"))))
         cut = self._ids([w + "." for w in samples]) == [ids + self.ends_with["."] for ids in apart]
-        self.direct = cut and apart == self._ids([w.lower() for w in samples], self.letters)
+        self.direct = cut and apart == [self._letters(w.lower()) for w in samples]
         self._forget()
 
-    def _ids(self, words: list[str], tokenizer: Tokenizer | None = None) -> list[list[int]]:
-        return [e.ids for e in (tokenizer or self.tokenizer).encode_batch_fast(words, add_special_tokens=False)]
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, word: str) -> list[int]:
+        """Ids of a word of lower-case Latin letters."""
+        return [token.id for token in self.model.tokenize(word if word.isascii() else word.translate(self.written))]
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = defaultdict(itertools.count().__next__)
@@ -78,8 +84,7 @@ class _Encoder:
         stems = [w[:-1] if w[-1] in self.ends_with else w for w in words]
         # Lower case can end a run of letters: a dotted capital I becomes i and a mark.
         stems = [low if (low := s.lower()).isalpha() and max(s) < _AFTER_LATIN else None for s in stems]
-        letters = list(set(stems) - {None})
-        ids = dict(zip(letters, self._ids(letters, self.letters)))
+        ids = {s: self._letters(s) for s in set(stems) - {None}}
         others = iter(self._ids([w for w, s in zip(words, stems) if s is None]))
         return [next(others) if s is None else ids[s] + self.ends_with.get(w[-1], []) for w, s in zip(words, stems)]
 
