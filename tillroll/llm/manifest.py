@@ -23,7 +23,8 @@ from tillroll.llm.frames import small_side, stored
 from tillroll.operators.ranking import SortKey, asc, global_ranks, grouped_row_numbers
 
 WIDTH = 3
-#: Ways of one step are broadcast up to this many rows (about 30 MB), longer ones up to fewer.
+#: Ways of two steps are broadcast up to half this many rows (about 25 MB), longer ones up to
+#: fewer. Ways of one step are nearly as many as the rows, so they are always shuffled.
 BROADCAST_WAYS = 100_000
 
 
@@ -69,7 +70,7 @@ def _grow(nodes: DataFrame, longest: int) -> tuple[list[DataFrame], DataFrame]:
 
 def _further(ways: DataFrame, onward: DataFrame, reach: int) -> DataFrame:
     """``ways`` (to, steps and other columns) continued by ``onward`` from where they end."""
-    next_ways = small_side(onward.select(F.col("from").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more")), BROADCAST_WAYS // reach)
+    next_ways = small_side(onward.select(F.col("from").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more")), BROADCAST_WAYS // reach if reach > 1 else 0)
     joined = ways.join(next_ways, "to", "left")
     return joined.withColumns({"to": F.coalesce("next", "to"), "steps": F.when(F.col("more").isNull(), F.col("steps")).otherwise(F.concat("steps", "more"))}).drop("next", "more")
 
