@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("departments", "products", "customers", "retail_orders", "order_items", "restock_requests", "price_updates")
+TABLES = ("departments", "products", "customers", "retail_orders", "order_items", "restock_requests", "price_updates", "stock_movements")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

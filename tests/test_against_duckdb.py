@@ -7,8 +7,8 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tillroll.functions import sql_functions
-from tillroll.operators import basics, calendar, customers, integrity, maintenance, sales
-from tillroll.plans import jobs, streams
+from tillroll.operators import assortment, basics, calendar, customers, history, integrity, maintenance, sales, spelling
+from tillroll.plans import jobs, operations, streams
 from tillroll.sources import loading
 from tillroll.streaming import maintained, price_audit
 
@@ -102,6 +102,15 @@ CASES = {
     "date_minus_interval": (jobs.last_week_orders, basics.LAST_WEEK_ORDERS_SQL),
     "table_scan": (jobs.table_scan, basics.TABLE_SCAN_SQL),
     "create_tables": (jobs.create_tables, basics.CREATE_TABLES_SQL),
+    "product_price_history": (jobs.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
+    "line_price_vs_catalogue": (jobs.line_price_vs_catalogue, history.LINE_PRICE_VS_CATALOGUE_SQL),
+    "stockout_periods": (jobs.stockout_periods, history.STOCKOUT_PERIODS_SQL),
+    "restock_lead_time": (jobs.restock_lead_time, history.RESTOCK_LEAD_TIME_SQL),
+    "products_bought_together": (jobs.products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "sales_cube": (jobs.sales_cube, assortment.SALES_CUBE_SQL),
+    "restock_proposals": (jobs.restock_proposals, assortment.RESTOCK_PROPOSALS_SQL),
+    "unify_cities_and_statuses": (jobs.unify_cities_and_statuses, spelling.UNIFY_CITIES_AND_STATUSES_SQL),
+    "run_daily_operations": (operations.run_daily_operations, operations.RUN_DAILY_OPERATIONS_SQL),
     "insert_rows": (jobs.insert_rows, basics.INSERT_ROWS_SQL),
 }
 

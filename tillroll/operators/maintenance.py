@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import CANCELLED, PENDING, PRODUCTS
@@ -154,6 +155,19 @@ def apply_price_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+PRICE_MARK = T.StructType([T.StructField("changed_at", T.TimestampType()), T.StructField("update_id", T.LongType())])
+
+
+def merge_price_feed(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """``apply_price_updates`` for one of several feeds that can come late or again: ``price_mark``
+    in ``products`` is the last update that a price comes from (null if none), and only later
+    updates count. So any order of feeds gives the same catalogue, with its new marks."""
+    latest = latest_prices(updates).select("product_id", F.col("new_price").alias("_new"), F.col("_latest").cast(PRICE_MARK).alias("_mark"))
+    later = F.col("_mark").isNotNull() & (F.col("price_mark").isNull() | (F.col("_mark") > F.col("price_mark")))
+    merged = {"unit_price": F.when(later, F.col("_new")).otherwise(F.col("unit_price")), "price_mark": F.when(later, F.col("_mark")).otherwise(F.col("price_mark"))}
+    return products.join(latest, "product_id", "left").withColumns(merged).select(*PRODUCTS.fieldNames(), "price_mark")
+
+
 def price_change_audit(old_products: DataFrame, new_products: DataFrame, changed_at) -> DataFrame:
     """One row per product in both snapshots whose price differs (null against a value
     differs, two nulls are equal), stamped with ``changed_at``."""

@@ -18,10 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import sql_functions
-from tillroll.operators import approx, basics, calendar, customers, integrity, maintenance, sales
-from tillroll.schema import PRICE_UPDATES
+from tillroll.operators import approx, assortment, basics, calendar, customers, history, integrity, maintenance, sales, spelling
+from tillroll.operators.ranking import materialize
+from tillroll.schema import PRICE_UPDATES, PRODUCTS
 from tillroll.sources import loading, store
 from tillroll.sources.tables import RetailTables, load_tables, read_table
 
@@ -132,6 +134,24 @@ approx_product_buyers = report(approx.approx_product_buyers)
 approx_order_value_quantiles = report(approx.approx_order_value_quantiles)
 
 
+line_price_vs_catalogue = report(history.line_price_vs_catalogue)
+products_bought_together = report(assortment.products_bought_together)
+sales_cube = report(assortment.sales_cube)
+restock_proposals = report(assortment.restock_proposals)
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.product_price_history(read_table(spark, root, "products"), read_table(spark, root, "price_updates"))
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    return history.stockout_periods(read_table(spark, root, "products"), read_table(spark, root, "stock_movements"))
+
+
+def restock_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return history.restock_lead_time(*[read_table(spark, root, name) for name in ("products", "restock_requests", "stock_movements")])
+
+
 # SQL functions ---------------------------------------------------------------
 
 
@@ -233,11 +253,16 @@ def _feed_stamp(updates: DataFrame) -> tuple[dt.datetime | None, str]:
 def apply_price_updates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the price feed into the catalogue, append the net changes to the price audit
     table and store the new catalogue. The next feed into the same ``target`` starts from the
-    catalogue stored there; the audit holds each feed once, also if a run is repeated."""
+    catalogue stored there, which remembers the update behind each price: an older feed that
+    comes late or again changes nothing. The audit holds each feed once, also if a run is repeated."""
     updates = read_table(spark, root, "price_updates")
     out = store.job_dir(spark, "apply_price_updates", target)
-    before = _catalogue(spark, root, out + "/products")
-    after = maintenance.apply_price_updates(before, updates)
+    stored = store.current_snapshot(spark, out + "/products")
+    if stored is None:
+        before = read_table(spark, root, "products").withColumn("price_mark", F.lit(None).cast(maintenance.PRICE_MARK))
+    else:
+        before = spark.read.schema(T.StructType([*PRODUCTS.fields, T.StructField("price_mark", maintenance.PRICE_MARK)])).parquet(stored)
+    after = maintenance.merge_price_feed(before, updates)
     stamp, feed = _feed_stamp(updates)
     store.append_batch(maintenance.price_change_audit(before, after, stamp), out + "/price_audit", feed)
     return read_table_at(spark, store.write_snapshot(after, out + "/products"), "products")
@@ -254,6 +279,16 @@ def price_change_audit(spark: SparkSession, root: str, target: str | None = None
     return store.read_batches(spark, audit_dir, audit.schema)
 
 
+def unify_cities_and_statuses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the customers and orders with unified cities and statuses, and list what changed."""
+    clients, orders = read_table(spark, root, "customers"), read_table(spark, root, "retail_orders")
+    out = store.job_dir(spark, "unify_cities_and_statuses", target)
+    spellings = materialize(spelling.city_spellings(clients))
+    store.write_snapshot(spelling.unify_cities(clients, spellings), out + "/customers")
+    store.write_snapshot(orders.withColumn("status", spelling.unified_status()), out + "/retail_orders")
+    return spelling.corrections(clients, spellings, orders)
+
+
 def read_table_at(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from tillroll.schema import SCHEMAS
 

@@ -81,6 +81,15 @@ PRICE_UPDATES = T.StructType(
     ]
 )
 
+STOCK_MOVEMENTS = T.StructType(
+    [
+        T.StructField("movement_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("qty_change", T.IntegerType()),
+        T.StructField("moved_at", T.TimestampType()),
+    ]
+)
+
 PRICE_AUDIT = T.StructType(
     [
         T.StructField("update_id", T.LongType()),
@@ -100,6 +109,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_items": ORDER_ITEMS,
     "restock_requests": RESTOCK_REQUESTS,
     "price_updates": PRICE_UPDATES,
+    "stock_movements": STOCK_MOVEMENTS,
 }
 
 # The five base tables of the reporting layer, parents before children.
