@@ -63,6 +63,26 @@ def test_same_components_as_all_pairs(spark, group_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_groups_keep_links_just_above_the_limit(spark):
+    """Made-up texts around one long passage, most of them too far apart to be linked, so that
+    buckets far above ``group_rows`` hold many components."""
+    rng = random.Random(1)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for i in range(120):
+        own = [f"t{i}w{k}" for k in range(rng.choice([14, 18, 22, 30]))]
+        texts.append(" ".join(passage + own))
+        if i % 3 == 0:
+            # Between 75% and 80% of the shingles in common.
+            words = passage + own
+            texts.append(" ".join(words + [f"x{i}w{k}" for k in range(round((len(words) - 4) * rng.uniform(0.26, 0.33)))]))
+    rows = list(enumerate(rng.sample(texts, len(texts))))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), group_rows=60).collect()
+    expected = brute_force(rows)
+    assert 60 < len({root for _, root in expected.values()}) < 125
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     text = "these seven words make up a document"
     rows = [(None, text), (3, text), (3, text), (5, text), (5, "another text under the same key")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.store import shared_work_dir
+from tillroll.sources.store import job_dir, shared_work_dir
 
 #: A list of keys is broadcast up to this many rows (about 50 MB as a hash table);
 #: a longer one is joined by a shuffle.
@@ -23,6 +23,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read from there. For tables that a
+    loop derives from one another: what Spark infers about their columns is forgotten each
+    time, while a checkpoint keeps it and it grows with every round."""
+    spark = df.sparkSession
+    folder = job_dir(spark, "written")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` (already stored) marked for broadcast if it has at most ``rows`` rows, so that it
     can be sent to every executor, else as it is."""

@@ -11,8 +11,10 @@ bucket.
   pairs. Links are confirmed on the full sets.
 * A failed comparison with one hub must hide no link. A bucket that holds several
   components afterwards is settled in one task if it is small. Larger ones, such as those
-  of short documents around one very common line, are cut again by longer bands; what is
-  still large then gets further hubs, twice as many each time, until it is small enough.
+  of short documents around one very common line, are dealt out anew by rare shingles: two
+  sets at 75% similarity always share one of the rarest quarter (plus one) of each. What is
+  still large then gets further hubs, twice as many each time, until it is small enough. So
+  no bucket loses a link, whatever its size.
 
 With the default 30 bands of 5 bins, a pair at 75% similarity shares a bucket with a
 probability of 0.9997, one at 80% of 0.99999.
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.frames import row_key, rows_with, rows_without, stored
+from tillroll.llm.frames import row_key, rows_with, rows_without, stored, written
 from tillroll.llm.hashing import MULTIPLIERS, mix, shingle_set
 
 BANDS, BINS_PER_BAND = 30, 5
@@ -40,9 +42,9 @@ STAR_SLICE = 500
 GROUP_ROWS = 2000
 #: ... if their sets have at most this many shingles in all (8 bytes each).
 GROUP_SHINGLES = 4_000_000
-#: Bands and bins in each by which larger buckets are cut again: a pair at 75% similarity
-#: meets with a probability of 0.999, one at 30% with 0.0007.
-FINER = 120, 10
+#: Counters by which rare shingles are told from frequent ones. Shingles that share a counter
+#: count as more frequent than they are, which costs time only.
+COUNTERS = 1 << 20
 
 
 @functools.cache
@@ -145,17 +147,33 @@ def _stars(members: DataFrame, hubs_per_bucket: int) -> tuple[DataFrame, DataFra
     return pairs, hubs
 
 
-def _cut_finer(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The same nodes in buckets of longer bands."""
+def _shared_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The same nodes in buckets of those that share a rare shingle, which all pairs at
+    ``percent`` similarity do."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for hashes in batch.column("hashes"):
+                np.add.at(found, np.frombuffer(hashes.as_buffer(), np.uint64) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["counter", "n"])
+
+    nodes = stored(members.select("node", "first_id", "size", "root").distinct().join(sets, "node"))
+    counted = nodes.select("hashes").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted["counter"]] = counted["n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = band_keys(np.frombuffer(row.pop("hashes"), np.uint64), *FINER).view(np.int64)
+                hashes = np.frombuffer(row.pop("hashes"), np.uint64)
+                often = frequency[hashes % np.uint64(COUNTERS)]
+                rare = np.lexsort((hashes, often))[: len(hashes) - -(-percent * len(hashes) // 100) + 1]
+                keys = hashes[rare[often[rare] > 1]].view(np.int64)
                 yield pa.RecordBatch.from_pydict({"band": keys} | {k: np.full(len(keys), v) for k, v in row.items()})
 
-    nodes = members.select("node", "first_id", "size", "root").distinct()
-    return nodes.join(sets, "node").mapInArrow(run, "band long, node long, first_id long, size long, root long")
+    return nodes.select("node", "first_id", "size", "root", "hashes").mapInArrow(run, "band long, node long, first_id long, size long, root long")
 
 
 def _still_apart(members: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -165,7 +183,7 @@ def _still_apart(members: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataF
     rest = stored(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     buckets = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("node")).alias("who")).where("low != high")
     buckets = buckets.groupBy("members", "shingles", "who").agg(F.min("band").alias("band"))
-    return stored(rest.join(buckets.drop("who"), "band"))
+    return written(rest.join(buckets.drop("who"), "band"))
 
 
 def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, bands: i
         small = F.expr(f"members <= {group_rows} AND shingles <= {GROUP_SHINGLES}")
         links = links.unionByName(stored(_links_within(rest.where(small), sets, percent)))
         rest = rest.where(~small)
-        members = stored(rest if step else _cut_finer(rest, sets))
+        members = rest if step else written(_shared_rare_shingles(rest, sets, percent))
         step += 1
     roots = components(links, "node", "hub")
 
