@@ -13,12 +13,12 @@ import argparse
 import inspect
 import sys
 
-from tillroll.plans import jobs, streams
+from tillroll.plans import jobs, operations, streams
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, streams):
+    for module in (jobs, operations, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -231,8 +231,9 @@ def revenue_by_department_category(t: RetailTables) -> DataFrame:
     sold = product_totals(t).select("product_id", "revenue")
     return (
         sold.join(product_departments(t.products, t.departments), "product_id", "inner")
-        .groupBy("dept_name", "category")
+        .groupBy("dept_id", "dept_name", "category")
         .agg(total(F.sum("revenue")).alias("revenue"))
+        .drop("dept_id")
     )
 
 
