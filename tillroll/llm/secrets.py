@@ -26,6 +26,8 @@ KINDS = ("assign", "access", "hex", "random")
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 #: Log-likelihood ratio from which on a token counts as random.
 MIN_RATIO = 12.0
+#: Spans that are gathered at a time; a longer list would be copied for each new one.
+BLOCK = 500
 #: Documents that ordinary words are taken from in training, at most.
 SAMPLE_ROWS = 2_000
 #: Pairs of characters that the overall frequencies weigh as much as.
@@ -49,18 +51,37 @@ def _pairs(token: Column) -> Column:
     return F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: a * _N + b)
 
 
+#: How names of files, pages, variables and records are put together from words a, b and c (with
+#: a capital: A, B, C). Any digit stands for all, and # for a hexadecimal identifier in groups.
+IDENTIFIERS = (
+    "a_b_c", "a-b-c", "/a/b/c", "aBC", "BCB", "A_A_A", "a=b/c",
+    "a/2021/03/15/b-c", "a_2023-01-15_b_c", "A_20230115_143000_b", "/a/b3/c-2/a", "a10_b20/c", "12345678901234567890123", "#",
+)
+
+
+def _identifiers() -> Column:
+    """One token in each of the forms of ``IDENTIFIERS``, from the columns a, b and c."""
+    digest = F.sha2(F.concat("a", "b", "c"), 256)
+    groups = F.concat_ws("-", *[F.substring(digest, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    values = {"a": F.lower("a"), "b": F.lower("b"), "c": F.lower("c"), "A": F.upper("a"), "B": F.initcap("b"), "C": F.initcap("c"), "#": groups}
+    return F.array(*[F.concat(*[values.get(sign, F.lit(sign)) for sign in form]) for form in IDENTIFIERS])
+
+
 def training_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``token`` and ``random`` (the label): words and identifiers of ``rows`` documents at
-    most, taken in the order of a hash, and as many digests in the usual spelling of
+    """``token`` and ``random`` (the label): identifiers made of the words of ``rows`` documents
+    at most, taken in the order of a hash, and as many digests in the usual spelling of
     keys, letters of both cases and digits."""
     # The lowest hashes are sought among twice as many rows as needed, not among all of them, so
     # the task that sorts them reads the same amount however large the table is.
     place, count = F.xxhash64("doc_id"), docs.agg(F.count("text")).first()[0]
     highest = min(2**63 - 1, 2 * rows * 2**64 // max(count, 1) - 2**63)
     texts = docs.where(F.col("text").isNotNull() & (place <= F.lit(highest).cast("long"))).select("doc_id", "text").orderBy(place, "doc_id").limit(rows)
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z_-]{5,})"), 1)).alias("token"), F.lit(False).alias("random"))
+    threes = F.regexp_extract_all("text", F.lit("(?:[A-Za-z]+[^A-Za-z]+){2}[A-Za-z]+"), 0)
+    threes = texts.select(F.explode(threes).alias("three")).select(F.split("three", "[^A-Za-z]+").alias("w"))
+    threes = threes.select(*[F.get("w", F.lit(i)).alias(name) for i, name in enumerate("abc")])
+    ordinary = threes.select(F.get(_identifiers(), F.pmod(F.xxhash64("a", "b", "c"), F.lit(len(IDENTIFIERS))).cast("int")).alias("token"), F.lit(False).alias("random"))
     keys = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
-    return words.unionByName(docs.sparkSession.range(rows).select(keys.alias("token"), F.lit(True).alias("random")))
+    return ordinary.unionByName(docs.sparkSession.range(rows).select(keys.alias("token"), F.lit(True).alias("random")))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -84,21 +105,37 @@ def _ratio(token: Column, weights: list[float]) -> Column:
     return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
+def _gathered(items: Column, kind: str, step) -> Column:
+    """Goes through an array from left to right with a place ``at`` (from 0) and a list ``out`` of
+    type ``kind``, as ``step`` changes them, and returns both. The list grows in blocks, so the
+    time is in proportion to its length for all but huge ones."""
+    none = F.array().cast(kind)
+
+    def block(state: Column, some: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("out"))
+        return F.aggregate(some, start, step, lambda new: F.struct(new["at"].alias("at"), F.concat(state["out"], new["out"]).alias("out")))
+
+    def run(found: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(found) / BLOCK).cast("int")), lambda i: F.slice(found, i * BLOCK + 1, F.lit(BLOCK)))
+        return F.aggregate(blocks, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("out")), block)
+
+    return F.get(F.transform(F.array(items), run), F.lit(0))
+
+
 def _spans(text: Column, kind: str, pattern: str, accepted: Column | None = None) -> Column:
     """Matches of ``pattern`` from left to right with their places in code points. The text
     between the matches gives the places; ``accepted`` tells which matches stay (all)."""
     if accepted is None:
         accepted = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda _: F.lit(True))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"), accepted.alias("ok"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["ok"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(piece["ok"], F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(pattern), _gathered(pieces, _SPAN, step)["out"]).otherwise(F.array().cast(_SPAN))
 
 
 def secret_spans(text: Column, weights: list[float], min_ratio: float = MIN_RATIO) -> Column:
