@@ -59,12 +59,13 @@ IDENTIFIERS = (
 )
 
 
-def _identifiers() -> Column:
-    """One token in each of the forms of ``IDENTIFIERS``, from the columns a, b and c."""
+def _identifier() -> Column:
+    """A token in one of the forms of ``IDENTIFIERS``, from the columns a, b and c."""
     digest = F.sha2(F.concat("a", "b", "c"), 256)
     groups = F.concat_ws("-", *[F.substring(digest, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     values = {"a": F.lower("a"), "b": F.lower("b"), "c": F.lower("c"), "A": F.upper("a"), "B": F.initcap("b"), "C": F.initcap("c"), "#": groups}
-    return F.array(*[F.concat(*[values.get(sign, F.lit(sign)) for sign in form]) for form in IDENTIFIERS])
+    chosen = F.pmod(F.xxhash64("a", "b", "c"), F.lit(len(IDENTIFIERS)))
+    return F.coalesce(*[F.when(chosen == i, F.concat(*[values.get(sign, F.lit(sign)) for sign in form])) for i, form in enumerate(IDENTIFIERS)])
 
 
 def training_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -79,7 +80,7 @@ def training_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     threes = F.regexp_extract_all("text", F.lit("(?:[A-Za-z]+[^A-Za-z]+){2}[A-Za-z]+"), 0)
     threes = texts.select(F.explode(threes).alias("three")).select(F.split("three", "[^A-Za-z]+").alias("w"))
     threes = threes.select(*[F.get("w", F.lit(i)).alias(name) for i, name in enumerate("abc")])
-    ordinary = threes.select(F.get(_identifiers(), F.pmod(F.xxhash64("a", "b", "c"), F.lit(len(IDENTIFIERS))).cast("int")).alias("token"), F.lit(False).alias("random"))
+    ordinary = threes.select(_identifier().alias("token"), F.lit(False).alias("random"))
     keys = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
     return ordinary.unionByName(docs.sparkSession.range(rows).select(keys.alias("token"), F.lit(True).alias("random")))
 
