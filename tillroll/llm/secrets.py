@@ -76,7 +76,7 @@ def training_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     # the task that sorts them reads the same amount however large the table is.
     place, count = F.xxhash64("doc_id"), docs.agg(F.count("text")).first()[0]
     highest = min(2**63 - 1, 2 * rows * 2**64 // max(count, 1) - 2**63)
-    texts = docs.where(F.col("text").isNotNull() & (place <= F.lit(highest).cast("long"))).select("doc_id", "text").orderBy(place, "doc_id").limit(rows)
+    texts = docs.where(F.col("text").isNotNull() & (place <= F.lit(highest).cast("long"))).select("doc_id", "text").orderBy(place, "doc_id").limit(rows).repartition(32)
     threes = F.regexp_extract_all("text", F.lit("(?:[A-Za-z]+[^A-Za-z]+){2}[A-Za-z]+"), 0)
     threes = texts.select(F.explode(threes).alias("three")).select(F.split("three", "[^A-Za-z]+").alias("w"))
     threes = threes.select(*[F.get("w", F.lit(i)).alias(name) for i, name in enumerate("abc")])
