@@ -74,6 +74,17 @@ def test_copy_with_every_fifth_word_replaced(spark, exact_copies):
     assert sorted((r.doc_id, round(r.score, 9)) for r in got) == [(0, 0.6)] + [(i, 1.0) for i in range(1, exact_copies + 1)]
 
 
+@pytest.mark.parametrize("length", range(6, 16))
+def test_short_items_with_replaced_words(spark, length):
+    """Made-up items of 6 to 15 words, with every word replaced in turn, and any two of the longer ones."""
+    item = [f"w{i}" for i in range(length)]
+    replaced = [{i} for i in range(length)] + [{i, j} for i in range(length) for j in range(i) if length >= 11]
+    texts = [" ".join(["before", *("new" if i in gone else w for i, w in enumerate(item)), "after"]) for gone in replaced]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert got.count() == len(texts)
+
+
 def test_no_alignment_scores_above_its_bound():
     rng = random.Random(3)
     pairs = [([rng.randrange(9) for _ in range(rng.randrange(1, 12))], [rng.randrange(9) for _ in range(rng.randrange(1, 9))]) for _ in range(300)]

@@ -13,6 +13,7 @@ each of which is matched with all documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,9 +28,10 @@ from tillroll.llm.hashing import plain_words, runs_of
 SEED_WORDS = 3
 #: Alignment score for each word of the item from which on a document contains it.
 MIN_SCORE = 0.4
-#: Words of an item that a document must have in order, or all if the item has fewer: shorter
-#: phrases of plain questions also stand in documents that have nothing to do with them.
-MIN_WORDS = 8
+#: Words of an item that a document must have in order. Of a shorter item it must have
+#: ``MIN_SHARE``: shorter phrases of plain questions also stand in documents that have nothing
+#: to do with them.
+MIN_WORDS, MIN_SHARE = 8, 0.75
 #: Bytes of benchmark text that tasks hold at a time, about.
 BLOCK_BYTES = 4_000_000
 
@@ -65,6 +67,11 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return int(counts[-1])
 
 
+def least_words(length: int) -> int:
+    """How many words of an item of ``length`` words a document must have in order."""
+    return min(MIN_WORDS, math.ceil(MIN_SHARE * length))
+
+
 def _windows(at: np.ndarray, length: int, end: int) -> Iterator[tuple[int, int]]:
     """Parts of a text around the seeds at ``at`` that a match of an item of ``length`` words
     can reach; parts that overlap are one."""
@@ -88,7 +95,7 @@ def best_match(item: np.ndarray, text: np.ndarray, at: np.ndarray, min_score: fl
     """Score for each word of ``item``, and the words of ``text`` from and to which the best
     alignment around the seeds at ``at`` reaches, if it scores ``min_score`` or more and has
     enough words of the item."""
-    best, least = None, min(MIN_WORDS, len(item))
+    best, least = None, least_words(len(item))
     for start, end in _windows(at, len(item), len(text)):
         part = text[start:end]
         sides = (np.isin(item, part), np.isin(part, item))
@@ -96,7 +103,9 @@ def best_match(item: np.ndarray, text: np.ndarray, at: np.ndarray, min_score: fl
         if most >= min_score and (best is None or most > best[0]):
             score, a, b = alignment(item, part)
             better = score / len(item) >= min_score and (best is None or score / len(item) > best[0])
-            if better and common_words(item, part[a:b]) >= least:
+            # Words beside a replaced one may lie just outside of the alignment, as they add nothing.
+            rest = max(0, len(item) - (b - a))
+            if better and common_words(item, part[max(0, a - rest) : b + rest]) >= least:
                 best = score / len(item), start + a, start + b
     return best
 
@@ -162,7 +171,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
     (exclusive, in the document) for each document that contains an item of ``benchmark``
     (item_id, text).
 
-    A match has at least ``MIN_WORDS`` words of the item, or all of a shorter one. Texts that
+    A match has at least ``MIN_WORDS`` words of the item, or three quarters of a shorter one, so
+    items of six words or more are also found with a word replaced. Texts that
     are null or have no words match nothing. A benchmark id that is repeated is
     given once, with its best score; rows without an id are left out."""
     spark = docs.sparkSession
