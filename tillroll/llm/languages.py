@@ -11,7 +11,6 @@ documents for each language; every document is judged on its whole text.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -32,7 +31,6 @@ PIECE = 24
 #: Words that a task remembers, and bytes of text that it splits at a time.
 REMEMBERED, SLICE = 200_000, 2_000_000
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -220,7 +218,7 @@ def predicted(text: Column, network: Network) -> Column:
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             for start, some in _slices(texts if network.languages else []):
                 for k, p in enumerate(reader(some), start):
-                    if texts[k] and _LETTER.search(texts[k]):
+                    if any(map(str.isalpha, texts[k] or "")):
                         names[k], scores[k] = network.languages[int(p.argmax())], min(1.0, float(p.max()))
             yield pd.DataFrame({"lang": names, "score": scores})
 
