@@ -4,7 +4,12 @@ import textwrap
 
 import pytest
 
-from tillroll.llm.licenses import RULES, SENTENCES, licences_of, scan
+from tillroll.llm import licenses
+from tillroll.llm.licenses import RULES, SENTENCES, identifiers, scan
+
+
+def licences_of(text: str) -> list[str]:
+    return licenses.licences_of(identifiers(text))
 
 
 def wrapped(*names: str) -> str:
@@ -29,11 +34,25 @@ def test_wrapped_notices_in_comments(rule, licence, begin, sign, end, width):
     if licence.startswith("BSD"):
         notice = "\n".join(textwrap.fill(s if k < 2 else f"{k - 1}. {s}", width) for k, s in enumerate(sentences))
     else:
-        notice = sentences[0] + "\n\n" + textwrap.fill(" ".join(sentences[1:]), width)
+        paragraphs = " ".join(s if s[-1] in ".:;" else f"{s}\n" for s in sentences[1:]).split("\n")
+        notice = sentences[0] + "\n\n" + "\n".join(textwrap.fill(p, width) for p in paragraphs)
     text = "import x\n" + begin + "\n".join((sign + line).rstrip() for line in notice.split("\n")) + end + "\nx.run()\n"
     assert licences_of(text) == [licence]
 
 
+@pytest.mark.parametrize("names", ["the University nor the names of its contributors", "Some Company, Inc. nor the names of other contributors", "the copyright holder nor the names of its\n# contributors"])
+def test_names_in_sentences(names):
+    bsd = wrapped("bsd-grant", "bsd-source", "bsd-binary")
+    assert licences_of(f"{bsd}\n{SENTENCES['bsd-names'].replace('<name>', names)}") == ["BSD-3-Clause"]
+    assert licences_of(f"{bsd}\nNeither the name of {names} is known.") == ["BSD-2-Clause"]
+
+
+def test_identifier_lines():
+    assert licences_of("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;") == ["GPL-2.0-or-later"]
+    assert licences_of("# SPDX-License-Identifier: GPL-2.0-only\n") == ["GPL-2.0-only"]
+    assert licences_of("SPDX-License-Identifier: Unheard-Of") == []
+
+
 def test_odd_texts_take_no_longer():
     assert licences_of("\n" * 300_000 + ". " * 300_000 + "# " * 300_000 + "licensed " * 100_000) == []
 
