@@ -36,6 +36,32 @@ def test_wrapper_named_after_the_layout(name, element):
     assert main_text(f"<aside class='{name}'>{article}</aside>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='ads-enabled'>", "<div class='comments-open'>", "<div id='promo-layout'>", "<form id='page' action='/'>", "<div><form><div class='related'>"])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_wrapper_named_after_comments_or_adverts(wrapper, element):
+    """Made-up pages. The reader's comments are articles too."""
+    story = ("A long story. " * 9).strip()
+    page = f"<nav><a href='/'>Home</a></nav><{element}><h1>Title</h1><p>{story}</p></{element}><div class='comments'><article><p>I liked it</p></article><article><p>So did I</p></article></div>"
+    assert main_text(f"<html><body>{wrapper}{page}</body></html>") == f"Title\n{story}"
+
+
+def test_comments_that_are_articles_do_not_replace_the_story():
+    story = ("A long story. " * 19).strip()
+    page = f"<div><h1>The title of it</h1><p>{story}</p></div><div class='comments'><article><p>{'I liked it. ' * 9}</p></article></div>"
+    assert main_text(page) == main_text(f"<body><form action='/'>{page}</form></body>") == f"The title of it\n{story}"
+
+
+def test_short_page_keeps_its_heading():
+    text = "The office is closed on Monday and opens again on Tuesday at nine"
+    assert main_text(f"<h1>Opening hours</h1><p>{text}</p>") == f"Opening hours\n{text}"
+    assert main_text(f"<nav><a href='/'>Home</a></nav><h1>Opening hours</h1><p>{text}</p>") == f"Opening hours\n{text}"
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation encoding='tex'>E = mc^2</annotation></semantics></math>"
+    assert main_text(f"<article><p>So {formula} holds.</p></article>") == "So E=mc2 holds."
+
+
 def test_article_in_a_wrapper_within_main():
     assert main_text("<main><p>Start</p><div class='has-sidebar side'><article><p>One two three</p></article></div></main>") == "Start\nOne two three"
 

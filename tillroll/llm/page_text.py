@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose contents are never text of the page.
-HIDDEN = ("script", "style", "noscript", "template", "textarea", "select", "title", "svg", "iframe", "object", "math", "button")
+HIDDEN = ("script", "style", "noscript", "template", "textarea", "select", "title", "svg", "iframe", "object", "annotation", "annotation-xml", "button")
+#: Elements of formulas, which stand within a sentence.
+FORMULA = "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd"
 #: Elements within a block; all others end it.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(FORMULA.split()) | frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an element of the same kind ends.
@@ -45,24 +48,30 @@ class Region(NamedTuple):
     """Where an element stands: in an article element (1), a main element (2), an article in
     one (3), or none (0); in surroundings; in a region that its layout words mark, within
     the article if it is in one; and how many such regions there are around it, and around
-    its article."""
+    its article. ``doubtful`` numbers articles in regions that are named as comments, adverts
+    and the like, or in forms: a wrapper of the whole page can be such a region too."""
 
     article: int = 0
     surroundings: bool = False
     marked: bool = False
     marks: int = 0
     around: int = 0
+    doubtful: int = 0
+    firm: bool = False
 
-    def within(self, name: str, attributes: str) -> Region:
+    def within(self, name: str, attributes: str, number: int) -> Region:
         """The region of an element in this one. An article ends the marks around it, as a
         wrapper of the whole page can have such a name; one in an article doesn't."""
         if name in ARTICLE:
+            if self.surroundings and not self.firm and not self.article:
+                return self._replace(article=1 if name == "article" else 2, surroundings=False, marked=False, around=0, doubtful=number)
             starts = not self.surroundings and self.article in ((0, 2) if name == "article" else (0,))
             return self._replace(article=self.article + (1 if name == "article" else 2), marked=False, around=self.marks) if starts else self
         named = " ".join(_NAMES.findall(attributes)) if name not in ("body", "html") else ""
-        surroundings = name in SURROUNDINGS and not (name == "header" and self.article) or bool(OTHERS.search(named))
+        firm = name in SURROUNDINGS and name != "form" and not (name == "header" and self.article)
+        surroundings = firm or name == "form" or bool(OTHERS.search(named))
         marked = bool(LAYOUT.search(named))
-        return self._replace(surroundings=self.surroundings or surroundings, marked=self.marked or marked, marks=self.marks + marked)
+        return self._replace(surroundings=self.surroundings or surroundings, marked=self.marked or marked, marks=self.marks + marked, firm=self.firm or firm)
 
 
 @dataclass
@@ -123,12 +132,30 @@ def blocks_of(page: str) -> list[Block]:
         elif name not in VOID and name not in INLINE:
             if name in SELF_ENDING and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            open_tags.append((name, (open_tags[-1][1] if open_tags else Region()).within(name, attributes)))
+            whole_page = name == "form" and not found and all(tag in ("html", "body") for tag, _ in open_tags)
+            region = open_tags[-1][1] if open_tags else Region()
+            open_tags.append((name, region if whole_page else region.within(name, attributes, at)))
         if name not in INLINE:
             block = Block(open_tags[-1][1] if open_tags else Region())
     if block.close():
         found.append(block)
-    return _without_side_articles(found)
+    return _without_side_articles(_without_doubtful_articles(found))
+
+
+def _without_doubtful_articles(blocks: list[Block]) -> list[Block]:
+    """The same blocks. Doubtful articles count as surroundings, unless the page has no other
+    article and one of them has more words than all that stands outside of surroundings."""
+    sizes: Counter[int] = Counter()
+    for block in blocks:
+        if not block.notice:
+            sizes[block.region.doubtful] += len(block.text.split())
+    own = any(b.article and not b.region.doubtful and not b.notice for b in blocks)
+    largest = max((d for d in sizes if d), key=lambda d: sizes[d], default=0)
+    chosen = largest if not own and sizes[largest] > sizes[0] else 0
+    for block in blocks:
+        if block.region.doubtful not in (0, chosen):
+            block.region = block.region._replace(article=0, surroundings=True)
+    return blocks
 
 
 def _without_side_articles(blocks: list[Block]) -> list[Block]:
@@ -204,6 +231,9 @@ LABELLED = np.array(
         (120, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0, 1),
         (6, 1.0, 65, 0.0, 65, 0.0, 0, 0, 0, 0),
         (4, 0.0, 65, 0.0, 3, 1.0, 0, 0, 0, 0),
+        (2, 0.0, 0, 0.0, 14, 0.0, 0, 0, 0, 1),
+        (14, 0.0, 2, 0.0, 0, 0.0, 0, 0, 0, 1),
+        (3, 0.0, 3, 1.0, 14, 0.0, 0, 0, 0, 1),
         (3, 0.0, 3, 0.0, 3, 0.0, 0, 0, 0, 0),
         (5, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0, 0),
         (4, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0),
