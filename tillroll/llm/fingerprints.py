@@ -14,6 +14,7 @@ Everything is built from Spark SQL functions.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, blocks
     return named[0].join(named[1], ["table", "block"]).where(near).select("query", "found").distinct()
 
 
+def _below(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are below ``value``. Every so many bounds one is compared
+    first, and then those between two of these."""
+    if not bounds:
+        return F.lit(0)
+    step = math.isqrt(len(bounds)) + 1
+    skipped = F.size(F.filter(F.lit(bounds[step - 1 :: step]), lambda b: b < value)) * step if len(bounds) >= step else F.lit(0)
+    return skipped + F.size(F.filter(F.slice(F.lit(bounds), skipped + 1, F.lit(step)), lambda b: b < value))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text) with ``next_text``, the text of the row after it by
     descending doc_id; after the last comes the first. Also ``part`` and ``place``, which number
@@ -77,18 +88,15 @@ def with_next(docs: DataFrame) -> DataFrame:
     next one, so no task holds more than its range. Rows without doc_id come last."""
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.approxQuantile("doc_id", [k / count for k in range(1, count)], 0.1 / count))) if count > 1 else []
-    limits = F.lit([int(b) for b in bounds]) if bounds else F.array().cast("array<long>")
-    part = F.coalesce(F.size(F.filter(limits, lambda b: b >= F.col("doc_id"))), F.lit(len(bounds) + 1))
+    part = F.lit(len(bounds)) - _below([int(b) for b in bounds], F.col("doc_id"))
     rows = docs.select("doc_id", "text", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("tie"), F.when(F.col("doc_id").isNull(), len(bounds) + 1).otherwise(part).alias("part"))
     heads = sorted((r.part, r.head.doc_id, r.head.tie) for r in rows.groupBy("part").agg(F.max(F.struct("doc_id", "tie")).alias("head")).collect())
-    before = {part: heads[k - 1][0] for k, (part, _, _) in enumerate(heads)}
+    # One row for each part, with the part that it follows.
+    named = docs.sparkSession.createDataFrame([(*head, heads[k - 1][0]) for k, head in enumerate(heads)], "head_part int, head_id long, head_tie long, follows int")
+    is_head = (F.col("part") == F.col("head_part")) & F.col("doc_id").eqNullSafe(F.col("head_id")) & (F.col("tie") == F.col("head_tie"))
     copies = F.array(F.struct(F.col("part"), F.lit(False).alias("last")))
-    follows = F.lit(None).cast("int")
-    for number, doc_id, tie in heads:
-        is_head = (F.col("part") == number) & F.col("doc_id").eqNullSafe(F.lit(doc_id)) & (F.col("tie") == tie)
-        follows = F.when(is_head, before[number]).otherwise(follows)
-    both = F.when(follows.isNotNull(), F.array_append(copies, F.struct(follows.alias("part"), F.lit(True).alias("last")))).otherwise(copies)
-    dealt = rows.select("doc_id", "text", "tie", F.inline(both))
+    both = F.when(F.col("follows").isNotNull(), F.array_append(copies, F.struct(F.col("follows").alias("part"), F.lit(True).alias("last")))).otherwise(copies)
+    dealt = rows.join(F.broadcast(named), is_head, "left").select("doc_id", "text", "tie", F.inline(both))
     order = Window.partitionBy("part").orderBy("last", F.col("doc_id").desc_nulls_last(), F.col("tie").desc())
     return dealt.select("doc_id", "text", "part", "last", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next_text")).drop("tie")
 
