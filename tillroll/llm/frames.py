@@ -33,10 +33,12 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
     """``df`` (already stored) marked for broadcast if it has at most ``rows`` rows, so that it
-    can be sent to every executor, else as it is."""
-    return F.broadcast(df) if df.count() <= rows else df
+    can be sent to every executor, else as it is. Two entries of the column ``lists`` count as
+    a row, as a few rows can have very long ones."""
+    entries = F.ceil(F.coalesce(F.sum(F.size(lists)), F.lit(0)) / 2) if lists else F.lit(0)
+    return F.broadcast(df) if df.agg(F.count(F.lit(1)) + entries).first()[0] <= rows else df
 
 
 def row_key() -> Column:

@@ -158,7 +158,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     mixed = contents.where("kinds > 1").select("run.*", "gram", "contents", F.ceil(F.col("kinds") / RUNS_PER_TASK).cast("int").alias("shares"))
     tasks = (mixed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // STRINGS_PER_TASK + 1
     chosen = stored(mixed.groupBy("key").agg(F.collect_list(F.struct("first", "n", "gram", "contents", "shares")).alias("chosen")))
-    strings = distinct.join(small_side(chosen), "key").select("text", "chosen").mapInArrow(_strings_of, "gram long, contents long, share int, strings binary, places binary")
+    strings = distinct.join(small_side(chosen, lists="chosen"), "key").select("text", "chosen").mapInArrow(_strings_of, "gram long, contents long, share int, strings binary, places binary")
     dealt = strings.withColumn("task", F.pmod(F.xxhash64("gram", "share"), F.lit(tasks)))
     partly = stored(dealt.groupBy("task").applyInArrow(_repeated_strings, "gram long, contents long, start int, end int"))
     once = hits.join(contents.where("times = 1").select("gram", "contents"), ["gram", "contents"])
@@ -200,6 +200,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 spans.append(len(gone))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(k) + r for k, r in zip(kept, removed)], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = small_side(stored(repeated_strings(docs)))
+    found = small_side(stored(repeated_strings(docs)), lists="strings")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), row_key().alias("key"))
     return rows.join(found, "key", "left").select("doc_id", "text", "strings").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
