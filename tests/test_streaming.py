@@ -96,14 +96,27 @@ def test_product_and_monthly_revenue_streams(spark, edge, scratch):
     src = f"{scratch}/lines"
     write_deliveries(lines, LINE_TYPES, src, 5)
     run_until_caught_up(maintained.start_product_revenue(folder_stream(spark, src, "order_items", 2), f"{scratch}/pr"))
-    run_until_caught_up(maintained.start_monthly_revenue(folder_stream(spark, src, "order_items", 2), edge.orders, f"{scratch}/mr"))
+    run_until_caught_up(maintained.start_monthly_revenue(folder_stream(spark, src, "order_items", 2), f"{scratch}/mr"))
     items = spark.createDataFrame(lines, edge.order_items.schema)
     bundle = edge.__class__(edge.departments, edge.products, edge.customers, edge.orders, items)
     got = maintained.product_revenue_result(spark, f"{scratch}/pr", edge.products, edge.departments).select("product_name", "dept_name", "total_revenue")
     assert_same_rows(rows_of_spark(got), rows_of_spark(sales.product_revenue(bundle)))
     from tillroll.operators.rollups import completed_monthly_revenue
 
-    assert_same_rows(rows_of_spark(maintained.monthly_revenue_result(spark, f"{scratch}/mr")), rows_of_spark(completed_monthly_revenue(edge.orders, items)))
+    assert_same_rows(rows_of_spark(maintained.monthly_revenue_result(spark, f"{scratch}/mr", edge.orders)), rows_of_spark(completed_monthly_revenue(edge.orders, items)))
+
+
+def test_monthly_revenue_counts_lines_that_precede_their_order(spark, edge, scratch):
+    """Made-up lines of an order without a header, then with a pending one, then a completed one."""
+    src, target = f"{scratch}/lines", f"{scratch}/mr"
+    day = dt.date(2024, 3, 9)
+    seen = []
+    for n, status in enumerate([None, "pending", "completed", "completed"]):
+        write_deliveries([(7001, 1, 2, Decimal("5.00"))], LINE_TYPES, src, 1, first=n)
+        run_until_caught_up(maintained.start_monthly_revenue(folder_stream(spark, src, "order_items"), target))
+        orders = spark.createDataFrame([(7001, 1, day, status)] if status else [], "order_id long, customer_id long, order_date date, status string")
+        seen.append([tuple(r) for r in maintained.monthly_revenue_result(spark, target, orders).collect()])
+    assert seen == [[], [], [(dt.date(2024, 3, 1), Decimal("30.00"))], [(dt.date(2024, 3, 1), Decimal("40.00"))]]
 
 
 def test_price_audit_stream_orders_instants_not_wall_clock(spark, edge, scratch):

@@ -31,8 +31,8 @@ def product_revenue_stream(spark: SparkSession, root: str, target: str | None =
 def monthly_revenue_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = load_tables(spark, root, check=False)
     target = store.job_dir(spark, "monthly_revenue_stream", target)
-    _run(maintained.start_monthly_revenue(table_stream(spark, root, "order_items"), t.orders, target))
-    return maintained.monthly_revenue_result(spark, target)
+    _run(maintained.start_monthly_revenue(table_stream(spark, root, "order_items"), target))
+    return maintained.monthly_revenue_result(spark, target, t.orders)
 
 
 def price_upsert_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

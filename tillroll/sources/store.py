@@ -17,6 +17,7 @@ Jobs keep their output under the shared folder named by ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import os
 import tempfile
 import time
 import uuid
@@ -165,3 +166,13 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", table_dir).parquet(*folders).select(*names)
 
+
+def read_batch_before(spark: SparkSession, table_dir: str, batch_id: int, schema) -> DataFrame:
+    """The last committed batch before ``batch_id``, for tables of which each batch holds the
+    whole state (empty if there is none)."""
+    end = os.path.basename(batch_folder(table_dir, batch_id))
+    for name in sorted((n for n in list_children(spark, table_dir) if n.startswith("batch=") and n < end), reverse=True):
+        attempt = committed_attempt(spark, f"{table_dir.rstrip('/')}/{name}")
+        if attempt is not None:
+            return spark.read.schema(schema).parquet(attempt)
+    return spark.createDataFrame([], schema)

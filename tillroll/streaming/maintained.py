@@ -1,7 +1,10 @@
 """Results kept current from streams of order lines, price updates and restock requests.
 
-* Revenue per product and completed revenue per month are running aggregates held in
-  Spark's state store; every micro-batch stores the keys it changed.
+* Revenue per product is a running aggregate held in Spark's state store; every
+  micro-batch stores the keys it changed.
+* Completed revenue per month adds up what each micro-batch stored per order, and takes
+  the order headers as they are when it is read. So lines may arrive before their header,
+  and an order counts from when it is completed.
 * The current-price catalogue keeps, per product, the update with the greatest
   (changed_at, update_id) seen so far, so a late update never overwrites a later one
   and a re-delivered update changes nothing.
@@ -28,7 +31,7 @@ from tillroll.sources import store
 from tillroll.streaming.feeds import append_changes, current_values, start_batches
 
 PRODUCT_REVENUE_STATE = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("revenue", T.DecimalType(38, 2))])
-MONTHLY_REVENUE_STATE = T.StructType([T.StructField("month", T.DateType()), T.StructField("revenue", T.DecimalType(38, 2))])
+ORDER_REVENUE = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("revenue", T.DecimalType(38, 2))])
 LATEST_PRICE_STATE = T.StructType(
     [
         T.StructField("product_id", T.LongType()),
@@ -64,16 +67,23 @@ def product_revenue_result(spark: SparkSession, target: str, products: DataFrame
     )
 
 
-def start_monthly_revenue(lines: DataFrame, orders: DataFrame, target: str, available_now: bool = True) -> StreamingQuery:
-    """Running completed revenue per month: streamed lines joined to the completed
-    order headers (a stream-static join) and summed by month of order_date."""
-    done = completed_orders(orders).select("order_id", month_start("order_date").alias("month"))
-    running = lines.join(done, "order_id", "inner").groupBy("month").agg(money_from_cents(F.sum(line_cents())).alias("revenue"))
-    return start_batches(running, append_changes(f"{target}/monthly_revenue"), f"{target}/_checkpoint", "update", available_now)
+def start_monthly_revenue(lines: DataFrame, target: str, available_now: bool = True) -> StreamingQuery:
+    """Revenue per order of the streamed lines: each micro-batch's sums are stored once
+    under its batch id."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.where("order_id IS NOT NULL").groupBy("order_id").agg(money_from_cents(F.sum(line_cents())).alias("revenue"))
+        store.append_batch(sums, f"{target}/order_revenue", batch_id)
 
+    return start_batches(lines, handle, f"{target}/_checkpoint", "append", available_now)
 
-def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
-    return current_values(spark, f"{target}/monthly_revenue", MONTHLY_REVENUE_STATE, ["month"])
+
+def monthly_revenue_result(spark: SparkSession, target: str, orders: DataFrame) -> DataFrame:
+    """Revenue per month of order_date over all streamed lines of the orders that are
+    completed now."""
+    sums = store.read_batches(spark, f"{target}/order_revenue", ORDER_REVENUE).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    done = completed_orders(orders).select("order_id", month_start("order_date").alias("month"))
+    return sums.join(done, "order_id").groupBy("month").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
 def start_price_upsert(updates: DataFrame, products: DataFrame, target: str, available_now: bool = True) -> StreamingQuery:

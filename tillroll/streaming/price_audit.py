@@ -7,10 +7,10 @@ update had been applied in order.
 
 Two paths:
 
-* **In order** (almost every update). A stateful operator keyed by product holds the
-  product's last applied update and price in Spark's state store: one small row per
-  product, checkpointed with the stream. An update after that key is audited against
-  the price in force at once; nothing else is read.
+* **In order** (almost every update). A small table, stored anew with each micro-batch,
+  holds the last applied update and price of each product. An update after that one is
+  audited against the price in force, or against the update before it in the micro-batch;
+  nothing else is read.
 * **Late or repeated** (an update at or before the product's last applied key).
   Such updates are few. For them the micro-batch handler reads the ledger of applied
   updates, partitioned by UTC month of changed_at, for only the months from the
@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions.money import utc_month
 from tillroll.sources import store
@@ -50,70 +49,44 @@ LEDGER = T.StructType(
     ]
 )
 
-# Instants cross into pandas as microseconds since the epoch, so their order never
-# depends on the session time zone (a repeated wall-clock hour stays two hours).
-APPLIED = T.StructType(
+#: The last applied update of each product, as the stream stores it after each micro-batch.
+LAST_APPLIED = T.StructType(
     [
-        T.StructField("update_id", T.LongType()),
         T.StructField("product_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("update_id", T.LongType()),
         T.StructField("new_price", T.DecimalType(12, 2)),
-        T.StructField("at_micros", T.LongType()),
-        T.StructField("old_price", T.DecimalType(12, 2)),
-        T.StructField("is_late", T.BooleanType()),
     ]
 )
 
-LAST_APPLIED = "last_at long, last_id long, last_price decimal(12,2), has_price boolean"
-
 #: Files at most that a micro-batch adds to a month of the ledger.
 WRITERS_PER_MONTH = 8
 
 AUDIT_COLUMNS = ("update_id", "product_id", "old_price", "new_price", "changed_at")
 
 
-def _apply_in_order(key, frames, state):
-    """Per product and micro-batch: audit the updates after the last applied one
-    against the price in force, and pass the others on as late."""
-    import pandas as pd
-
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.drop_duplicates("update_id").sort_values(["at_micros", "update_id"], kind="mergesort").reset_index(drop=True)
-    if state.exists:
-        last_at, last_id, last_price, has_price = state.get
-        after = (pdf["at_micros"] > last_at) | ((pdf["at_micros"] == last_at) & (pdf["update_id"] > last_id))
-        price_before = last_price if has_price else None
-    else:
-        after = pd.Series(True, index=pdf.index)
-        price_before = pdf["start_price"].iloc[0]
-    fresh = pdf[after].reset_index(drop=True)
-    late = pdf[~after].reset_index(drop=True)
-    old = fresh["new_price"].shift(1).astype(object)
-    if len(fresh):
-        old.iloc[0] = price_before
-        tail = fresh.iloc[-1]
-        state.update((int(tail["at_micros"]), int(tail["update_id"]), tail["new_price"], True))
-    out = pd.concat(
-        [
-            pd.DataFrame({"update_id": fresh["update_id"], "product_id": fresh["product_id"], "new_price": fresh["new_price"], "at_micros": fresh["at_micros"], "old_price": old, "is_late": False}),
-            pd.DataFrame({"update_id": late["update_id"], "product_id": late["product_id"], "new_price": late["new_price"], "at_micros": late["at_micros"], "old_price": None, "is_late": True}),
-        ],
-        ignore_index=True,
-    )
-    yield out
+def _key() -> F.Column:
+    return F.struct(F.col("changed_at"), F.col("update_id"))
 
 
-def applied_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
-    """The streaming part: updates of known products with their starting price,
-    through the per-product state of the last applied update."""
-    known = updates.select("update_id", "product_id", "new_price", F.unix_micros("changed_at").alias("at_micros")).join(
-        products.select("product_id", F.col("unit_price").alias("start_price")), "product_id", "inner"
-    )
-    applied = known.groupBy("product_id").applyInPandasWithState(_apply_in_order, APPLIED, T.StructType.fromDDL(LAST_APPLIED), "append", GroupStateTimeout.NoTimeout)
-    return applied.select("update_id", "product_id", "new_price", F.timestamp_micros("at_micros").alias("changed_at"), "old_price", "is_late")
+def applied_updates(updates: DataFrame, products: DataFrame, last: DataFrame) -> DataFrame:
+    """One micro-batch of updates of known products, each once. Those after the product's
+    update in ``last`` have the price in force before them as ``old_price``; the others are
+    late or repeated."""
+    known = updates.dropDuplicates(["update_id"]).join(products.select("product_id", F.col("unit_price").alias("_start")), "product_id")
+    before = last.select("product_id", _key().alias("_last"), F.col("new_price").alias("_price"))
+    rows = known.join(before, "product_id", "left").withColumn("is_late", F.coalesce(_key() <= F.col("_last"), F.lit(False)))
+    in_order = Window.partitionBy("product_id", "is_late").orderBy("changed_at", "update_id")
+    in_force = F.when(F.col("_last").isNull(), F.col("_start")).otherwise(F.col("_price"))
+    old = F.when(F.row_number().over(in_order) == 1, in_force).otherwise(F.lag("new_price").over(in_order))
+    return rows.select("update_id", "product_id", "new_price", "changed_at", F.when(~F.col("is_late"), old).cast("decimal(12,2)").alias("old_price"), "is_late")
 
 
-def _key() -> F.Column:
-    return F.struct(F.col("changed_at"), F.col("update_id"))
+def last_applied(last: DataFrame, applied: DataFrame) -> DataFrame:
+    """``last`` after a micro-batch of applied updates."""
+    fresh = applied.where(~F.col("is_late")).select(*LAST_APPLIED.fieldNames())
+    latest = last.unionByName(fresh).groupBy("product_id").agg(F.max_by(F.struct("changed_at", "update_id", "new_price"), _key()).alias("_v"))
+    return latest.select("product_id", "_v.*")
 
 
 def _latest_versions(ledger: DataFrame) -> DataFrame:
@@ -164,19 +137,22 @@ def ledger_rows(applied: DataFrame, batch_id: int, ledger: DataFrame) -> DataFra
 
 def start_price_audit(updates: DataFrame, products: DataFrame, target: str, available_now: bool = True) -> StreamingQuery:
     """Start the audit stream; the ledger lives in ``<target>/audit_ledger``."""
-    ledger_dir = f"{target}/audit_ledger"
+    ledger_dir, last_dir = f"{target}/audit_ledger", f"{target}/last_applied"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the step with state runs once, though its rows are used twice
+        spark = batch.sparkSession
+        last = store.read_batch_before(spark, last_dir, batch_id, LAST_APPLIED)
+        applied = applied_updates(batch, products, last).persist()
         try:
-            rows = ledger_rows(batch, batch_id, read_ledger(batch.sparkSession, ledger_dir))
+            rows = ledger_rows(applied, batch_id, read_ledger(spark, ledger_dir))
             # Updates in order mostly fall in one month, so a month is spread over some tasks.
             spread = F.pmod(F.hash("update_id"), F.lit(WRITERS_PER_MONTH))
             rows.repartition("month", spread).write.mode("append").partitionBy("month").parquet(ledger_dir)
+            store.append_batch(last_applied(last, applied), last_dir, batch_id)
         finally:
-            batch.unpersist()
+            applied.unpersist()
 
-    return start_batches(applied_updates(updates, products), handle, f"{target}/_checkpoint", "append", available_now)
+    return start_batches(updates, handle, f"{target}/_checkpoint", "append", available_now)
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
