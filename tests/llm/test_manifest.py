@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def _proofs(spark, rows):
     return {r.row.tree: r for r in found.collect()}
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {None: 2}, {"only": 28}, {None: 1, "": 3, "b": 100, "é": 4, "z": 10}])
+@pytest.mark.parametrize("sizes", [{"a": 1}, {None: 2}, {"only": 28}, {None: 1, "": 3, "b": 100, "é": 4, "z": 10}, {"a": 243, "b": 244, "c": 1000}])
 def test_proofs_equal_those_of_a_plain_tree(spark, sizes):
     rows = [(None if i == 0 else 1000 - i // 2, source, None if i % 5 == 0 else f"text é {i}") for source, n in sizes.items() for i in range(n)]
     found = _proofs(spark, rows)
@@ -71,3 +72,21 @@ def test_repeated_rows_each_have_a_proof(spark):
 
 def test_an_empty_table_has_no_proofs(spark):
     assert _proofs(spark, []) == {}
+
+
+def test_few_small_files_are_stored(spark):
+    def held() -> int:
+        return sum(len(files) for _, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+
+    rows = spark.range(2000).selectExpr("id AS doc_id", "'s' AS source", "sha2(string(id), 256) AS leaf")
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, kept = held(), {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert manifest.with_proofs(rows).count() == 2000
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    # Each partition of a stored table is a file and a checksum.
+    assert held() - before < 20 * 2 * 50

@@ -5,10 +5,9 @@ every three neighbours become the hash of their hashes; the roots of the groups
 A row's proof is the list of its siblings on the way to the root. Whoever has the row, its proof
 and the root can tell whether the row is unchanged.
 
-Proofs come from pointer jumping. Each node first knows its parent and its siblings. A join of
-the table with itself then gives it the way from its parent on, then from its grandparent, and
-so on, each time twice as far, so a tree of billions of rows takes five joins. Only nodes high
-enough in the tree are needed for the next one, and they are few after the first.
+Neighbours are dealt out in blocks of 243, and one task hashes five levels of a block at once, so a
+tree of billions of rows takes four rounds. A row finds its siblings in its block; the way from
+there on is the same for the whole block and found once, in the same manner.
 """
 
 from __future__ import annotations
@@ -23,9 +22,9 @@ from tillroll.llm.frames import small_side, stored
 from tillroll.operators.ranking import SortKey, asc, global_ranks, grouped_row_numbers
 
 WIDTH = 3
-#: Ways of two steps are broadcast up to half this many rows (about 25 MB), longer ones up to
-#: fewer. Ways of one step are nearly as many as the rows, so they are always shuffled.
-BROADCAST_WAYS = 100_000
+#: Levels of a tree that are hashed at once, and the nodes that become one by that.
+LEVELS = 5
+BLOCK = WIDTH**LEVELS
 
 
 def digest(*parts: Column) -> Column:
@@ -40,39 +39,58 @@ def row_digest(*values: Column | str) -> Column:
     return digest(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
-def _node(tree: Column, level: Column, spot: Column, nodes: Column) -> Column:
-    """Name of a node. The only node of a group's highest level is a leaf of tree 0."""
-    top = (tree > 0) & (nodes == 1)
-    named = F.struct(F.when(top, 0).otherwise(tree), F.when(top, 0).otherwise(level), F.when(top, tree - 1).otherwise(spot))
-    return named.cast("struct<tree:long,level:int,spot:long>")
+def _levels(hashes: Column, height: Column) -> Column:
+    """Lists of hashes: ``hashes``, and those of each of ``height`` levels above them."""
+
+    def above(levels: Column, _: Column) -> Column:
+        below = F.element_at(levels, -1)
+        runs = F.sequence(F.lit(1), F.size(below), F.lit(WIDTH))
+        return F.concat(levels, F.array(F.transform(runs, lambda first: digest(F.array_join(F.slice(below, first, WIDTH), "")))))
+
+    return F.aggregate(F.sequence(F.lit(1), height), F.array(hashes), above)
 
 
 def _grow(nodes: DataFrame, longest: int) -> tuple[list[DataFrame], DataFrame]:
-    """The ways of one step from all nodes of all trees to their parents, by level, and the root
-    of each tree. ``nodes`` has tree, spot (from 0), nodes (in the tree's level) and hash;
-    ``longest`` is the greatest number of leaves of a tree."""
-    ways, roots, level = [], [nodes.where("nodes = 1")], 0
+    """The blocks of all trees, round by round, and the root of each tree. ``nodes`` has tree, spot
+    (from 0), nodes (in the tree's level) and hash; ``longest`` is the greatest number of leaves
+    of a tree. A block is a node of the next round."""
+    rounds, roots = [], [nodes.where("nodes = 1").select("tree", "hash")]
     while longest > 1:
-        spot, count = F.floor(F.col("spot") / WIDTH), F.ceil(F.col("nodes") / WIDTH)
         run = F.sort_array(F.collect_list(F.struct("spot", "hash"))).alias("run")
-        runs = stored(nodes.where("nodes > 1").groupBy("tree", "nodes", spot.alias("up")).agg(run))
-        parent = _node(F.col("tree"), F.lit(level + 1), F.col("up"), count)
-        hashes = F.col("run.hash")
-        steps = runs.select("tree", "nodes", hashes.alias("hashes"), parent.alias("to"), F.posexplode("run").alias("i", "own"))
-        left, right = F.slice("hashes", F.lit(1), F.col("i")), F.slice("hashes", F.col("i") + 2, F.lit(WIDTH))
-        step = F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right"))
-        ways.append(steps.select(_node(F.col("tree"), F.lit(level), F.col("own.spot"), F.col("nodes")).alias("from"), "to", F.array(step).alias("steps")))
-        nodes = runs.select("tree", F.col("up").alias("spot"), count.alias("nodes"), digest(F.array_join(hashes, "")).alias("hash"))
-        roots.append(nodes.where("nodes = 1"))
-        longest, level = math.ceil(longest / WIDTH), level + 1
-    return ways, stored(reduce(DataFrame.unionByName, roots).select("tree", "hash"))
-
-
-def _further(ways: DataFrame, onward: DataFrame, reach: int) -> DataFrame:
-    """``ways`` (to, steps and other columns) continued by ``onward`` from where they end."""
-    next_ways = small_side(onward.select(F.col("from").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more")), BROADCAST_WAYS // reach if reach > 1 else 0)
-    joined = ways.join(next_ways, "to", "left")
-    return joined.withColumns({"to": F.coalesce("next", "to"), "steps": F.when(F.col("more").isNull(), F.col("steps")).otherwise(F.concat("steps", "more"))}).drop("next", "more")
+        runs = nodes.where("nodes > 1").groupBy("tree", "nodes", F.floor(F.col("spot") / BLOCK).alias("block")).agg(run)
+        height = sum((F.col("nodes") > WIDTH**i).cast("int") for i in range(LEVELS))
+        blocks = stored(runs.select("tree", F.col("block").alias("spot"), F.ceil(F.col("nodes") / BLOCK).alias("nodes"), _levels(F.col("run.hash"), height).alias("levels")))
+        nodes = blocks.select("tree", "spot", "nodes", F.element_at(F.element_at("levels", -1), 1).alias("hash"))
+        rounds.append(blocks)
+        roots.append(nodes.where("nodes = 1").select("tree", "hash"))
+        longest = math.ceil(longest / BLOCK)
+    return rounds, stored(reduce(DataFrame.unionByName, roots))
+
+
+def _siblings(levels: Column, place: Column) -> Column:
+    """The hashes beside the way from the leaf at ``place`` (from 0) to the top of its block."""
+    sizes = F.array(*[F.lit(WIDTH**i) for i in range(LEVELS)])
+
+    def step(hashes: Column, level: Column) -> Column:
+        own = F.floor(place / F.get(sizes, level)).cast("int")
+        before = [F.when(own % WIDTH >= k, F.get(hashes, own - k)) for k in range(WIDTH - 1, 0, -1)]
+        after = [F.when(own % WIDTH + k < WIDTH, F.get(hashes, own + k)) for k in range(1, WIDTH)]
+        return F.struct(F.concat_ws("", *before).alias("left"), F.concat_ws("", *after).alias("right"))
+
+    return F.transform(F.slice(levels, F.lit(1), F.size(levels) - 1), step)
+
+
+def _with_steps(nodes: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+    """``nodes`` (tree, spot and other columns) with ``steps``, the way to the root of their tree.
+    They are the nodes that the first of ``rounds`` has in blocks, or roots."""
+    none = F.expr("cast(array() AS array<struct<left:string,right:string>>)")
+    if not rounds:
+        return nodes.withColumn("steps", none)
+    blocks = _with_steps(rounds[0].select("tree", "spot", "levels"), rounds[1:])
+    blocks = blocks.select("tree", F.col("spot").alias("block"), F.col("levels").alias("inside"), F.col("steps").alias("onward"))
+    joined = nodes.withColumn("block", F.floor(F.col("spot") / BLOCK)).join(blocks, ["tree", "block"], "left")
+    steps = F.concat(_siblings(F.col("inside"), F.col("spot") % BLOCK), "onward")
+    return joined.withColumn("steps", F.coalesce(steps, none)).drop("block", "inside", "onward")
 
 
 def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", order: str = "doc_id") -> DataFrame:
@@ -91,25 +109,14 @@ def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", orde
     known = small_side(groups.withColumnRenamed("group", "of"))
     leaves = placed.join(known, F.col("group").eqNullSafe(F.col("of"))).select("row", "hash", "tree", "nodes", (F.col("place") - 1).alias("spot"))
 
-    ways, subroots = _grow(leaves.drop("row"), longest or 0)
+    rounds, subroots = _grow(leaves.drop("row"), longest or 0)
     tops = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("spot"), F.lit(n_groups).cast("long").alias("nodes"), "hash")
     upper, roots = _grow(tops, n_groups)
     root = roots.first()
-    depth = len(ways) + len(upper)
-
-    found = leaves.select("row", "tree", _node(F.col("tree"), F.lit(0), F.col("spot"), F.col("nodes")).alias("to"), F.expr("cast(array() AS array<struct<left:string,right:string>>)").alias("steps"))
-    if depth:
-        onward = reduce(DataFrame.unionByName, ways + upper)
-        found = _further(found, onward, 1)
-        reach = 1
-        while reach < depth:
-            # Rows are now ``reach`` levels up in the tree of their group, or in tree 0.
-            onward = stored(onward.where((F.col("from.level") >= reach) | (F.col("from.tree") == 0)))
-            found = _further(found, onward, reach)
-            reach *= 2
-            onward = _further(onward.where((F.col("from.level") >= reach) | (F.col("from.tree") == 0)), onward, reach)
-    tops = small_side(subroots.withColumnRenamed("hash", "subroot"))
-    return found.join(tops, "tree").select("row", "subroot", F.lit(root and root.hash).alias("root"), "steps")
+
+    ends = _with_steps(tops, upper).select((F.col("spot") + 1).alias("tree"), F.col("hash").alias("subroot"), F.col("steps").alias("last"))
+    found = _with_steps(leaves.select("row", "tree", "spot"), rounds).join(small_side(stored(ends)), "tree")
+    return found.select("row", "subroot", F.lit(root and root.hash).alias("root"), F.concat("steps", "last").alias("steps"))
 
 
 def siblings_digest(steps: Column) -> Column:
