@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tillroll.llm import repeats
+from tillroll.llm.frames import row_key
 from tillroll.llm.repeats import LENGTH, without_repeats
 
 
@@ -80,3 +81,13 @@ def test_parts_of_a_long_text_cover_all_strings(monkeypatch):
     text = random.Random(1).randbytes(2500) + b"a" * 1200
     covered = [i for _, _, first, n in repeats.runs(text) for a, k in zip(first, n) for i in range(a, a + k)]
     assert covered == list(range(len(text) - LENGTH + 1))
+
+
+def test_overlapping_strings_are_one_passage(spark):
+    rng = random.Random(2)
+    shared = ["".join(rng.choices("abcdefgh ", k=600)) for _ in range(2)]
+    # Made-up texts in which two long passages repeat, partly inside one another.
+    texts = [shared[0] + "1" * 30 + shared[1], "2" * 30 + shared[0][100:500] + "3" * 30 + shared[1], shared[0] + "4" * 30, "short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.repeated_passages(docs).join(docs.withColumn("key", row_key()), "key").collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {0: [(0, 600), (630, 1230)], 1: [(30, 430), (460, 1060)], 2: [(0, 600)]}

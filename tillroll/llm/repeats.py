@@ -135,9 +135,30 @@ def _repeated_strings(rows: pa.Table) -> pa.Table:
     return pa.table({"gram": rows["gram"].take(kept), "contents": rows["contents"].take(kept), "start": pa.array(places[starts], pa.int32()), "end": pa.array(places[ends] + 1, pa.int32())})
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """``key`` (as ``row_key`` gives it) and ``strings`` for the rows of ``docs`` (doc_id, text)
-    that have repeated strings: the stretches (start, end) of bytes at which one starts."""
+def _passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Maximal runs (start, end) of the bytes that the repeated strings of each text cover."""
+    for batch in batches:
+        lists = batch.column("strings")
+        ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        first, after = (lists.flatten().field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
+        row = np.repeat(np.arange(len(lists)), np.diff(ends))
+        # Texts follow each other in one long line, so that the passages of all are found at once.
+        room = after.max(initial=0) + LENGTH
+        order = np.argsort(first + row * room, kind="stable")
+        row, start = row[order], (first + row * room)[order]
+        reach = np.maximum.accumulate((after + LENGTH - 1)[order] + row * room)
+        opens = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1]))) if len(start) else np.zeros(0, int)
+        closes = np.append(opens[1:], len(start))[: len(opens)] - 1
+        owner = row[opens]
+        spans = pa.StructArray.from_arrays([pa.array(start[opens] - owner * room, pa.int32()), pa.array(reach[closes] - owner * room, pa.int32())], ["start", "end"])
+        offsets = np.searchsorted(owner, np.arange(len(lists) + 1))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)], ["key", "passages"])
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``key`` (as ``row_key`` gives it) and ``passages`` for the rows of ``docs`` (doc_id, text)
+    that have repeated strings: the maximal runs (start, end) of bytes that these cover. Most strings
+    overlap, so there are far fewer passages than stretches of strings."""
     rows = docs.where("text IS NOT NULL").select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
     rows = rows.where(F.length("text") >= LENGTH)
     texts = stored(rows.select("key", F.length("text").alias("size"), F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
@@ -166,17 +187,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     copies = copied.select("key", F.lit(0).alias("start"), (F.col("size") - (LENGTH - 1)).alias("end"))
     spans = copies.unionByName(whole).unionByName(parts)
-    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("strings"))
-
-
-def covered(strings: list[dict], size: int) -> np.ndarray:
-    """Maximal runs (start, end) of the bytes that the repeated strings cover."""
-    change = np.zeros(size + 1, np.int64)
-    for s in strings:
-        change[s["start"]] += 1
-        change[s["end"] + LENGTH - 1] -= 1
-    inside = np.cumsum(change) > 0
-    return np.flatnonzero(np.diff(np.concatenate(([False], inside)).astype(np.int8))).reshape(-1, 2)
+    strings = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("strings"))
+    return strings.mapInArrow(_passages_of, "key long, passages array<struct<start:int,end:int>>")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -191,15 +203,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, kept = [], [], []
-            for text, strings in zip(batch.column("text"), batch.column("strings").to_pylist()):
-                text = text.as_py()
-                gone = covered(strings, len(text)) if strings else np.zeros((0, 2), np.int64)
-                edges = [0, *gone.ravel().tolist(), len(text)]
+            for text, passages in zip(batch.column("text"), batch.column("passages").to_pylist()):
+                text, gone = text.as_py(), passages or []
+                edges = [0, *(edge for p in gone for edge in (p["start"], p["end"])), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(len(text) - len(kept[-1]))
                 spans.append(len(gone))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(k) + r for k, r in zip(kept, removed)], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = small_side(stored(repeated_strings(docs)), lists="strings")
+    found = small_side(stored(repeated_passages(docs)), lists="passages")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), row_key().alias("key"))
-    return rows.join(found, "key", "left").select("doc_id", "text", "strings").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.join(found, "key", "left").select("doc_id", "text", "passages").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
