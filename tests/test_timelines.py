@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tillroll.operators import history
 from tillroll.operators.timelines import along
 
 
@@ -31,3 +32,15 @@ def test_values_equal_those_of_one_pass(spark, seed):
 def test_an_empty_table_stays_empty(spark):
     df = spark.createDataFrame([], "key long, at long, n int")
     assert along(df, "key", "at", totals=["n"], before=["n"]).collect() == []
+
+
+def test_sales_are_dealt_out_once_with_the_prices(edge, monkeypatch, capsys):
+    def explained(entries, *args, **kwargs):
+        entries.explain()
+        return along(entries, *args, **kwargs)
+
+    monkeypatch.setattr(history, "along", explained)
+    assert history.line_price_vs_catalogue(edge).count() > 0
+    plan = capsys.readouterr().out
+    # Sums per line price, prices of one instant, and both together.
+    assert plan.count("Exchange hashpartitioning(product_id") == 3

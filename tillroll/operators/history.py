@@ -51,14 +51,13 @@ def line_price_vs_catalogue(t: RetailTables) -> DataFrame:
     lines = t.order_items.where("quantity IS NOT NULL AND unit_price IS NOT NULL").join(orders, "order_id")
     sold = lines.groupBy("product_id", "order_date", "unit_price").agg(F.sum(F.col("quantity").cast("decimal(18,0)")).alias("units"))
     cents = (F.col("unit_price") * 100).cast("decimal(12,0)")
-    days = sold.groupBy("product_id", "order_date").agg(F.collect_list(F.struct(cents.alias("cents"), "units")).alias("sold"))
     midnight = F.timestamp_seconds(F.datediff("order_date", F.lit("1970-01-01").cast("date")).cast("long") * 86400)
 
-    prices = _price_entries(t.products, t.price_updates).withColumn("sold", F.lit(None).cast(days.schema["sold"].dataType))
-    asked = days.select("product_id", midnight.alias("at"), F.lit(None).cast(prices.schema["price"].dataType).alias("price"), F.lit(0).alias("start"), "sold")
+    prices = _price_entries(t.products, t.price_updates)
+    asked = sold.select("product_id", midnight.alias("at"), F.lit(0).alias("start"), F.struct(cents.alias("cents"), "units").alias("sold"))
     # A price from midnight on counts for that day, so both become one entry.
-    entries = prices.unionByName(asked).groupBy("product_id", "at").agg(F.max("price").alias("price"), F.max("start").alias("start"), F.first("sold", ignorenulls=True).alias("sold"))
-    priced = along(entries, "product_id", "at", before=["price"]).where("sold IS NOT NULL")
+    entries = prices.unionByName(asked, allowMissingColumns=True).groupBy("product_id", "at").agg(F.max("price").alias("price"), F.max("start").alias("start"), F.collect_list("sold").alias("sold"))
+    priced = along(entries, "product_id", "at", before=["price"]).where(F.size("sold") > 0)
     catalogue = (F.coalesce("price", "price_before")["value"] * 100).cast("decimal(12,0)")
     rows = priced.select("product_id", F.to_date("at").alias("order_date"), catalogue.alias("catalogue"), F.inline("sold")).where("catalogue IS NOT NULL")
 
