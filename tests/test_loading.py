@@ -138,3 +138,20 @@ def test_requests_without_a_time_are_inserted(spark, edge, scratch):
     for name, requests in (("some", edge.restock_requests.unionByName(timeless)), ("all", timeless)):
         root = write_tables(edge.as_dict() | {"restock_requests": requests}, f"{scratch}/{name}")
         assert_same_rows(rows_of_spark(jobs.insert_rows(spark, root)), rows_of_spark(requests))
+
+
+def test_rows_stay_in_place_when_few_keys_are_bad(spark, capsys):
+    lines = spark.range(1000).selectExpr("id AS order_id", "id % 7 AS product_id")
+    accepted, rejected = loading.split_orphans(lines, "order_id", spark.range(1, 1000).toDF("order_id"))
+    accepted.explain()
+    rejected.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert accepted.count() == 999 and [r.order_id for r in rejected.collect()] == [0]
+
+
+def test_many_bad_keys_are_split_off_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(loading, "BROADCAST_VALUES", 1)
+    rows = spark.createDataFrame([(1,), (1,), (2,), (2,), (3,), (None,)], "dept_id int")
+    accepted, rejected = loading.split_bad_keys(rows, "dept_id")
+    assert [r.dept_id for r in accepted.collect()] == [3]
+    assert sorted(str(r.dept_id) for r in rejected.collect()) == ["1", "1", "2", "2", "None"]

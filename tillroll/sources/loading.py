@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BASE_TABLES, KEYS, ORDER_ITEMS, ORDERS, PRICE_UPDATES, REFERENCES, SCHEMAS
+from tillroll.operators.ranking import materialize
 from tillroll.operators.skew import hot_key_salts, salted_join
 from tillroll.sources import store
 from tillroll.sources.tables import check_schema, read_table
@@ -22,37 +23,44 @@ from tillroll.sources.tables import check_schema, read_table
 log = logging.getLogger(__name__)
 
 REJECT_COLUMNS = "table_name string, reason string, row_json string"
+#: Repeated keys or missing parents are sent to all tasks up to this many (about 50 MB).
+BROADCAST_VALUES = 500_000
 
 
 def _reject(df: DataFrame, table: str, reason: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(reason).alias("reason"), F.to_json(F.struct(*df.columns)).alias("row_json"))
 
 
+def _split_off(df: DataFrame, column: str, values: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(others, found): rows of ``df`` whose ``column`` is not, or is, in the set ``values``. The set is
+    usually tiny and sent to the rows, which then stay where they are. Rows meet a long one by a
+    shuffle, with frequent values (from ``counts``: value, n) spread over several tasks."""
+    values = materialize(values)
+    if values.count() <= BROADCAST_VALUES:
+        values, salts = F.broadcast(values), []
+    else:
+        salts = hot_key_salts(counts, column)
+    return salted_join(df, values, column, salts, "left_anti"), salted_join(df, values, column, salts, "left_semi")
+
+
 def split_bad_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): rows whose key is null or shared with another row are
     rejected, all of them. Keys are counted with partial aggregation, and rows are
-    matched against the (usually tiny) set of repeated keys; a key repeated on a large
-    share of the rows is spread over several tasks instead of one."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = counts.filter(F.col("n") > 1).select(key)
-    salts = hot_key_salts(counts, key)
+    matched against the (usually tiny) set of repeated keys."""
     keyed = df.filter(F.col(key).isNotNull())
-    accepted = salted_join(keyed, repeated, key, salts, "left_anti")
-    rejected = df.filter(F.col(key).isNull()).unionByName(salted_join(keyed, repeated, key, salts, "left_semi"))
-    return accepted, rejected
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    accepted, repeated = _split_off(keyed, key, counts.filter(F.col("n") > 1).select(key), counts)
+    return accepted, df.filter(F.col(key).isNull()).unionByName(repeated)
 
 
 def split_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): rows whose non-null ``column`` has no parent key are
     rejected; null references are accepted. Child values are counted first, so only
     one row per value meets the parent table, and child rows are then matched against
-    the set of missing values, hot values spread over several tasks."""
+    the set of missing values."""
     counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     missing = counts.join(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), column, "left_anti").select(column)
-    salts = hot_key_salts(counts, column)
-    accepted = salted_join(child, missing, column, salts, "left_anti")
-    rejected = salted_join(child, missing, column, salts, "left_semi")
-    return accepted, rejected
+    return _split_off(child, column, missing, counts)
 
 
 def load_retail_tables(spark: SparkSession, root: str, target: str) -> DataFrame:
