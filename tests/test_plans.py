@@ -4,8 +4,12 @@ that grow with the data."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tests.conftest import edge_rows, frames_from_rows, write_tables
+from tillroll import session
 from tillroll.plans import jobs
 
 BATCH_JOBS = [
@@ -54,3 +58,31 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_dir):
 def test_order_lines_are_scanned_once(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert plan.count("order_items.parquet") == 1
+
+
+@pytest.fixture()
+def large_tables(spark, scratch, monkeypatch):
+    """A folder of a few rows whose tables count as large."""
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 50)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    yield write_tables(frames_from_rows(spark, edge_rows()), scratch)
+    spark.conf.set(broadcast, before)
+    spark.conf.unset(session.INITIAL_PARTITIONS)
+
+
+def partitions_by(df, key: str) -> set[int]:
+    return {int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan_of(df))}
+
+
+@pytest.mark.parametrize("name", ["products_sold_per_month"])
+def test_lines_of_large_tables_get_more_partitions(spark, large_tables, name):
+    found = partitions_by(getattr(jobs, name)(spark, large_tables), "order_id")
+    assert found and min(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_higher_number_of_partitions_stays(spark, large_tables):
+    spark.conf.set(session.INITIAL_PARTITIONS, "5000")
+    session.size_shuffles(spark, 1000)
+    assert session.initial_partitions(spark) == 5000
