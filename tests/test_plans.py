@@ -76,7 +76,7 @@ def partitions_by(df, key: str) -> set[int]:
     return {int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan_of(df))}
 
 
-@pytest.mark.parametrize("name", ["products_sold_per_month", "order_line_details", "department_best_months"])
+@pytest.mark.parametrize("name", ["products_sold_per_month", "order_line_details", "department_best_months", "department_month_over_month_growth"])
 def test_lines_of_large_tables_get_more_partitions(spark, large_tables, name):
     found = partitions_by(getattr(jobs, name)(spark, large_tables), "order_id")
     assert found and min(found) > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.oracle import assert_same_rows, rows_of_spark
+from tillroll import session
 from tillroll.operators.skew import hot_key_salts, hot_keys, join_splitting_hot_keys
 
 
@@ -19,6 +20,15 @@ def test_hot_keys_are_bounded_and_found(spark):
     assert salts[7] >= 10
 
 
+def test_hot_keys_are_cut_to_the_size_of_a_partition(spark):
+    counts = _facts(spark, 100).groupBy("k").count().withColumnRenamed("count", "n")
+    spark.conf.set(session.INITIAL_PARTITIONS, "300")
+    try:
+        assert dict(hot_key_salts(counts, "k", share=0.05))[7] >= 100
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
+
+
 def test_salted_join_equals_plain_join(spark):
     facts = _facts(spark, 150)
     dim = spark.range(120).selectExpr("id AS k", "concat('name-', id) AS name")

@@ -25,6 +25,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import initial_partitions
+
 # Keys holding at least this share of the rows are treated as hot (at most 1,000 keys).
 HOT_SHARE = 0.001
 
@@ -33,7 +35,7 @@ def hot_key_salts(key_counts: DataFrame, key: str, count_col: str = "n", share:
     """(key, salts) for every key holding at least ``share`` of the rows: at most
     ``1 / share`` keys, each split into about ``share of rows * partitions`` pieces."""
     spark = key_counts.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or initial_partitions(spark)
     total = key_counts.select(F.sum(count_col)).scalar()
     limit = int(1 / share) + 1
     rows = (
