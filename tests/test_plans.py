@@ -8,8 +8,9 @@ import re
 
 import pytest
 
-from tests.conftest import edge_rows, frames_from_rows, write_tables
+from tests.conftest import bundle, edge_rows, frames_from_rows, write_tables
 from tillroll import session
+from tillroll.operators import assortment
 from tillroll.plans import jobs
 
 BATCH_JOBS = [
@@ -86,3 +87,11 @@ def test_a_higher_number_of_partitions_stays(spark, large_tables):
     spark.conf.set(session.INITIAL_PARTITIONS, "5000")
     session.size_shuffles(spark, 1000)
     assert session.initial_partitions(spark) == 5000
+
+
+def test_baskets_are_paired_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(assortment, "PAIRING_ROWS", 1)
+    basket = [(101, product, 1, None) for product in range(30)]
+    pairs = assortment.products_bought_together(bundle(frames_from_rows(spark, edge_rows() | {"order_items": basket})), min_orders=1)
+    assert re.search(r"hashpartitioning\(order_id#\d+L, slice#\d+, 30\)", plan_of(pairs))
+    assert pairs.count() == 30 * 29 // 2

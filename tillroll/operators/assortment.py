@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,14 @@ from tillroll.functions.money import line_cents, money_from_cents, month_start
 from tillroll.operators.ranking import materialize
 from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import COMPLETED
+from tillroll.session import initial_partitions
 from tillroll.sources.tables import RetailTables
 
 #: Products of one basket that one task pairs with all others, about.
 BASKET_SLICE = 500
+#: Basket rows that one task pairs with the others of their baskets, about: it keeps a count
+#: for each different pair.
+PAIRING_ROWS = 500_000
 
 
 def products_bought_together(t: RetailTables, min_orders: int = 2) -> DataFrame:
@@ -35,7 +40,9 @@ def products_bought_together(t: RetailTables, min_orders: int = 2) -> DataFrame:
     sliced = frequent.join(sizes, "order_id").withColumn("slices", F.ceil(F.col("size") / BASKET_SLICE).cast("int"))
     left = sliced.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("slices")).cast("int").alias("slice"), F.col("product_id").alias("product_a"))
     right = sliced.select("order_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("product_id").alias("product_b"))
-    met = left.join(right, ["order_id", "slice"]).where("product_a < product_b")
+    n_rows = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tasks = max(initial_partitions(baskets.sparkSession), math.ceil(n_rows / PAIRING_ROWS))
+    met = left.repartition(tasks, "order_id", "slice").join(right, ["order_id", "slice"]).where("product_a < product_b")
     pairs = met.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= min_orders)
 
     a, b = (counts.select(F.col("product_id").alias(f"product_{s}"), F.col("n").cast("double").alias(f"n_{s}")) for s in "ab")
