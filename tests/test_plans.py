@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import bundle, edge_rows, frames_from_rows, write_tables
 from tillroll import session
-from tillroll.operators import assortment
+from tillroll.operators import assortment, integrity
 from tillroll.plans import jobs
 
 BATCH_JOBS = [
@@ -95,3 +95,10 @@ def test_baskets_are_paired_in_tasks_of_bounded_size(spark, monkeypatch):
     pairs = assortment.products_bought_together(bundle(frames_from_rows(spark, edge_rows() | {"order_items": basket})), min_orders=1)
     assert re.search(r"hashpartitioning\(order_id#\d+L, slice#\d+, 30\)", plan_of(pairs))
     assert pairs.count() == 30 * 29 // 2
+
+
+def test_rows_are_compared_in_one_shuffle(spark):
+    rows = spark.range(10).selectExpr("id", "nullif(id % 3, 0) AS k")
+    found = integrity.multiset_difference_count(rows, rows.where("id > 3"))
+    assert plan_of(found).count("hashpartitioning") == 1
+    assert found.first()[0] == 4

@@ -82,11 +82,9 @@ FROM retail_orders WHERE status IS NULL OR status NOT IN ('completed', 'cancelle
 def multiset_difference_count(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row, ``rows_differing``: rows of ``left`` not matched in ``right`` plus rows
     of ``right`` not matched in ``left``, counting repeats (a multiset difference
-    both ways). Rows are counted per distinct value first, so repeats cost nothing."""
+    both ways). Each distinct row counts up on the left and down on the right in one
+    grouping, so every row is shuffled once at most."""
     cols = left.columns
-    lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    cond = [lc[c].eqNullSafe(rc[c]) for c in cols]
-    joined = lc.join(rc, cond, "full_outer")
-    diff = F.abs(F.coalesce(F.col("_l"), F.lit(0)) - F.coalesce(F.col("_r"), F.lit(0)))
-    return joined.agg(F.coalesce(F.sum(diff), F.lit(0)).cast("long").alias("rows_differing"))
+    both = left.withColumn("_n", F.lit(1)).unionByName(right.select(*cols, F.lit(-1).alias("_n")))
+    surplus = both.groupBy(*cols).agg(F.sum("_n").alias("_n"))
+    return surplus.agg(F.coalesce(F.sum(F.abs("_n")), F.lit(0)).cast("long").alias("rows_differing"))
