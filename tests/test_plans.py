@@ -89,6 +89,13 @@ def test_a_higher_number_of_partitions_stays(spark, large_tables):
     assert session.initial_partitions(spark) == 5000
 
 
+@pytest.mark.parametrize("name", ["order_line_details", "line_price_differences"])
+def test_lines_of_hot_products_are_spread(spark, large_tables, name):
+    joined = getattr(jobs, name)(spark, large_tables)
+    assert re.search(r"hashpartitioning\(product_id#\d+L, _salt#\d+", plan_of(joined))
+    assert joined.count() == len(edge_rows()["order_items"])
+
+
 def test_baskets_are_paired_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(assortment, "PAIRING_ROWS", 1)
     basket = [(101, product, 1, None) for product in range(30)]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_round_mean, exact_round_ratio, exact_round_sql, line_amount, line_cents, money_from_cents, month_label, month_start, total
 from tillroll.operators.ranking import asc, desc, global_ranks, grouped_row_numbers, materialize, ntile, percent_rank, top_n_per_group
-from tillroll.operators.rollups import completed_orders, order_line_totals, product_departments, product_totals
+from tillroll.operators.rollups import completed_orders, line_counts_by_product, order_line_totals, product_departments, product_totals
+from tillroll.operators.skew import join_splitting_hot_keys
 from tillroll.schema import PENDING
 from tillroll.sources.tables import RetailTables
 
@@ -73,13 +74,13 @@ BUSY_CITIES_SQL = "SELECT city, COUNT(*)::BIGINT AS n_customers FROM customers G
 
 
 def order_line_details(t: RetailTables) -> DataFrame:
-    """Lines with order date, product and department names (a chain of inner joins)."""
+    """Lines with order date, product and department names (a chain of inner joins).
+    Products on a large share of lines are spread over several tasks (see ``skew``)."""
     lines = t.order_items.select("order_id", "product_id", line_amount().cast("decimal(38,2)").alias("line_amount"))
-    return (
-        lines.join(t.orders.select("order_id", "order_date"), "order_id", "inner")
-        .join(product_departments(t.products, t.departments).select("product_id", "product_name", "dept_name"), "product_id", "inner")
-        .select("order_id", "order_date", "product_name", "dept_name", "line_amount")
-    )
+    dated = lines.join(t.orders.select("order_id", "order_date"), "order_id", "inner")
+    dims = product_departments(t.products, t.departments).select("product_id", "product_name", "dept_name")
+    named = join_splitting_hot_keys(dated, dims, "product_id", line_counts_by_product(t.order_items))
+    return named.select("order_id", "order_date", "product_name", "dept_name", "line_amount")
 
 
 ORDER_LINE_DETAILS_SQL = """
@@ -504,8 +505,10 @@ SELECT month, rn::BIGINT AS rank, order_id, product_id, line_amount FROM k WHERE
 
 def line_price_differences(t: RetailTables) -> DataFrame:
     """Per line, the amount charged above (or below) the catalogue price: quantity
-    times (line price minus catalogue price)."""
-    return t.order_items.join(t.products.select("product_id", F.col("unit_price").alias("catalogue_price")), "product_id", "inner").select(
+    times (line price minus catalogue price). Products on a large share of lines are
+    spread over several tasks (see ``skew``)."""
+    catalogue = t.products.select("product_id", F.col("unit_price").alias("catalogue_price"))
+    return join_splitting_hot_keys(t.order_items, catalogue, "product_id", line_counts_by_product(t.order_items)).select(
         "order_id", "product_id", (F.col("quantity").cast("decimal(10,0)") * (F.col("unit_price") - F.col("catalogue_price"))).cast("decimal(38,2)").alias("difference")
     )
 
