@@ -71,6 +71,7 @@ def large_tables(spark, scratch, monkeypatch):
     yield write_tables(frames_from_rows(spark, edge_rows()), scratch)
     spark.conf.set(broadcast, before)
     spark.conf.unset(session.INITIAL_PARTITIONS)
+    spark.conf.unset(session.JOINED_BYTES)
 
 
 def partitions_by(df, key: str) -> set[int]:
@@ -89,6 +90,18 @@ def test_a_higher_number_of_partitions_stays(spark, large_tables):
     assert session.initial_partitions(spark) == 5000
 
 
+def test_small_partitions_are_joined_up_to_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1 << 20)
+    spark.conf.unset(session.JOINED_BYTES)
+    try:
+        session.size_shuffles(spark, 200 << 20)
+        rows = spark.range(800_000).selectExpr("id", "sha2(string(id), 256) AS text").repartition("id")
+        assert rows._jdf.queryExecution().toRdd().getNumPartitions() > 3 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
+        spark.conf.unset(session.JOINED_BYTES)
+
+
 @pytest.mark.parametrize("name", ["order_line_details", "line_price_differences"])
 def test_lines_of_hot_products_are_spread(spark, large_tables, name):
     joined = getattr(jobs, name)(spark, large_tables)
